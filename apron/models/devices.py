@@ -1,0 +1,159 @@
+"""Maintenance planning: which units behave alike, and which are about to fail."""
+
+import logging
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from apron.columns import UNIT
+from apron.functions.times import DAY, date_of, day_number, in_minutes, period_of
+from apron.models import training
+from apron.models.training import Backtest, feature_vector
+from apron.operators import facts
+from apron.operators.facts import SESSION
+from apron.settings import DEFAULT_RULES, Limits, Rules
+from apron.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
+
+_BEHAVIOUR = ("sessions", "abnormal_share", "avg_normal_mins")
+
+# A unit fails soon if it starts this many abnormal sessions within this many days.
+_FAILING_SESSIONS = 3
+_HORIZON_DAYS = 3
+
+# Sessions up to this long are normal, but a loose plug produces more of them.
+_BRIEF_MINS = 25
+
+# A suffix is the number of days summed, up to and including the one scored. The constants in the
+# denominators keep a share of few sessions from looking extreme.
+_LOOKBACKS = (3, 7, 28)
+_RISK_FEATURES = [
+    "log1p(abnormal)",
+    "log1p(abnormal_3)",
+    "log1p(abnormal_7)",
+    "log1p(sessions)",
+    "ln(sessions_28 / days_28)",
+    "abnormal / (sessions + 1)",
+    "abnormal_3 / (sessions_3 + 2)",
+    "abnormal_28 / (sessions_28 + 10)",
+    "brief / (sessions + 1)",
+    "brief_3 / (sessions_3 + 2)",
+    "brief_28 / (sessions_28 + 10)",
+    "int(ended_abnormal)",
+]
+
+
+class Clusters(NamedTuple):
+    """Each unit with its ``cluster``, and each cluster with its number of units and its centre."""
+
+    units: DataFrame
+    centres: DataFrame
+
+
+def cluster_devices(equipment: DataFrame, count: int = 4, rules: Rules = DEFAULT_RULES) -> Clusters:
+    """Group the units by workload, reliability and typical session length with k-means.
+
+    The three are standardized so that they weigh the same. Discarded sessions are ignored, as are
+    units that never had a normal one.
+    """
+    is_normal = facts.lasts(SESSION, rules.usage)
+    units = materialize(
+        facts.sessions(equipment, rules)
+        .dropna(subset=["device_id", "airline_id"])
+        .groupBy(*UNIT)
+        .agg(
+            F.count("*").alias("sessions"),
+            F.avg((~is_normal).cast("int")).alias("abnormal_share"),
+            in_minutes(F.avg(F.when(is_normal, facts.length(SESSION)))).alias("avg_normal_mins"),
+        )
+        .dropna()
+    )
+    spreads = units.agg(*map(F.stddev_pop, _BEHAVIOUR)).first()
+    # Distances do not depend on the mean, so scaling is all that standardizing has to do.
+    scaled = [F.col(name) / spread for name, spread in zip(_BEHAVIOUR, spreads) if spread]
+    if scaled:
+        points = units.withColumn("features", array_to_vector(F.array(*scaled)))
+        model = KMeans(k=count, seed=1, tol=0.01, predictionCol="cluster").fit(points)
+        clustered = model.transform(points).drop("features")
+    else:
+        clustered = units.withColumn("cluster", F.lit(0))
+
+    means = (F.avg(name).alias(name) for name in _BEHAVIOUR)
+    centres = clustered.groupBy("cluster").agg(F.count("*").alias("units"), *means)
+    for centre in sorted(centres.collect()):
+        logger.info("device cluster: %s", centre.asDict())
+    return Clusters(clustered, centres)
+
+
+def backtest_failure_risk(
+    equipment: DataFrame, cutoff: date, model_dir: str, days: int = 7, rules: Rules = DEFAULT_RULES
+) -> Backtest:
+    """Learn the signs of failure before the cutoff, and score the active units on ``days`` after.
+
+    Only days whose outcome was settled before the cutoff are learnt from. The model is saved to
+    ``model_dir``, which must not exist yet.
+    """
+    ahead = Window.partitionBy(*UNIT).orderBy("day").rangeBetween(1, _HORIZON_DAYS)
+    fails_soon = F.zeroifnull(F.sum("abnormal").over(ahead)) >= _FAILING_SESSIONS
+    history = materialize(_unit_days(equipment, rules).withColumn("label", fails_soon))
+    since_cutoff = F.col("day") - day_number(cutoff)
+
+    examples = history.where(since_cutoff < -_HORIZON_DAYS)
+    estimator = LogisticRegression(regParam=1e-3, maxIter=25)
+    model = training.fit(estimator, examples, _RISK_FEATURES, [0, 1])
+    model.save(model_dir)
+
+    scored = _with_risk(history.where(since_cutoff.between(0, days - 1)), model).select(
+        *UNIT, "score_date", F.col("label").alias("fails_soon"), "risk"
+    )
+    metrics = training.area_under_roc(scored, "fails_soon", "risk")
+    return training.report("device failure", scored, metrics)
+
+
+def predict_failure_risk(
+    equipment: DataFrame, model_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``risk`` of each unit on every date on which it started a session, from a saved model."""
+    scored = _with_risk(_unit_days(equipment, rules), LogisticRegressionModel.load(model_dir))
+    return scored.select(*UNIT, "score_date", "risk")
+
+
+def _unit_days(equipment: DataFrame, rules: Rules) -> DataFrame:
+    """One row per unit and active day, with that day's counts and those of the days before."""
+    is_abnormal = ~facts.lasts(SESSION, rules.usage)
+    counts = {
+        "days": F.lit(1),
+        "sessions": F.count("*"),
+        "abnormal": F.count_if(is_abnormal),
+        "brief": F.count_if(facts.lasts(SESSION, Limits(rules.usage.low, _BRIEF_MINS))),
+    }
+    last_session = F.max(F.struct("start", is_abnormal.alias("is_abnormal")))
+    in_order = Window.partitionBy(*UNIT).orderBy("day")
+    windows = {days: in_order.rangeBetween(1 - days, 0) for days in _LOOKBACKS}
+    return (
+        facts.sessions(equipment, rules)
+        .dropna(subset=["device_id", "airline_id", "start"])
+        .groupBy(*UNIT, period_of("start", DAY).alias("day"))
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            last_session["is_abnormal"].alias("ended_abnormal"),
+        )
+        .withColumns(
+            {
+                f"{name}_{days}": F.sum(name).over(window)
+                for days, window in windows.items()
+                for name in counts
+            }
+        )
+    )
+
+
+def _with_risk(unit_days: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    scored = model.transform(unit_days.withColumn("features", feature_vector(_RISK_FEATURES)))
+    return scored.withColumns({"score_date": date_of("day"), "risk": training.probability()})

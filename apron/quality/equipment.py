@@ -1,0 +1,144 @@
+"""How the equipment feeds arrive, and how well their sessions fit the flights."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from apron.columns import (
+    EQUIPMENT_KEY,
+    FLIGHT_COLUMNS,
+    SESSION_COLUMNS,
+    SESSION_IDS,
+    SESSION_TIMES,
+    UNIT,
+)
+from apron.functions.times import DAY, MINUTE, in_minutes, seconds_between, total_minutes
+from apron.operators import facts
+from apron.operators.facts import SESSION, STAY
+from apron.operators.intervals import aggregate_overlaps, overlap_seconds, with_earliest_overlap
+from apron.operators.ranking import percentiles
+from apron.settings import DEFAULT_RULES, Rules
+
+
+def delivery_lag(equipment: DataFrame, late_after_seconds: int = DAY) -> DataFrame:
+    """Per feed and daily delivery: its rows, the sessions it brought first, and how late it was.
+
+    A row's lag runs from the end of its session to its arrival. Times stay on the source clock.
+    """
+    delivery = ["type_of_event", "received_date"]
+    rows = equipment.withColumns(
+        {
+            "received_date": F.to_date("received_at"),
+            "lag": seconds_between("event_end_time", "received_at"),
+        }
+    )
+    volumes = rows.groupBy(*delivery).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("lag") > late_after_seconds).alias("late_rows"),
+    )
+    first_arrivals = (
+        rows.groupBy(*SESSION_COLUMNS)
+        .agg(F.min("received_date").alias("received_date"))
+        .groupBy(*delivery)
+        .agg(F.count("*").alias("new_sessions"))
+    )
+    return (
+        volumes.join(first_arrivals, delivery, "left")
+        .join(percentiles(rows, delivery, "lag", {"median": 50, "p99": 99}), delivery, "left")
+        .select(
+            *delivery,
+            "row_count",
+            F.zeroifnull("new_sessions").alias("new_sessions"),
+            "late_rows",
+            in_minutes("median").alias("median_lag_mins"),
+            in_minutes("p99").alias("p99_lag_mins"),
+        )
+    )
+
+
+def join_fanout(flights: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Per airline and gate, how far gold's time-blind join multiplies rows and overstates usage.
+
+    The figures follow from counts on both sides; the join itself is never run.
+    """
+    key = list(EQUIPMENT_KEY)
+    flight_counts = (
+        flights.dropna(subset=key)
+        .select(*FLIGHT_COLUMNS)
+        .distinct()
+        .groupBy(*key)
+        .agg(F.count("*").alias("flights"))
+    )
+    usage = total_minutes(seconds_between(*SESSION_TIMES))
+    session_counts = (
+        equipment.select(*SESSION_COLUMNS)
+        .distinct()
+        .groupBy(*key)
+        .agg(F.count("*").alias("sessions"), usage.alias("usage_mins"))
+    )
+    return (
+        flight_counts.join(session_counts, key, "left")
+        .fillna(0)
+        .selectExpr(
+            *key,
+            "flights",
+            "sessions",
+            "flights * greatest(sessions, 1) AS joined_rows",
+            "usage_mins",
+            "usage_mins * flights AS joined_usage_mins",
+        )
+    )
+
+
+def orphan_sessions(
+    equipment: DataFrame, flights: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Normal sessions during which no aircraft of the booked airline stood at the gate.
+
+    The ``reason`` is ``no_gate`` if the session names none, ``other_airline`` if some other
+    aircraft stood there, and ``gate_empty`` otherwise.
+    """
+    sessions = facts.normal_sessions(equipment, rules)
+    stays = facts.stays(flights, rules, *EQUIPMENT_KEY)
+    unexplained = with_earliest_overlap(sessions, stays, EQUIPMENT_KEY, SESSION, STAY, "own_stay")
+    orphans = unexplained.where(F.isnull("own_stay"))
+    reason = (
+        F.when(F.isnull("gate_id"), "no_gate")
+        .when(F.isnotnull("any_stay"), "other_airline")
+        .otherwise("gate_empty")
+    )
+    return with_earliest_overlap(orphans, stays, ["gate_id"], SESSION, STAY, "any_stay").select(
+        *SESSION_IDS,
+        *facts.as_timestamps(*SESSION),
+        in_minutes(facts.length(SESSION)).alias("usage_in_mins"),
+        reason.alias("reason"),
+    )
+
+
+def recover_airlines(
+    equipment: DataFrame, flights: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """For each session without an airline, the airline whose stay at the gate overlaps it longest.
+
+    Ties go to the smallest id. ``candidate_airlines`` tells how clear the case is: it counts the
+    airlines that overlap the session at all.
+    """
+    discarded = facts.sessions(equipment, rules).where(F.isnull("airline_id")).drop("airline_id")
+    stays = facts.stays(flights, rules, *EQUIPMENT_KEY).dropna()
+    shared = overlap_seconds(SESSION, STAY)
+    ranking = F.struct((-shared).alias("negated_overlap"), "airline_id")
+    return aggregate_overlaps(
+        discarded,
+        stays,
+        ["gate_id"],
+        SESSION,
+        STAY,
+        F.min(F.when(shared > 0, ranking)).alias("best"),
+        F.count_distinct(F.when(shared > 0, F.col("airline_id"))).alias("candidate_airlines"),
+    ).select(
+        *UNIT,
+        "gate_id",
+        *facts.as_timestamps(*SESSION),
+        F.col("best.airline_id").alias("recovered_airline_id"),
+        (-F.col("best.negated_overlap") / MINUTE).alias("overlap_mins"),
+        "candidate_airlines",
+    )

@@ -1,0 +1,86 @@
+"""Routes that contradict each other, miss their flight, or are about to change."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from apron.columns import AIRPORTS, FLIGHT_COLUMNS, ROUTE_DETAILS, ROUTE_KEY
+from apron.functions.ordering import nulls_last
+from apron.operators.cleaning import to_local_times, union_tagged
+from apron.operators.joins import lookup_join
+from apron.operators.sequences import nearest_join
+from apron.settings import DEFAULT_RULES, Rules
+
+
+def key_conflicts(routes: DataFrame, flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Departures with more than one distinct route, and how many flights each multiplies in gold."""
+    conflicts = (
+        routes.dropna(subset=list(ROUTE_KEY))
+        .groupBy(*ROUTE_KEY, *ROUTE_DETAILS)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*ROUTE_KEY)
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("variants"),
+            F.count_distinct("destination").alias("destinations"),
+        )
+        .where("variants > 1")
+    )
+    departures = (
+        flights.select(*FLIGHT_COLUMNS)
+        .distinct()
+        .groupBy(*ROUTE_KEY)
+        .agg(F.count("*").alias("flights"))
+    )
+    counted = conflicts.join(departures, list(ROUTE_KEY), "left").fillna(0, "flights")
+    return to_local_times(counted, ["take_off_time"], rules)
+
+
+def refresh_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The routes that are in just one of two extracts, nulls comparing equal.
+
+    Such a route is ``rerouted`` if the other extract knows its departure, and otherwise
+    ``removed`` or ``added``.
+    """
+    leg = (*ROUTE_KEY, *AIRPORTS)
+    legs = (
+        union_tagged({"old": old.select(*leg), "new": new.select(*leg)}, "side")
+        .groupBy(*leg)
+        .agg(F.expr("bool_or(side = 'old') AS in_old"), F.expr("bool_or(side = 'new') AS in_new"))
+    )
+    departures = legs.groupBy(*ROUTE_KEY).agg(
+        (F.bool_or("in_old") & F.bool_or("in_new")).alias("in_both")
+    )
+    in_old = F.col("in_old")
+    change = F.when(F.col("in_both"), "rerouted").when(in_old, "removed").otherwise("added")
+    return lookup_join(legs.where("in_old != in_new"), departures, ROUTE_KEY).select(
+        *leg, F.when(in_old, "old").otherwise("new").alias("side"), change.alias("change")
+    )
+
+
+def nearest_routes(
+    flights: DataFrame, routes: DataFrame, tolerance_seconds: int = 60, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """For each departure without an exact route, the nearest route of its airline without a flight.
+
+    The two feeds' clocks can differ by seconds, which the exact join does not forgive. Ties go to
+    the earlier route and then to the smallest values. The route is null if none is near enough.
+    """
+    key = list(ROUTE_KEY)
+    departures = flights.select(*key).dropna().distinct()
+    best_routes = (
+        routes.dropna(subset=key)
+        .groupBy(*key)
+        .agg(F.min(nulls_last(*ROUTE_DETAILS)).alias("route"))
+    )
+    matched = nearest_join(
+        departures.join(best_routes, key, "anti"),
+        best_routes.join(departures, key, "anti"),
+        ["airline_id"],
+        "take_off_time",
+        tolerance_seconds,
+    ).select(
+        *key,
+        F.col("nearest.take_off_time").alias("route_take_off_time"),
+        *(f"nearest.route.{name}" for name in ROUTE_DETAILS),
+    )
+    return to_local_times(matched, ["take_off_time", "route_take_off_time"], rules)

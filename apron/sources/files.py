@@ -1,0 +1,66 @@
+"""Small file operations on whatever file system a path names (HDFS, an object store, a disk)."""
+
+import json
+import uuid
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it is missing."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a small JSON file that gets its name only once it is complete."""
+    folder, name = path.rsplit("/", 1)
+    system, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(bytearray(json.dumps(content).encode()))
+    finally:
+        stream.close()
+    if not system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}; is another job writing there?")
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless it is there already."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"Could not create {path}")
+
+
+def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a uniquely named folder inside ``parent`` that lasts until the application ends."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    create_folder(spark, path)
+    system, created = _locate(spark, path)
+    system.deleteOnExit(created)
+    return path
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

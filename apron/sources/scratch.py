@@ -1,0 +1,42 @@
+"""Working space in the cluster's shared checkpoint folder."""
+
+import tempfile
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from apron.sources import files
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that every executor can reach and that lasts until the application ends."""
+    return files.create_temporary_folder(spark, _shared_folder(spark), "apron")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to shared storage and continue from there.
+
+    This cuts the lineage, so the rows are computed once and outlive any executor. It also tells
+    Spark their true size, which it needs to choose a join.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """``materialize``, also counting on the way how many rows meet the condition."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")))
+    return stored, observation.get["rows"]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="apron-"))
+    return context.getCheckpointDir()
