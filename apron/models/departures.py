@@ -44,8 +44,8 @@ def backtest_lateness(
     is_late = facts.length(DEPARTURE_DELAY) > rules.on_time_mins * MINUTE
     known = _completed(flights.dropna(subset=["estimated_time_of_departure"]), rules)
     examples = known.where(is_before("on_block", cutoff)).withColumn("label", is_late)
-    model = training.fit(LogisticRegression(regParam=1e-3, maxIter=25), examples, _FEATURES, [0, 1])
-    model.save(model_dir)
+    estimator = LogisticRegression(regParam=1e-3, maxIter=25)
+    model = training.train(estimator, examples, _FEATURES, [0, 1], model_dir)
 
     scored = _with_late_probability(known.where(~is_before("on_block", cutoff)), model).select(
         *FLIGHT_IDS,
@@ -73,8 +73,8 @@ def backtest_turnaround(
     known = _completed(flights, rules)
     deviation = clamp(F.col("turnaround_time") - _rule_of_thumb(), _DEVIATION)
     examples = known.where(is_before("on_block", cutoff)).withColumn("label", deviation)
-    model = training.fit(LinearRegression(regParam=1e-2, solver="normal"), examples, _FEATURES, [0])
-    model.save(model_dir)
+    estimator = LinearRegression(regParam=1e-2, solver="normal")
+    model = training.train(estimator, examples, _FEATURES, [0], model_dir)
 
     scored = _with_turnaround(known.where(~is_before("on_block", cutoff)), model, rules).select(
         *FLIGHT_IDS, *facts.as_timestamps("on_block"), "turnaround_time", "predicted_turnaround"

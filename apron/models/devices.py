@@ -106,8 +106,7 @@ def backtest_failure_risk(
 
     examples = history.where(since_cutoff < -_HORIZON_DAYS)
     estimator = LogisticRegression(regParam=1e-3, maxIter=25)
-    model = training.fit(estimator, examples, _RISK_FEATURES, [0, 1])
-    model.save(model_dir)
+    model = training.train(estimator, examples, _RISK_FEATURES, [0, 1], model_dir)
 
     scored = _with_risk(history.where(since_cutoff.between(0, days - 1)), model).select(
         *UNIT, "score_date", F.col("label").alias("fails_soon"), "risk"

@@ -59,19 +59,28 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
 
 
-def fit(
-    estimator: Estimator, examples: DataFrame, features: Sequence[str], prior: Sequence[float]
+def train(
+    estimator: Estimator,
+    examples: DataFrame,
+    features: Sequence[str],
+    prior: Sequence[float],
+    model_dir: str,
 ) -> Model:
-    """Fit a model to the SQL features and the ``label`` column of the examples.
+    """Fit a model to the SQL features and the ``label`` of the examples, and save it.
 
     One featureless example is added for each label in ``prior``. Against real data they weigh
     nothing, and they give a model to fall back on if there are no examples, or all of one class.
+
+    The model is returned as loaded back, which is how later scoring will see it. That also sheds
+    the training summary, which Spark would otherwise try to ship to the executors.
     """
     observed = examples.select(feature_vector(features), F.col("label").cast("double"))
     assumed = examples.sparkSession.range(1, numPartitions=1).select(
         feature_vector(["0"] * len(features)), F.explode(F.lit(list(prior)))
     )
-    return estimator.fit(observed.union(assumed).toDF("features", "label"))
+    model = estimator.fit(observed.union(assumed).toDF("features", "label"))
+    model.save(model_dir)
+    return type(model).load(model_dir)
 
 
 def probability() -> Column:

@@ -1,9 +1,11 @@
 """A Spark session for the command line. The library itself works with any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 
-def build_session(name: str = "apron", **options: str) -> SparkSession:
+def build_session(name: str = "apron", options: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle partitions are left to the cluster."""
     defaults = {
         "spark.ui.enabled": "false",
@@ -12,4 +14,5 @@ def build_session(name: str = "apron", **options: str) -> SparkSession:
         # Recording the Python call site of every expression slows building a plan severalfold.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | options).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=defaults | dict(options or {}))
+    return builder.getOrCreate()

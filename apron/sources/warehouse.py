@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.columns import LOAD_DATE
 from apron.functions.periods import load_month_of
-from apron.sources.extracts import FLIGHTS, ROUTES
+from apron.sources.extracts import FEEDS, FLIGHTS, ROUTES, combine_feeds
 from apron.sources.scratch import scratch_folder
-from apron.sources.table import Table
+from apron.sources.table import Partition, Table
 
 # The two partitions of the gold table.
 WITH_EQUIPMENT = {"equipment": "some"}
@@ -65,6 +65,10 @@ class Warehouse:
         """An equipment feed's rows as delivered, by month and run date."""
         return self.table(Layer.BRONZE, feed, LOAD_DATE, load_month=load_month_of(LOAD_DATE))
 
+    def read_equipment(self, partition: Partition | None = None) -> DataFrame:
+        """The bronze rows of both feeds with ``type_of_event``: all, a month's or a run's."""
+        return combine_feeds({feed: self.bronze_feed(feed).read(partition) for feed in FEEDS})
+
     def backup(self, feed: str) -> Table:
         """One copy of an equipment feed for each run date."""
         return self.table(Layer.BACKUP, feed, LOAD_DATE)

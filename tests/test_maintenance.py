@@ -1,0 +1,124 @@
+"""Merges, backfills, repairs and quarantines: what they store besides what they return."""
+
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from apron import Sources, catalog
+from apron.columns import LOAD_DATE
+from apron.operators.loading import split_at
+from apron.plans import archive, backfill, bronze, flight_versions
+from apron.quality import flights as flight_quality
+from apron.sources.extracts import FLIGHT_ARCHIVE, GPU
+from apron.sources.table import SchemaConflictError
+from tests.comparison import assert_same_rows, run_sql
+from tests.rows import at, equipment, frame, session, values
+
+DEFINITIONS = catalog.sql_definitions()
+
+
+def may(day):
+    return date(2026, 5, day)
+
+
+def files_of_run(warehouse, run_date):
+    partition = {"load_month": "may2026", LOAD_DATE: run_date}
+    return warehouse.bronze_feed(GPU).read(partition).inputFiles()
+
+
+def test_upserts_may_come_in_any_order_and_twice(spark, warehouse, awkward_dir):
+    sources = Sources.in_folder(spark, awkward_dir)
+    half = F.hash("on_block_time", "received_at") % 2 == 0
+    one, other = sources.flight_updates.where(half), sources.flight_updates.where(~half)
+    for delivery in (other, sources.flights, one, other):
+        flight_versions.upsert_flights(warehouse, delivery)
+    expected = run_sql(DEFINITIONS["flights_upsert_latest"], awkward_dir)
+    assert_same_rows(flight_versions.current_table(warehouse).read(), expected)
+    without_id = sources.all_flights.where("flight_id IS NULL").distinct()
+    assert_same_rows(flight_versions.reject_table(warehouse).read(), without_id)
+
+
+def test_history_is_the_same_day_by_day_and_with_a_repeated_day(spark, warehouse, awkward_dir):
+    sources = Sources.in_folder(spark, awkward_dir)
+    first, rest = split_at(sources.flight_updates, "received_at", [date(2026, 6, 2)])
+    for delivery in (sources.flights, first, rest, rest):
+        flight_versions.extend_history(warehouse, delivery)
+    expected = run_sql(DEFINITIONS["flights_revision_history"], awkward_dir)
+    assert_same_rows(flight_versions.history_table(warehouse).read(), expected)
+
+
+def test_a_repeated_backfill_replaces_its_own_dates_only(spark, warehouse):
+    days = [session(received=f"2026-{day} 12:00") for day in ("05-01", "05-31", "05-31", "06-01")]
+    backfill.backfill_feed(warehouse, GPU, frame(spark, GPU, *days))
+    untouched = files_of_run(warehouse, may(2))
+    backfill.backfill_feed(warehouse, GPU, frame(spark, GPU, days[1]))
+    loads = backfill.daily_loads(warehouse, GPU)
+    assert values(loads, *loads.columns) == [
+        (may(2), "may2026", 1, 1),
+        (date(2026, 6, 1), "may2026", 1, 1),
+        (date(2026, 6, 2), "june2026", 1, 1),
+    ]
+    assert files_of_run(warehouse, may(2)) == untouched
+
+
+def test_repair_rewrites_just_the_missed_and_doubled_days(spark, warehouse):
+    rows = frame(spark, GPU, session(), session())
+    for run_date in (may(1), may(2), may(3), may(4)):
+        bronze.back_up_feed(warehouse, GPU, rows, run_date)
+    for run_date in (may(2), may(4), may(4)):
+        bronze.accumulate_feed(warehouse, GPU, rows, run_date)
+    untouched = files_of_run(warehouse, may(2))
+
+    findings = backfill.repair_month(warehouse, GPU, "may2026")
+    assert values(findings, *findings.columns) == [
+        (may(2), 2, 2, 2, "kept"),
+        (may(3), 2, 0, 2, "restored"),
+        (may(4), 2, 4, 2, "replaced"),
+    ]
+    assert files_of_run(warehouse, may(2)) == untouched
+    assert values(backfill.repair_month(warehouse, GPU, "may2026"), "action") == ["kept"] * 3
+
+
+def test_one_event_month_can_be_refiled_alone(spark, warehouse):
+    table = backfill.event_month_table(warehouse)
+    in_april, in_may = session("2026-04-30 19:29"), session("2026-04-30 19:30")
+    backfill.refile_sessions(warehouse, equipment(spark, in_april, in_may, session(None)))
+    backfill.refile_sessions(warehouse, equipment(spark, *[in_april, in_may] * 2), "may2026")
+    assert values(table.read(), "event_month", "copies") == [
+        ("april2026", 1),
+        ("may2026", 2),
+        ("unknown", 1),
+    ]
+
+
+def test_the_archive_quarantine_keeps_the_original_text(spark, warehouse):
+    # The second take-off is deliberately unreadable.
+    rows = [
+        {"flight_id": 1, "take_off_time": " 2026-05-10T10:00 ", "on_block_time": " "},
+        {"flight_id": 2, "take_off_time": "2026-02-30 10:00", "on_block_time": "2026-05-10 09:00"},
+    ]
+    reports = archive.load_archive(warehouse, frame(spark, FLIGHT_ARCHIVE, *rows))
+    assert [report.rows for report in reports] == [1, 1]
+    times = ("take_off_time", "on_block_time")
+    assert values(archive.typed_table(warehouse).read(), *times) == [(at("14:30"), None)]
+    assert values(archive.quarantine_table(warehouse).read(), *times, "bad_columns") == [
+        ("2026-02-30 10:00", "2026-05-10 09:00", "take_off_time")
+    ]
+
+
+def test_an_archive_without_all_flight_columns_is_refused(spark, warehouse):
+    with pytest.raises(SchemaConflictError, match="gate_id"):
+        archive.load_archive(warehouse, frame(spark, FLIGHT_ARCHIVE).drop("gate_id"))
+
+
+def test_validation_accounts_for_every_row_and_rule(spark, warehouse, awkward_dir):
+    flights = Sources.in_folder(spark, awkward_dir).flights
+    _, report = flight_quality.validate_flights(warehouse, flights)
+    valid = flight_quality.valid_table(warehouse).read().collect()
+    quarantined = flight_quality.quarantine_table(warehouse).read().collect()
+    assert valid and sum(row.copies for row in valid + quarantined) == flights.count()
+    assert report.details == {
+        rule: sum(rule in row.broken_rules.split(",") for row in quarantined)
+        for rule in flight_quality.RULES
+    }
