@@ -45,14 +45,14 @@ def score_sessions(
         .withColumn("usage_in_mins", in_minutes(facts.length(SESSION)))
         .withColumn("excess", F.expr("ln(usage_in_mins / predicted_usage_mins)"))
     )
-    averages = (F.expr(f"avg({habit}) AS usual_{name}") for name, habit in _HABITS.items())
-    by_type = materialize(sessions.groupBy("type_of_event").agg(*averages))
-
+    profiles = materialize(_profiles(sessions))
     scored = sessions
     for peer, column in _PEERS.items():
-        keys = ["type_of_event", column]
+        habits = profiles.where(F.col("peer") == column).select(
+            "type_of_event", F.col("id").alias(column), F.struct(*_HABITS).alias(peer)
+        )
         spread = f"greatest(sqrt(abs({peer}.square - {peer}.bias * {peer}.bias)), {_MIN_SPREAD})"
-        scored = lookup_join(scored, _profiles(sessions, by_type, keys, peer), keys).withColumn(
+        scored = lookup_join(scored, habits, ["type_of_event", column]).withColumn(
             f"{peer}_score", F.expr(f"(excess - {peer}.bias) / {spread}")
         )
 
@@ -77,16 +77,21 @@ def score_sessions(
     )
 
 
-def _profiles(sessions: DataFrame, by_type: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Each key's mean habits as one struct, drawn towards those of its type."""
-    totals = (F.expr(f"sum({habit}) AS total_{label}") for label, habit in _HABITS.items())
+def _profiles(sessions: DataFrame) -> DataFrame:
+    """The mean habits of each ``id`` of each kind of ``peer``, drawn towards those of its type."""
+    habits = sessions.withColumns({name: F.expr(habit) for name, habit in _HABITS.items()})
+    usual = habits.groupBy("type_of_event").agg(
+        *(F.avg(name).alias(f"usual_{name}") for name in _HABITS)
+    )
     means = (
-        F.expr(f"(total_{label} + {_PRIOR_SESSIONS} * usual_{label}) / weight AS {label}")
-        for label in _HABITS
+        f"({name} + {_PRIOR_SESSIONS} * usual_{name}) / (sessions + {_PRIOR_SESSIONS}) AS {name}"
+        for name in _HABITS
     )
     return (
-        sessions.groupBy(*keys)
-        .agg((F.count("*") + _PRIOR_SESSIONS).alias("weight"), *totals)
-        .join(F.broadcast(by_type), "type_of_event")
-        .select(*keys, F.struct(*means).alias(name))
+        habits.unpivot(["type_of_event", *_HABITS], list(_PEERS.values()), "peer", "id")
+        .groupBy("type_of_event", "peer", "id")
+        .agg(F.count("*").alias("sessions"), *(F.sum(name).alias(name) for name in _HABITS))
+        # One row per equipment type.
+        .join(F.broadcast(usual), "type_of_event")
+        .selectExpr("type_of_event", "peer", "id", *means)
     )

@@ -17,7 +17,7 @@ from apron.models.training import Backtest, clamp, is_before
 from apron.operators import facts
 from apron.operators.facts import SESSION, STAY
 from apron.operators.ranking import percentiles
-from apron.operators.sequences import Fold, aggregate_as_of
+from apron.operators.sequences import aggregate_as_of
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.scratch import materialize
 
@@ -28,24 +28,24 @@ _SEGMENT = ["type_of_event", "band"]
 
 
 def with_time_left(sessions: DataFrame, flights: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``time_left``: seconds until the airline's latest aircraft at the gate left it.
+    """Add ``time_left``: seconds from the start until the airline's aircraft left the gate.
 
-    It is null if that aircraft had gone already or stayed implausibly long. ``band`` groups
+    It is null if none was parked there; implausibly long stays are ignored. ``band`` groups
     similar values by powers of two.
     """
+    stays = flights.select(*EQUIPMENT_KEY, *facts.in_seconds(rules, *STAY))
     parked = aggregate_as_of(
         sessions,
-        flights.select(*EQUIPMENT_KEY, *facts.in_seconds(rules, *STAY)).where("off_block > on_block"),
+        stays.where(facts.length(STAY).between(1, rules.turnaround.high * MINUTE)),
         EQUIPMENT_KEY,
         probe_time=F.col("start") + _EARLY_START,
         event_time=F.col("on_block"),
-        folds={"stay": Fold(F.max, F.struct(*STAY))},
+        folds={"off_block": F.max},
     )
-    left = F.col("stay.off_block") - F.col("start")
     return (
-        parked.withColumn("time_left", F.when(left.between(1, rules.turnaround.high * MINUTE), left))
+        parked.withColumn("time_left", F.expr("if(off_block > start, off_block - start, NULL)"))
         .withColumn("band", F.coalesce(F.floor(F.log2("time_left")), F.lit(-1)))
-        .drop("stay")
+        .drop("off_block")
     )
 
 
@@ -69,8 +69,10 @@ def impute_usage(
     too, as ``holdout``, and give the error; the baseline is the median.
     """
     is_open = F.isnull("end")
-    wanted = facts.sessions(equipment, rules).where(
-        F.isnotnull("airline_id") & F.isnotnull("start") & (is_open | facts.lasts(SESSION, rules.usage))
+    wanted = (
+        facts.sessions(equipment, rules)
+        .dropna(subset=["airline_id", "start"])
+        .where(is_open | facts.lasts(SESSION, rules.usage))
     )
     sessions = materialize(with_time_left(wanted, flights, rules))
     is_example, usage = ~is_open & is_before("start", cutoff), in_minutes(facts.length(SESSION))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from apron.columns import EQUIPMENT_KEY, ROUTE_DETAILS, ROUTE_KEY, SESSION_TIMES
 from apron.operators.audit import preview
 from apron.operators.intervals import overlap_join
-from apron.operators.joins import key_sizes, tiled_left_join
+from apron.operators.joins import key_sizes, tiled_left_join, with_keys
+from apron.sources.scratch import materialize
 
 SESSION_DETAILS = ("device_id", *SESSION_TIMES, "type_of_event", "usage_in_mins", "operation_flag")
 
@@ -19,8 +20,7 @@ _STAY = ("on_block_time", "off_block_time")
 
 def gold_sessions(equipment: DataFrame) -> DataFrame:
     """The distinct sessions that can meet a flight, with just the columns that reach gold."""
-    joinable = equipment.dropna(subset=list(EQUIPMENT_KEY))
-    return joinable.select(*EQUIPMENT_KEY, *SESSION_DETAILS).distinct()
+    return with_keys(equipment, EQUIPMENT_KEY).select(*EQUIPMENT_KEY, *SESSION_DETAILS).distinct()
 
 
 def attach_routes(flights: DataFrame, routes: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def preview_analysis(
     Flight columns lead the order and every flight yields a row, so the first ``count`` gold rows
     all stem from the first ``count`` flights.
     """
-    leading = most_recent(flights.distinct(), count).drop("position")
+    leading = materialize(most_recent(flights.distinct(), count).drop("position"))
     # The limit above bounds both broadcasts.
     equipment = equipment.join(F.broadcast(leading), list(EQUIPMENT_KEY), "semi")
     routes = routes.join(F.broadcast(leading), list(ROUTE_KEY), "semi")

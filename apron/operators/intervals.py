@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apron.functions.times import HOUR, period_of
-from apron.operators.sequences import Fold, aggregate_as_of, seconds_in
+from apron.operators.sequences import aggregate_as_of, seconds_in
 
 Span = tuple[str, str]
 
@@ -77,11 +77,11 @@ def with_earliest_overlap(
     (left_start, left_end), (right_start, right_end) = left_span, right_span
     scanned = aggregate_as_of(
         left,
-        right,
+        right.withColumnRenamed(right_start, name),
         keys,
         probe_time=-(F.col(left_start) + 1),
         event_time=-F.col(right_end),
-        folds={name: Fold(F.min, right_start)},
+        folds={name: F.min},
     )
     return scanned.withColumn(name, F.when(F.col(name) < F.col(left_end), F.col(name)))
 

@@ -12,6 +12,15 @@ TILE_ROWS = 1000
 _MAX_TILED_KEYS = 100_000
 
 
+def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have all their keys.
+
+    Unlike ``dropna``, this is the very filter that a join infers. It reaches the Parquet scan, and
+    it lets Spark recognize two uses of the same rows and shuffle them once.
+    """
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -23,13 +32,14 @@ def lookup_join(
     """
     packed = F.struct(*keys)
     lookup = lookup.withColumn("_lookup_key", packed).drop(*keys)
-    return rows.withColumn("_lookup_key", packed).join(lookup, "_lookup_key", how).drop("_lookup_key")
+    joined = rows.withColumn("_lookup_key", packed).join(lookup, "_lookup_key", how)
+    return joined.drop("_lookup_key")
 
 
 def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, its ``left_rows`` and the ``right_rows`` that each of them would be joined to."""
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_is_left")).dropna()
+        with_keys(right, keys).select(*keys, F.lit(False).alias("_is_left"))
     )
     return sides.groupBy(*keys).agg(
         F.count_if("_is_left").alias("left_rows"),
@@ -79,7 +89,7 @@ def tiled_left_join(
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
         )
 
-    partners = tiled(right.dropna(subset=list(keys)), "_right", "_left")
+    partners = tiled(with_keys(right, keys), "_right", "_left")
     partners = partners.drop("_left_stripes", "_right_stripes").withColumn("_found", F.lit(True))
     joined = tiled(left, "_left", "_right").join(partners, [*keys, "_left", "_right"], "left")
     # A key with several right stripes has partners, even if the hash left one stripe empty.

@@ -4,38 +4,71 @@ A window over a gate or a unit sends all its rows to one task, however many they
 operators cut each key's timeline into short slices and work within the slices in parallel. Only
 one summary row per slice crosses the whole timeline, and the number of those depends on the
 calendar, not on the volume of data.
-
-Times are either whole seconds or zone-less timestamps.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from apron.functions.times import MINUTE, epoch_seconds, period_of
+from apron.functions.times import DAY, MINUTE, epoch_seconds, period_of
+from apron.operators.joins import lookup_join
+
+# An aggregate function that also combines its own partial results: sum, min or max.
+Fold = Callable[[str], Column]
 
 SLICE_SECONDS = 10 * MINUTE
 
 _BEFORE_ALL_SLICES = -(2**63)
 
 
-class Fold(NamedTuple):
-    """An aggregate whose partial results combine by the same function: sum, min or max."""
-
-    combine: Callable[[Column | str], Column]
-    value: Column | str
-
-
 def seconds_in(rows: DataFrame, time: str) -> Column:
-    """A time column of either kind as whole seconds."""
+    """A time column, which holds either timestamps or seconds, as whole seconds."""
     is_timestamp = isinstance(rows.schema[time].dataType, TimestampNTZType)
     return epoch_seconds(time) if is_timestamp else F.col(time)
 
 
+def running_aggregates(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    folds: Mapping[str, Fold],
+    slice_seconds: int = DAY,
+) -> DataFrame:
+    """One row per key and second with an event, with aggregates over the events up to then.
+
+    ``folds`` names the columns to aggregate and how. Events are reduced to one row per second
+    first, so no task sorts more of a key than a slice has seconds, whatever the data look like.
+    Events with a null key or time are left out.
+    """
+
+    def so_far(window: WindowSpec, last_row: int) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: fold(name).over(frame) for name, fold in folds.items()}
+
+    totals = [fold(name).alias(name) for name, fold in folds.items()]
+    seconds = (
+        events.dropna(subset=[*keys, time])
+        .groupBy(*keys, time)
+        .agg(*totals)
+        .withColumn("_slice", period_of(time, slice_seconds))
+    )
+    inherited = (
+        seconds.groupBy(*keys, "_slice")
+        .agg(*totals)
+        .withColumns(so_far(Window.partitionBy(*keys).orderBy("_slice"), -1))
+    )
+    # What a slice inherits from the earlier ones has no time, so it sorts ahead of its seconds.
+    return (
+        seconds.unionByName(inherited, allowMissingColumns=True)
+        .withColumns(so_far(Window.partitionBy(*keys, "_slice").orderBy(time), Window.currentRow))
+        .where(F.isnotnull(time))
+        .drop("_slice")
+    )
+
+
 def aggregate_as_of(
     probes: DataFrame,
     events: DataFrame,
@@ -44,41 +77,20 @@ def aggregate_as_of(
     probe_time: Column,
     event_time: Column,
     folds: Mapping[str, Fold],
-    slice_seconds: int = SLICE_SECONDS,
+    slice_seconds: int = DAY,
 ) -> DataFrame:
-    """Give each probe row aggregates over the events of its key at or before its time.
+    """Give each probe row the ``running_aggregates`` of its key's events at or before its time.
 
     This answers what would otherwise be an inequality join, without forming any pair. Both times
     are whole seconds. A probe with no such event gets nulls; null keys and times match nothing.
     """
-
-    def folded(window) -> dict[str, Column]:
-        return {name: fold.combine(name).over(window) for name, fold in folds.items()}
-
-    instants = (
-        events.groupBy(*keys, event_time.alias("_time"))
-        .agg(*(fold.combine(fold.value).alias(name) for name, fold in folds.items()))
-        .dropna(subset=[*keys, "_time"])
-    )
-    timeline = (
-        probes.withColumns({"_time": probe_time, "_is_probe": F.lit(True)})
-        .unionByName(instants, allowMissingColumns=True)
-        .withColumn("_slice", period_of("_time", slice_seconds))
-    )
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    carried_in = (
-        timeline.groupBy(*keys, "_slice")
-        .agg(*(fold.combine(name).alias(name) for name, fold in folds.items()))
-        .withColumns(folded(slices.rowsBetween(Window.unboundedPreceding, -1)))
-    )
-    # Nulls sort first: a slice opens with what it inherits, and events precede probes at a tie.
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_time", "_is_probe")
-    return (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns(folded(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .where("_is_probe")
-        .drop("_time", "_is_probe", "_slice")
+    probes = probes.withColumn("_time", probe_time)
+    timeline = events.select(*keys, event_time.alias("_time"), *folds).unionByName(
+        probes.select(*keys, "_time"), allowMissingColumns=True
     )
+    answers = running_aggregates(timeline, keys, "_time", folds, slice_seconds)
+    answers = answers.dropna(how="all", subset=list(folds))
+    return lookup_join(probes, answers, [*keys, "_time"]).drop("_time")
 
 
 def differs(previous: Column, current: Column) -> Column:
@@ -197,8 +209,6 @@ def nearest_join(
         .when(ahead <= tolerance, F.col("_after"))
         .alias("nearest")
     )
-    return (
-        timeline.withColumns({"_before": last_offer(F.asc(time)), "_after": last_offer(F.desc(time))})
-        .where(F.isnull("_offer"))
-        .select(*probes.columns, nearest)
-    )
+    neighbours = {"_before": last_offer(F.asc(time)), "_after": last_offer(F.desc(time))}
+    placed = timeline.withColumns(neighbours).where(F.isnull("_offer"))
+    return placed.select(*probes.columns, nearest)

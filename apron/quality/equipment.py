@@ -17,6 +17,7 @@ from apron.operators.facts import SESSION, STAY
 from apron.operators.intervals import aggregate_overlaps, overlap_seconds, with_earliest_overlap
 from apron.operators.ranking import percentiles
 from apron.settings import DEFAULT_RULES, Rules
+from apron.sources.scratch import materialize
 
 
 def delivery_lag(equipment: DataFrame, late_after_seconds: int = DAY) -> DataFrame:
@@ -100,7 +101,7 @@ def orphan_sessions(
     sessions = facts.normal_sessions(equipment, rules)
     stays = facts.stays(flights, rules, *EQUIPMENT_KEY)
     unexplained = with_earliest_overlap(sessions, stays, EQUIPMENT_KEY, SESSION, STAY, "own_stay")
-    orphans = unexplained.where(F.isnull("own_stay"))
+    orphans = materialize(unexplained.where(F.isnull("own_stay")))
     reason = (
         F.when(F.isnull("gate_id"), "no_gate")
         .when(F.isnotnull("any_stay"), "other_airline")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apron.columns import SESSION_IDS, UNIT
-from apron.functions.times import in_minutes, time_of
+from apron.functions.times import DAY, in_minutes, time_of
 from apron.operators import facts
 from apron.operators.facts import SESSION
 from apron.operators.graphs import connected_components
 from apron.operators.intervals import endpoints
 from apron.operators.joins import lookup_join
 from apron.operators.ranking import top_rows
-from apron.operators.sequences import Fold, aggregate_as_of, collapse_runs, number_runs
+from apron.operators.sequences import collapse_runs, number_runs, running_aggregates
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.scratch import materialize
 
@@ -29,7 +29,10 @@ def abnormal_streaks(
         .groupBy(*UNIT, "start", (~facts.lasts(SESSION, rules.usage)).alias("is_abnormal"))
         .agg(F.count("*").alias("sessions"))
     )
-    numbered = number_runs(starts, UNIT, order=["start", "is_abnormal"], state=["is_abnormal"])
+    # With two rows per second at most, even a whole day of one unit is a small slice.
+    numbered = number_runs(
+        starts, UNIT, order=["start", "is_abnormal"], state=["is_abnormal"], slice_seconds=DAY
+    )
     streaks = collapse_runs(
         numbered.where("is_abnormal"),
         UNIT,
@@ -78,39 +81,26 @@ def overlapping_sessions(equipment: DataFrame, rules: Rules = DEFAULT_RULES) ->
     sessions = materialize(
         facts.sessions(equipment, rules).where("device_id IS NOT NULL AND end > start")
     )
-    changes = endpoints(sessions, SESSION)
+    changes = endpoints(sessions, SESSION).withColumnRenamed("change", "at_own_gate")
+    per_gate = running_aggregates(changes, [*UNIT, "gate_id"], "time", {"at_own_gate": F.sum})
+    shared_gates = per_gate.where("at_own_gate > 1").withColumnRenamed("time", "start")
 
-    # A session's own end must not count for itself. So an end counts from the second after its
-    # start, and within that second the runner-up stands for "the latest of the others".
-    runners_up = top_rows(sessions, [*UNIT, "start"], [F.desc("end")], 2, "rank").where("rank = 2")
-    ends = sessions.selectExpr(*UNIT, "start + 1 AS time", "end AS other_end").unionByName(
-        runners_up.selectExpr(*UNIT, "start AS time", "end AS other_end")
+    moment = [*UNIT, "start"]
+    crowded = lookup_join(sessions, _crowded_moments(sessions), moment, "inner")
+    crowded = materialize(lookup_join(crowded, shared_gates, [*moment, "gate_id"]))
+    # Among sessions with one start, the second-latest end is as far as any of them is overlapped.
+    runners_up = (
+        top_rows(crowded.select(*moment, "end"), moment, [F.desc("end")], 2, "rank")
+        .where("rank = 2")
+        .select(*moment, F.col("end").alias("tied_end"))
     )
-    at_start = {"probe_time": F.col("start"), "event_time": F.col("time")}
-    overlapping = aggregate_as_of(
-        sessions,
-        changes.unionByName(ends, allowMissingColumns=True),
-        UNIT,
-        **at_start,
-        folds={
-            "running": Fold(F.sum, "change"),
-            "at_any_gate": Fold(F.sum, F.when(F.isnotnull("gate_id"), F.col("change"))),
-            "others_end": Fold(F.max, "other_end"),
-        },
-    ).where("running > 1")
-    located = aggregate_as_of(
-        materialize(overlapping),
-        changes,
-        [*UNIT, "gate_id"],
-        **at_start,
-        folds={"at_own_gate": Fold(F.sum, "change")},
-    )
-    return located.select(
+    overlap = F.expr("least(end, greatest(earlier_end, tied_end)) - start")
+    return lookup_join(crowded, runners_up, moment).select(
         *SESSION_IDS,
         *facts.as_timestamps(*SESSION),
         F.expr("running - 1 AS open_sessions"),
-        in_minutes(F.expr("least(end, others_end) - start")).alias("overlap_mins"),
-        F.expr("coalesce(at_any_gate > at_own_gate, false) AS other_gate"),
+        in_minutes(overlap).alias("overlap_mins"),
+        F.expr("gate_id IS NOT NULL AND at_any_gate > coalesce(at_own_gate, 1) AS other_gate"),
     )
 
 
@@ -133,3 +123,19 @@ def sharing_pools(equipment: DataFrame) -> DataFrame:
     return lookup_join(gates, pools, ["component"]).selectExpr(
         "node AS gate_id", "component AS pool_id", "pool_gates", "pool_devices"
     )
+
+
+def _crowded_moments(sessions: DataFrame) -> DataFrame:
+    """The times, as ``start``, at which a unit has several sessions ``running``.
+
+    ``at_any_gate`` counts those that name a gate, and ``earlier_end`` is the latest end of the
+    sessions that started strictly before.
+    """
+    changes = endpoints(sessions, SESSION).selectExpr(
+        *UNIT, "time", "change AS running", "if(gate_id IS NULL, 0, change) AS at_any_gate"
+    )
+    ends = sessions.selectExpr(*UNIT, "start + 1 AS time", "end AS earlier_end")
+    folds = {"running": F.sum, "at_any_gate": F.sum, "earlier_end": F.max}
+    events = changes.unionByName(ends, allowMissingColumns=True)
+    moments = running_aggregates(events, UNIT, "time", folds)
+    return moments.where("running > 1").withColumnRenamed("time", "start")

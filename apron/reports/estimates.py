@@ -19,6 +19,9 @@ from apron.sources.warehouse import Layer, Warehouse
 _PERCENTILE_ACCURACY = 2000
 _SKETCH_LOG_SIZE = 14
 
+# The tasks' sketches are merged into at most this many, so that no task has to read them all.
+_SKETCH_MERGERS = 256
+
 
 def usage_percentiles(equipment: DataFrame) -> DataFrame:
     """Per type and airline, about the 5th, 50th and 95th percentile of the minutes of feed rows.
@@ -78,19 +81,23 @@ def busiest_routes(routes: DataFrame, share: float = 0.002) -> DataFrame:
     Every pair with at least ``share`` of the rows is listed and none with less than half of that.
     One pass fills a frequent-items sketch per task, so the long tail of pairs is never shuffled.
     """
-    # A sketch of n items errs by at most 3.5 / n of the rows: here by under a quarter of the share.
-    tracked, cutoff = math.ceil(16 / share), 0.75 * share
-    pair = F.to_json(F.array(*AIRPORTS))
-    leaders = F.call_function("approx_top_k", pair, F.lit(math.ceil(2 / share)), F.lit(tracked))
+    # A sketch of n items misses at most 8 / n of its rows per pair: here a quarter of the share.
+    tracked, cutoff = math.ceil(32 / share), 0.75 * share
+    leaders = F.expr(f"approx_top_k(to_json(array(source, destination)), {tracked}, {tracked})")
     airports = F.from_json("item", "array<string>")
     return (
         routes.dropna(subset=list(AIRPORTS))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(leaders.alias("leaders"), F.count("*").alias("row_count"))
+        .withColumn("total_rows", F.expr("sum(row_count) OVER ()"))
         .select(F.inline("leaders"), "total_rows")
-        .where(F.col("count") >= cutoff * F.col("total_rows"))
+        .groupBy("item", "total_rows")
+        .agg(F.sum("count").alias("approx_rows"))
+        .where(F.col("approx_rows") >= cutoff * F.col("total_rows"))
         .select(
             *(airports[index].alias(name) for index, name in enumerate(AIRPORTS)),
-            F.col("count").alias("approx_rows"),
+            "approx_rows",
             "total_rows",
         )
     )

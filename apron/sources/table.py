@@ -130,7 +130,14 @@ class Table:
         if not self.exists():
             return self.append_partitions(rows.distinct())
         rows = self.admit(rows).drop(*self.derived)
-        return self.append_partitions(rows.distinct().subtract(self.read_partitions_of(rows)))
+        stored = self.read_partitions_of(rows).withColumn("_is_stored", F.lit(True))
+        missing = (
+            rows.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*map(_quoted, rows.columns))
+            .agg(F.count("_is_stored").alias("_stored_copies"))
+            .where("_stored_copies = 0")
+        )
+        return self.append_partitions(missing.drop("_stored_copies"))
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """Widen the table's schema by any new columns and give the rows that schema."""

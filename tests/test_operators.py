@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from apron.operators import graphs, intervals, joins, ranking, sequences
-from apron.operators.sequences import Fold
 from apron.sources.extracts import ROUTES
 from tests.rows import frame, route, values
 
@@ -44,11 +43,13 @@ def test_tiled_left_join_equals_a_plain_one(spark, left_rows, right_rows):
 def test_aggregate_as_of(spark, probes, events):
     found = sequences.aggregate_as_of(
         spark.createDataFrame(probes, "key string, at long"),
-        spark.createDataFrame(events, "key string, time long, amount long"),
+        spark.createDataFrame(
+            [(*event, event[-1]) for event in events], "key string, time long, total long, low long"
+        ),
         ["key"],
         probe_time=F.col("at"),
         event_time=F.col("time"),
-        folds={"total": Fold(F.sum, "amount"), "least": Fold(F.min, "amount")},
+        folds={"total": F.sum, "low": F.min},
         slice_seconds=7,
     )
     expected = Counter()
