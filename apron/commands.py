@@ -234,7 +234,8 @@ def train_model(run: Invocation) -> None:
     """Train a model on the days before a cutoff, save it, and test it on the days after."""
     model, options = MODELS[run.options.model], run.options
     rows = model.input_of(run.sources)
-    run.deliver(model.backtest(rows, options.cutoff, options.model_dir, rules=run.rules).predictions)
+    tested = model.backtest(rows, options.cutoff, options.model_dir, rules=run.rules)
+    run.deliver(tested.predictions)
 
 
 def apply_model(run: Invocation) -> None:

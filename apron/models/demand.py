@@ -52,6 +52,7 @@ def forecast_week(daily: DataFrame, first_date: date) -> DataFrame:
         .agg(F.sum(weighted).alias("level"), F.array(*per_weekday).alias("own"))
     )
     shares = (F.expr(f"try_divide(sum(own[{n}]), sum(level))") for n in range(_WEEK))
+    # One row per equipment type, which is what allows the broadcast.
     per_type = gates.groupBy("type_of_event").agg(F.array(*shares).alias("common"))
     share = f"(own[n] + {_PATTERN_MINS} * zeroifnull(common[n])) / (level + {_PATTERN_MINS})"
     return (
@@ -71,11 +72,11 @@ def backtest_demand(equipment: DataFrame, cutoff: date, rules: Rules = DEFAULT_R
     The baseline is one constant: the mean minutes per series and day over the weeks of history.
     """
     daily = materialize(daily_minutes(equipment, rules))
-    actual = daily.withColumn("forecast_date", date_of("day"))
+    key = [*_SERIES, "forecast_date"]
     scored = materialize(
         forecast_week(daily, cutoff)
-        .join(actual, [*_SERIES, "forecast_date"], "left")
-        .selectExpr(*_SERIES, "forecast_date", "zeroifnull(minutes) AS actual_mins", "forecast_mins")
+        .join(daily.withColumn("forecast_date", date_of("day")), key, "left")
+        .selectExpr(*key, "zeroifnull(minutes) AS actual_mins", "forecast_mins")
     )
     age = day_number(cutoff) - F.col("day")
     (recent,) = daily.where(age.between(1, _HISTORY_DAYS)).agg(F.sum("minutes")).first()

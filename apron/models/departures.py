@@ -59,7 +59,8 @@ def backtest_lateness(
 
 def predict_lateness(flights: DataFrame, model_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ``late_probability`` of each flight that has parked, from a saved model."""
-    scored = _with_late_probability(_parked(flights, rules), LogisticRegressionModel.load(model_dir))
+    model = LogisticRegressionModel.load(model_dir)
+    scored = _with_late_probability(_parked(flights, rules), model)
     return scored.select(*FLIGHT_IDS, *facts.as_timestamps("on_block"), "late_probability")
 
 

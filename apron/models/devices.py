@@ -74,9 +74,10 @@ def cluster_devices(equipment: DataFrame, count: int = 4, rules: Rules = DEFAULT
         )
         .dropna()
     )
-    spreads = units.agg(*map(F.stddev_pop, _BEHAVIOUR)).first()
-    # Distances do not depend on the mean, so scaling is all that standardizing has to do.
-    scaled = [F.col(name) / spread for name, spread in zip(_BEHAVIOUR, spreads) if spread]
+    moments = units.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _BEHAVIOUR)).first()
+    scaled = [
+        (F.col(name) - mean) / spread for name, (mean, spread) in zip(_BEHAVIOUR, moments) if spread
+    ]
     if scaled:
         points = units.withColumn("features", array_to_vector(F.array(*scaled)))
         model = KMeans(k=count, seed=1, tol=0.01, predictionCol="cluster").fit(points)

@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Backtest:
-    """Predictions next to the outcomes, and measures of the gap; None where nothing was measured."""
+    """Predictions next to the outcomes, and measures of the gap; None if there was no outcome."""
 
     predictions: DataFrame
     metrics: dict[str, float | None]
@@ -48,10 +48,8 @@ def ramps(value: str, knots: Sequence[int]) -> list[str]:
     Each rises from 0 to 1 between two knots, so a wild reading cannot pull the fit. The last one
     marks a missing value, for which the others are 0.
     """
-    rising = (
-        f"least(greatest(({value} - ({low})) / {high - low}, 0), 1)" for low, high in pairwise(knots)
-    )
-    return [*rising, f"int({value} IS NULL)"]
+    slopes = (f"({value} - ({low})) / {high - low}" for low, high in pairwise(knots))
+    return [*(f"least(greatest({slope}, 0), 1)" for slope in slopes), f"int({value} IS NULL)"]
 
 
 def feature_vector(features: Sequence[str]) -> Column:

@@ -53,7 +53,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     pooled = scores.where(F.isnull("src")).first()
     score = F.coalesce("score", F.lit(0.0)) + (pooled["score"] if pooled else 0.0)
-    return nodes.join(scores, "src", "left").select(F.col("src").alias("node"), score.alias("score"))
+    scored = nodes.join(scores, "src", "left")
+    return scored.select(F.col("src").alias("node"), score.alias("score"))
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -108,9 +109,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     high = F.when(is_other, F.col("low")).otherwise(F.col("high"))
     return (
         lookup_join(links, _smallest_neighbours(links), ["high"])
-        .select(high.alias("high"), F.col("smallest").alias("low"), (is_other | F.col("moved")).alias("moved"))
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
+        .groupBy(high.alias("high"), F.col("smallest").alias("low"))
+        .agg(F.bool_or(is_other | F.col("moved")).alias("moved"))
     )
 
 

@@ -30,12 +30,12 @@ def percentiles(
         name: F.expr(f"(_total * {percent} + 99) div 100") for name, percent in percents.items()
     }
     group = Window.partitionBy(*keys)
-    through_band = F.sum("_count").over(group.orderBy("_band"))
+    below_band = F.sum("_count").over(group.orderBy("_band")) - F.col("_count")
     below, through = F.col("_below"), F.col("_below") + F.col("_count")
     wanted_bands = (
         histogram.groupBy(*keys, "_band")
         .agg(F.sum("_count").alias("_count"))
-        .withColumns({"_total": F.sum("_count").over(group), "_below": through_band - F.col("_count")})
+        .withColumns({"_total": F.sum("_count").over(group), "_below": below_band})
         .where(F.exists(F.array(*positions.values()), lambda at: (below < at) & (at <= through)))
         .drop("_count")
     )

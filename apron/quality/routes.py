@@ -12,7 +12,7 @@ from apron.settings import DEFAULT_RULES, Rules
 
 
 def key_conflicts(routes: DataFrame, flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Departures with more than one distinct route, and how many flights each multiplies in gold."""
+    """Departures with several distinct routes, and how many flights each multiplies in gold."""
     conflicts = (
         routes.dropna(subset=list(ROUTE_KEY))
         .groupBy(*ROUTE_KEY, *ROUTE_DETAILS)

@@ -26,7 +26,7 @@ _SKETCH_MERGERS = 256
 def usage_percentiles(equipment: DataFrame) -> DataFrame:
     """Per type and airline, about the 5th, 50th and 95th percentile of the minutes of feed rows.
 
-    Repeated, backward and overlong rows all count, since the aim is to judge the usage limits.
+    Repeated, backward and overlong rows all count, since the aim is to test the usage limits.
     """
     quantiles = {"p05_mins": 0.05, "p50_mins": 0.5, "p95_mins": 0.95}
     estimates = F.percentile_approx("minutes", list(quantiles.values()), _PERCENTILE_ACCURACY)

@@ -52,11 +52,13 @@ def hookup_lag(flights: DataFrame, gpu: DataFrame, rules: Rules = DEFAULT_RULES)
     stays = facts.stays(flights, rules, *FLIGHT_IDS).dropna(subset=list(EQUIPMENT_KEY))
     supply = facts.supply(gpu, rules, *EQUIPMENT_KEY)
     connected = with_earliest_overlap(stays, supply, EQUIPMENT_KEY, STAY, SESSION, "connected")
-    lags = connected.select("airline_id", floor_at_zero(F.expr("connected - on_block")).alias("lag"))
+    lag = floor_at_zero(F.expr("connected - on_block")).alias("lag")
+    lags = materialize(connected.select("airline_id", lag))
+    typical = percentiles(lags, ["airline_id"], "lag", {"p50": 50, "p90": 90})
     return (
         lags.groupBy("airline_id")
         .agg(F.count("*").alias("stays"), F.count("lag").alias("connected_stays"))
-        .join(percentiles(lags, ["airline_id"], "lag", {"p50": 50, "p90": 90}), "airline_id", "left")
+        .join(typical, "airline_id", "left")
         .withColumns({"median_lag_mins": in_minutes("p50"), "p90_lag_mins": in_minutes("p90")})
         .drop("p50", "p90")
     )

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of the paths at which there is a file or folder."""
+    return [path for path in paths if exists(spark, path)]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     system, location = _locate(spark, folder)

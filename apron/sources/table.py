@@ -6,19 +6,21 @@ opening the footers of all the data files. Each table must have one writer at a
 """
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from apron.sources import files
 
 logger = logging.getLogger(__name__)
 
-Partition = Mapping[str, str | int | date]
+Partition = Mapping[str, str | int | date | None]
 
 
 class SchemaConflictError(ValueError):
@@ -64,22 +66,17 @@ class Table:
 
     def read(self, partition: Partition | None = None) -> DataFrame:
         """The table, or the part named by its leading partition columns without listing others."""
-        return self._scan(partition).drop(*self.derived)
+        return self._scan([self._folder(partition)])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which ``rows`` would be written.
 
-        The table may have at most one partition column. Only its values, one for each folder,
-        are collected.
+        Only the partition values are collected, which is one row for each folder.
         """
-        stored = self._scan(None)
-        if self.partition_by:
-            (column,) = self.partition_by
-            touched = self._with_derived(rows).select(column).distinct().collect()
-            values = [value for (value,) in touched]
-            wanted = F.col(column).isin(values)
-            stored = stored.where(wanted | F.isnull(column) if None in values else wanted)
-        return stored.drop(*self.derived)
+        if not self.partition_by:
+            return self.read()
+        touched = self._with_derived(rows).select(*self.partition_by).distinct().collect()
+        return self._scan([self._folder(values.asDict()) for values in touched])
 
     def append(self, rows: DataFrame, partition: Partition | None = None) -> WriteReport:
         """Add rows. New columns join the table, and either side's gaps read as null."""
@@ -145,17 +142,17 @@ class Table:
         stored, offered = self._schema(), rows.schema.toNullable()
         schema = offered if stored is None else merge_schemas(stored, offered)
         self._record_schema(schema, stored)
-        return rows if schema == offered else _conform(rows, schema)
+        return _conform(rows, schema.fields)
 
-    def _scan(self, partition: Partition | None) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"There is no table {self.layer}.{self.name} in {self.root}")
-        folder = self._folder(partition)
-        if partition and not files.exists(self.spark, folder):
-            return _conform(self.spark.range(0).drop("id"), schema)
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(folder)
-        return _conform(stored, schema) if self.partition_by else stored
+        if present := files.existing(self.spark, folders):
+            stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+        else:
+            stored = self.spark.range(0).drop("id")
+        return _conform(stored, [column for column in schema if column.name not in self.derived])
 
     def _save(
         self,
@@ -186,7 +183,7 @@ class Table:
         partition = partition or {}
         if list(partition) != list(self.partition_by[: len(partition)]):
             raise ValueError(f"{self.name} is partitioned by {self.partition_by}, not {partition}")
-        return "/".join([self.path, *(f"{name}={value}" for name, value in partition.items())])
+        return "/".join([self.path, *starmap(_folder_name, partition.items())])
 
     def _with_derived(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(self.derived)) if self.derived else rows
@@ -234,14 +231,26 @@ def merge_schemas(stored: StructType, offered: StructType) -> StructType:
     return StructType([*stored, *added])
 
 
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def _conform(rows: DataFrame, columns: Sequence[StructField]) -> DataFrame:
+    """The rows with just these columns, in this order, and null in those that they lack."""
+    names = [column.name for column in columns]
+    if rows.columns == names:
+        return rows
     present = {name.lower() for name in rows.columns}
     gaps = {
         column.name: F.lit(None).cast(column.dataType)
-        for column in schema
+        for column in columns
         if column.name.lower() not in present
     }
-    return rows.withColumns(gaps).select(*(_quoted(name) for name in schema.names))
+    return rows.withColumns(gaps).selectExpr(*map(_quoted, names))
+
+
+def _folder_name(column: str, value: str | int | date | None) -> str:
+    """A partition's folder as Spark names it, for values that need no escaping."""
+    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    if not re.fullmatch(r"[\w-]+", text):
+        raise ValueError(f"{value!r} cannot name a partition of {column}")
+    return f"{column}={text}"
 
 
 def _quoted(name: str) -> str:

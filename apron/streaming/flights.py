@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from apron.columns import FLIGHT_IDS, ROUTE_KEY
 from apron.functions.times import minutes_between
-from apron.operators.cleaning import to_local_times
+from apron.operators.cleaning import local_routes, to_local_times
 from apron.operators.joins import lookup_join
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.table import Table
@@ -54,7 +54,8 @@ def keep_status_board(
         .withColumns({**reports, "messages": F.lit(1)})
         .select("flight_id", *reports, "messages")
     )
-    aggregates = [*(F.max(name).alias(name) for name in reports), F.sum("messages").alias("messages")]
+    latest_reports = (F.max(name).alias(name) for name in reports)
+    aggregates = [*latest_reports, F.sum("messages").alias("messages")]
     values = {name: F.col(f"{name}_report.{name}") for name in _BOARD_FIELDS}
     reached = (F.when(F.isnotnull(time), status) for status, time in _STATUSES.items())
     status = F.coalesce(*reached, F.lit("scheduled"))
@@ -89,7 +90,7 @@ def raise_turnaround_alerts(
         .where(~turnaround.between(*rules.turnaround))
         .withColumn("reason", reason)
     )
-    legs = to_local_times(routes.select(*ROUTE_KEY, "destination").dropna(), ["take_off_time"], rules)
+    legs = local_routes(routes.select(*ROUTE_KEY, "destination").dropna(), rules)
 
     def alert(batch: DataFrame, _batch_id: int) -> None:
         distinct = batch.distinct()

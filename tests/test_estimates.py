@@ -77,7 +77,7 @@ def test_busiest_routes_hold_all_frequent_pairs_and_no_rare_one(spark, source_di
 
 
 def test_busiest_routes_with_more_pairs_than_the_sketch_holds(spark):
-    source = "CASE WHEN id % 500 = 0 THEN 'busy' WHEN id % 1100 = 1 THEN 'quiet' ELSE string(id) END"
+    source = "if(id % 500 = 0, 'busy', if(id % 1100 = 1, 'quiet', string(id)))"
     routes = spark.range(200_000).selectExpr(f"{source} AS source", "'hub' AS destination")
     (row,) = estimates.busiest_routes(routes).collect()
     assert row.source == "busy"

@@ -105,9 +105,9 @@ def delayed(rows, condition, *columns):
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_row_gets_an_estimate_in_range(request, spark, folder, name):
     source_dir, (sql, in_range) = request.getfixturevalue(folder), EXPECTATIONS[name]
-    found = catalog.queries()[name](spark, source_dir)
+    found = catalog.queries()[name](spark, source_dir).withColumn("ok", F.expr(in_range))
     expected = run_sql(catalog.with_shared_views(f"SELECT *, true AS ok FROM ({sql})"), source_dir)
-    assert_same_rows(found.withColumn("ok", F.expr(in_range)).select(expected.column_names), expected)
+    assert_same_rows(found.select(expected.column_names), expected)
 
 
 def test_late_departures(sources, tmp_path):

@@ -1,4 +1,4 @@
-"""The general operators against brute force, with slices, cells and tiles small enough to matter."""
+"""The general operators against brute force, using tiny slices, cells and tiles."""
 
 from collections import Counter
 from itertools import groupby, pairwise

@@ -132,7 +132,7 @@ def test_other_tools_and_the_manifest_agree_on_an_export(spark, tmp_path):
     for path in sorted(tmp_path.glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             records[path] = list(csv.DictReader(file))
-    read = sorted((row["take_off_time"], row["source"]) for rows in records.values() for row in rows)
+    read = [(row["take_off_time"], row["source"]) for rows in records.values() for row in rows]
     assert read == [(f"2026-05-10 10:00:00.00000{n}", routes[n]["source"]) for n in range(5)]
 
     manifest = describe_export(spark, str(tmp_path))
