@@ -38,6 +38,11 @@ def build_parser() -> argparse.ArgumentParser:
     bronze.add_argument(
         "--idempotent", action="store_true", help="replace what this run date stored before"
     )
+    for loader in (daily, bronze):
+        loader.add_argument(
+            "--horizon-days", type=int, help="hold back flights due more days ahead than this"
+        )
+
     add("silver", commands.run_silver, _warehouse, _month, _rules)
     add("gold", commands.run_gold, _warehouse, _export)
     add("gold-stand-time", commands.build_stand_time_gold, _warehouse)

@@ -133,6 +133,7 @@ def run_daily(run: Invocation) -> None:
         options.run_date,
         month=options.month,
         rules=run.rules,
+        horizon_days=options.horizon_days,
         revision=options.revision,
         stop_after=options.stop_after,
     )
@@ -140,8 +141,11 @@ def run_daily(run: Invocation) -> None:
 
 def run_bronze(run: Invocation) -> None:
     """Load new flights, back up and accumulate the equipment feeds, and replace the routes."""
-    options = run.options
-    bronze.run_bronze(run.warehouse, run.sources.delivery, options.run_date, options.idempotent)
+    warehouse, options = run.warehouse, run.options
+    reports = bronze.run_bronze(
+        warehouse, run.sources.delivery, options.run_date, options.idempotent, options.horizon_days
+    )
+    bronze.audit_run(warehouse, options.run_date, reports).show(truncate=False)
 
 
 def run_silver(run: Invocation) -> None:

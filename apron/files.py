@@ -28,6 +28,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names in a folder match a glob pattern, without fetching them one by one."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return 0
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return len(system.listStatus(location, matching))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
     system, location = _locate(spark, path)

@@ -9,8 +9,8 @@ from apron.models.session_usage import with_expected_usage, with_time_left
 from apron.operators import facts
 from apron.operators.facts import SESSION
 from apron.operators.joins import lookup_join
+from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
-from apron.sources.scratch import materialize
 
 _PEERS = {"unit": "device_id", "gate": "gate_id", "airline": "airline_id"}
 

@@ -15,8 +15,8 @@ from apron.models import training
 from apron.models.training import Backtest
 from apron.operators import facts
 from apron.operators.facts import SESSION
+from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
-from apron.sources.scratch import materialize
 
 _SERIES = ["type_of_event", "gate_id"]
 _WEEK = 7

@@ -17,8 +17,8 @@ from apron.models import training
 from apron.models.training import Backtest, clamp, feature_vector, is_before, ramps
 from apron.operators import facts
 from apron.operators.facts import DEPARTURE_DELAY, TURNAROUND
+from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Limits, Rules
-from apron.sources.scratch import materialize
 
 _TIME_LEFT = "(planned_departure - on_block) / 60"
 _FEATURES = [

@@ -2,27 +2,32 @@
 
 import logging
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apron.columns import UNIT
+from apron.concurrency import run_together
 from apron.functions.times import DAY, date_of, day_number, in_minutes, period_of
 from apron.models import training
 from apron.models.training import Backtest, feature_vector
 from apron.operators import facts
 from apron.operators.facts import SESSION
+from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Limits, Rules
-from apron.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 _BEHAVIOUR = ("sessions", "abnormal_share", "avg_normal_mins")
 
+# K-means can settle on a poor grouping, so it is started this many times.
+_STARTS = 3
+
 # A unit fails soon if it starts this many abnormal sessions within this many days.
 _FAILING_SESSIONS = 3
 _HORIZON_DAYS = 3
@@ -59,8 +64,8 @@ class Clusters(NamedTuple):
 def cluster_devices(equipment: DataFrame, count: int = 4, rules: Rules = DEFAULT_RULES) -> Clusters:
     """Group the units by workload, reliability and typical session length with k-means.
 
-    The three are standardized so that they weigh the same. Discarded sessions are ignored, as are
-    units that never had a normal one.
+    The three are standardized so that they weigh the same, and the clusters are numbered from the
+    least to the most used. Discarded sessions are ignored, as are units without a normal one.
     """
     is_normal = facts.lasts(SESSION, rules.usage)
     units = materialize(
@@ -79,9 +84,7 @@ def cluster_devices(equipment: DataFrame, count: int = 4, rules: Rules = DEFAULT
         (F.col(name) - mean) / spread for name, (mean, spread) in zip(_BEHAVIOUR, moments) if spread
     ]
     if scaled:
-        points = units.withColumn("features", array_to_vector(F.array(*scaled)))
-        model = KMeans(k=count, seed=1, tol=0.01, predictionCol="cluster").fit(points)
-        clustered = model.transform(points).drop("features")
+        clustered = _best_k_means(units, array_to_vector(F.array(*scaled)), count)
     else:
         clustered = units.withColumn("cluster", F.lit(0))
 
@@ -124,6 +127,17 @@ def predict_failure_risk(
     return scored.select(*UNIT, "score_date", "risk")
 
 
+def _best_k_means(units: DataFrame, features: Column, count: int) -> DataFrame:
+    """Add the ``cluster`` from the tightest of several fits, numbered in order of centre."""
+    points = units.withColumn("features", features)
+    fits = [partial(KMeans(k=count, seed=seed, tol=0.01).fit, points) for seed in range(_STARTS)]
+    model = min(run_together(units.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    cluster = F.get(numbers, "prediction").alias("cluster")
+    return model.transform(points).select(*units.columns, cluster)
+
+
 def _unit_days(equipment: DataFrame, rules: Rules) -> DataFrame:
     """One row per unit and active day, with that day's counts and those of the days before."""
     is_abnormal = ~facts.lasts(SESSION, rules.usage)

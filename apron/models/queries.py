@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from apron.models import anomalies, demand, departures, devices, session_usage
+from apron.scratch import scratch_folder
 from apron.sources.extracts import Sources
-from apron.sources.scratch import scratch_folder
 
 _CUTOFF = date(2026, 5, 25)
 

@@ -18,8 +18,8 @@ from apron.operators import facts
 from apron.operators.facts import SESSION, STAY
 from apron.operators.ranking import percentiles
 from apron.operators.sequences import aggregate_as_of
+from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
-from apron.sources.scratch import materialize
 
 # A unit can be switched on a little before on-block is recorded.
 _EARLY_START = 10 * MINUTE
@@ -28,24 +28,29 @@ _SEGMENT = ["type_of_event", "band"]
 
 
 def with_time_left(sessions: DataFrame, flights: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``time_left``: seconds from the start until the airline's aircraft left the gate.
+    """Add ``time_left``: seconds until the airline's latest aircraft to park at the gate left it.
 
-    It is null if none was parked there; implausibly long stays are ignored. ``band`` groups
-    similar values by powers of two.
+    It is null if that aircraft had gone already; implausibly long stays are ignored. ``band``
+    groups similar values by powers of two.
     """
-    stays = flights.select(*EQUIPMENT_KEY, *facts.in_seconds(rules, *STAY))
+    stays = (
+        flights.select(*EQUIPMENT_KEY, *facts.in_seconds(rules, *STAY))
+        .where(facts.length(STAY).between(1, rules.turnaround.high * MINUTE))
+        .withColumn("stay", F.struct(*STAY))
+    )
     parked = aggregate_as_of(
         sessions,
-        stays.where(facts.length(STAY).between(1, rules.turnaround.high * MINUTE)),
+        stays,
         EQUIPMENT_KEY,
         probe_time=F.col("start") + _EARLY_START,
         event_time=F.col("on_block"),
-        folds={"off_block": F.max},
+        folds={"stay": F.max},
     )
+    time_left = F.col("stay.off_block") - F.col("start")
     return (
-        parked.withColumn("time_left", F.expr("if(off_block > start, off_block - start, NULL)"))
+        parked.withColumn("time_left", F.when(time_left > 0, time_left))
         .withColumn("band", F.coalesce(F.floor(F.log2("time_left")), F.lit(-1)))
-        .drop("off_block")
+        .drop("stay")
     )
 
 

@@ -11,7 +11,7 @@ from apron.columns import EQUIPMENT_KEY, ROUTE_DETAILS, ROUTE_KEY, SESSION_TIMES
 from apron.operators.audit import preview
 from apron.operators.intervals import overlap_join
 from apron.operators.joins import key_sizes, tiled_left_join, with_keys
-from apron.sources.scratch import materialize
+from apron.scratch import materialize
 
 SESSION_DETAILS = ("device_id", *SESSION_TIMES, "type_of_event", "usage_in_mins", "operation_flag")
 

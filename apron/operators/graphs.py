@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apron.operators.joins import lookup_join
-from apron.sources.scratch import materialize, materialize_and_count
+from apron.scratch import materialize, materialize_and_count
 
 _STEPS_PER_WRITE = 5
 

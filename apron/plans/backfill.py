@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from apron.columns import LOAD_DATE, SESSION_COLUMNS, SESSION_TIMES
 from apron.functions.periods import check_month_label, load_month_of, month_label, run_date_of
 from apron.operators.cleaning import to_local_times
+from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
-from apron.sources.scratch import materialize
 from apron.sources.table import Table, WriteReport
 from apron.sources.warehouse import Layer, Warehouse
 

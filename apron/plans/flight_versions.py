@@ -66,9 +66,9 @@ def versions(flights: DataFrame) -> DataFrame:
         .select("flight_id", "received_at", "row.*")
     )
     numbered = number_runs(observations, ["flight_id"], ["received_at"], _VALUES)
-    # The struct keeps a missing time as the earliest instead of skipping it.
-    valid_from = F.min(F.struct("received_at"))["received_at"].alias("valid_from")
-    return collapse_runs(numbered, FLIGHT_COLUMNS, valid_from).select(
+    # A version that includes the undated row has been valid from the beginning.
+    valid_from = F.when(F.every(F.isnotnull("received_at")), F.min("received_at"))
+    return collapse_runs(numbered, FLIGHT_COLUMNS, valid_from.alias("valid_from")).select(
         *FLIGHT_COLUMNS,
         F.col("run").cast("int").alias("version"),
         "valid_from",

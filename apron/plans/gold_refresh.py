@@ -1,12 +1,15 @@
 """Bring stored gold up to date with further equipment sessions, without rebuilding it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apron.columns import EQUIPMENT_KEY
+from apron.concurrency import run_together
 from apron.operators.analysis import comprehensive_analysis, gold_sessions
 from apron.operators.joins import lookup_join
-from apron.sources.scratch import materialize
+from apron.scratch import materialize
 from apron.sources.warehouse import WITH_EQUIPMENT, WITHOUT_EQUIPMENT, Warehouse
 
 
@@ -20,17 +23,9 @@ def add_sessions(warehouse: Warehouse, equipment: DataFrame) -> DataFrame:
     Both kinds of change are found against the stored table, so resent sessions, a repeated call
     and a call after an interrupted one all leave gold equal to a full rebuild.
     """
-    gold = warehouse.gold_analysis
-    sessions = gold_sessions(equipment)
-    unseen = sessions.subtract(gold_sessions(gold.read(WITH_EQUIPMENT)))
-    stands = sessions.select(*EQUIPMENT_KEY).distinct()
-
-    flights = lookup_join(warehouse.silver_flights.read(), stands, EQUIPMENT_KEY, "semi")
-    paired = comprehensive_analysis(flights, materialize(unseen), warehouse.silver_routes.read())
-    inserts = materialize(paired.where(F.isnotnull("type_of_event")))
-
-    is_served = stands.withColumn("is_served", F.lit(True))
-    waiting = materialize(lookup_join(gold.read(WITHOUT_EQUIPMENT), is_served, EQUIPMENT_KEY))
+    gold, sessions = warehouse.gold_analysis, materialize(gold_sessions(equipment))
+    searches = [partial(find, warehouse, sessions) for find in (_new_rows, _waiting_rows)]
+    inserts, waiting = run_together(warehouse.spark, searches)
 
     gold.append(inserts, WITH_EQUIPMENT)
     gold.overwrite(waiting.where(F.isnull("is_served")).drop("is_served"), WITHOUT_EQUIPMENT)
@@ -39,3 +34,20 @@ def add_sessions(warehouse: Warehouse, equipment: DataFrame) -> DataFrame:
     return deletes.select(F.lit("delete").alias("change"), "*").unionByName(
         inserts.withColumn("change", F.lit("insert")), allowMissingColumns=True
     )
+
+
+def _new_rows(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
+    """The gold rows of those sessions that gold does not hold yet."""
+    # Intersecting first lets a small delivery filter the scan of gold, which is then not shuffled.
+    known = gold_sessions(warehouse.gold_analysis.read(WITH_EQUIPMENT)).intersect(sessions)
+    unseen = materialize(sessions.subtract(known))
+    stands = unseen.select(*EQUIPMENT_KEY).distinct()
+    flights = lookup_join(warehouse.silver_flights.read(), stands, EQUIPMENT_KEY, "semi")
+    return materialize(comprehensive_analysis(flights, unseen, warehouse.silver_routes.read()))
+
+
+def _waiting_rows(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
+    """The gold rows without a session, marked ``is_served`` if they now have one."""
+    stands = sessions.select(*EQUIPMENT_KEY, F.lit(True).alias("is_served")).distinct()
+    waiting = warehouse.gold_analysis.read(WITHOUT_EQUIPMENT)
+    return materialize(lookup_join(waiting, stands, EQUIPMENT_KEY))

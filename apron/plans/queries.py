@@ -34,9 +34,9 @@ from apron.plans import (
     gold_refresh,
     silver,
 )
+from apron.scratch import scratch_folder
 from apron.settings import Rules
 from apron.sources.extracts import FEEDS, GPU, Delivery, Sources
-from apron.sources.scratch import scratch_folder
 from apron.sources.table import Table, WriteReport
 from apron.sources.warehouse import Warehouse
 
@@ -51,12 +51,12 @@ UPDATE_RUNS = (date(2026, 6, 2), date(2026, 6, 3))
 
 def bronze_flights_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze flights after the extract and three runs that are offered all updates so far."""
-    sources, warehouse = _open(spark, source_dir)
-    bronze.load_flights(warehouse, sources.flights, FIRST_EXTRACT)
-    for run_date in UPDATE_RUNS:
-        bronze.load_flights(warehouse, received_before(sources.flight_updates, run_date), run_date)
-    bronze.load_flights(warehouse, sources.flight_updates, NEXT_EXTRACT)
-    return warehouse.bronze_flights.read()
+    return _load_flights_daily(*_open(spark, source_dir))
+
+
+def bronze_flights_guarded_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze flights after the same runs, with departures over a year ahead kept off the mark."""
+    return _load_flights_daily(*_open(spark, source_dir), horizon_days=365)
 
 
 def bronze_flights_high_water_mark(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,6 +271,19 @@ def _open(spark: SparkSession, source_dir: str) -> tuple[Sources, Warehouse]:
     return Sources.in_folder(spark, source_dir), Warehouse.temporary(spark)
 
 
+def _load_flights_daily(
+    sources: Sources, warehouse: Warehouse, horizon_days: int | None = None
+) -> DataFrame:
+    offers = {
+        FIRST_EXTRACT: sources.flights,
+        **{day: received_before(sources.flight_updates, day) for day in UPDATE_RUNS},
+        NEXT_EXTRACT: sources.flight_updates,
+    }
+    for run_date, flights in offers.items():
+        bronze.load_flights(warehouse, flights, run_date, horizon_days=horizon_days)
+    return warehouse.bronze_flights.read()
+
+
 def _feed_deliveries(sources: Sources, *run_dates: date) -> dict[date, dict[str, DataFrame]]:
     """Offer each run what arrived since the run before it, and the last run all the rest."""
     parts = [split_at(rows, "received_at", run_dates[:-1]) for rows in sources.feeds.values()]

@@ -16,8 +16,8 @@ from apron.operators import facts
 from apron.operators.facts import SESSION, STAY
 from apron.operators.intervals import aggregate_overlaps, overlap_seconds, with_earliest_overlap
 from apron.operators.ranking import percentiles
+from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
-from apron.sources.scratch import materialize
 
 
 def delivery_lag(equipment: DataFrame, late_after_seconds: int = DAY) -> DataFrame:
@@ -56,6 +56,35 @@ def delivery_lag(equipment: DataFrame, late_after_seconds: int = DAY) -> DataFra
     )
 
 
+def clock_faults(equipment: DataFrame, tolerance_seconds: int = 5 * MINUTE) -> DataFrame:
+    """The units whose clock was evidently wrong, with how often and when that was noticed.
+
+    ``received_at`` comes from the receiving side and can be trusted. A clock runs ahead if a
+    session ends more than the tolerance after it was first received, and was reset if a session
+    starts over a year before. A clock that runs ahead leaves the usage normal but moves sessions
+    away from their flight. Times stay on the source clock.
+    """
+    lead = seconds_between("received_at", "event_end_time")
+    is_ahead = lead > tolerance_seconds
+    is_reset = seconds_between("event_start_time", "received_at") > 365 * DAY
+    noticed = F.when(is_ahead | is_reset, F.col("received_at"))
+    return (
+        equipment.dropna(subset=["device_id"])
+        .groupBy(*SESSION_COLUMNS)
+        .agg(F.min("received_at").alias("received_at"))
+        .groupBy(*UNIT)
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(is_ahead).alias("ahead_sessions"),
+            in_minutes(F.max(F.when(is_ahead, lead))).alias("max_ahead_mins"),
+            F.count_if(is_reset).alias("reset_sessions"),
+            F.min(noticed).alias("first_noticed"),
+            F.max(noticed).alias("last_noticed"),
+        )
+        .where(F.isnotnull("first_noticed"))
+    )
+
+
 def join_fanout(flights: DataFrame, equipment: DataFrame) -> DataFrame:
     """Per airline and gate, how far gold's time-blind join multiplies rows and overstates usage.
 

@@ -9,7 +9,7 @@ from apron.columns import FLIGHT_COLUMNS, FLIGHT_IDS, FLIGHT_TIMES
 from apron.concurrency import run_together
 from apron.operators.joins import lookup_join
 from apron.operators.loading import FLIGHT_CURSOR, high_water_mark, is_after_mark
-from apron.sources.scratch import materialize
+from apron.scratch import materialize
 from apron.sources.table import Table, WriteReport
 from apron.sources.warehouse import Layer, Warehouse
 

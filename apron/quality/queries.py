@@ -57,6 +57,11 @@ def equipment_delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return equipment.delivery_lag(Sources.in_folder(spark, source_dir).equipment)
 
 
+def device_clock_faults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units whose clock ran ahead or was reset."""
+    return equipment.clock_faults(Sources.in_folder(spark, source_dir).equipment)
+
+
 def equipment_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airline and gate, how far joining May's sessions multiplies rows and usage."""
     sources = Sources.in_folder(spark, source_dir)

@@ -12,8 +12,8 @@ from apron.operators.intervals import endpoints
 from apron.operators.joins import lookup_join
 from apron.operators.ranking import top_rows
 from apron.operators.sequences import collapse_runs, number_runs, running_aggregates
+from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
-from apron.sources.scratch import materialize
 
 
 def abnormal_streaks(

@@ -19,8 +19,8 @@ from apron.operators.intervals import (
 )
 from apron.operators.ranking import percentiles
 from apron.operators.sequences import collapse_runs, number_runs
+from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
-from apron.sources.scratch import materialize
 
 
 def stay_coverage(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from apron.columns import AIRPORTS, ROUTE_KEY
 from apron.operators.graphs import nodes_of, page_rank, shortest_paths
-from apron.sources.scratch import materialize
+from apron.scratch import materialize
 
 
 def connections(routes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from apron.sources import files
+from apron import files
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -1 +1 @@
-"""Everything that touches storage: source extracts, warehouse tables and the CSV export."""
+"""Where data comes from and goes to: source extracts, warehouse tables and the CSV export."""

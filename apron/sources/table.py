@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from apron.sources import files
+from apron import files
 
 logger = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ class Table:
 
     def append(self, rows: DataFrame, partition: Partition | None = None) -> WriteReport:
         """Add rows. New columns join the table, and either side's gaps read as null."""
-        return self._save(self.admit(rows), "append", partition)
+        return self._save(self.admit(rows, partition), "append", partition)
 
     def overwrite(
         self,
@@ -92,7 +92,7 @@ class Table:
 
         ``counts`` names conditions whose matching rows are counted into the report's details.
         """
-        return self._save(self.admit(rows), "overwrite", partition, counts)
+        return self._save(self.admit(rows, partition), "overwrite", partition, counts)
 
     def replace(self, rows: DataFrame) -> WriteReport:
         """Replace both the rows and the schema."""
@@ -136,9 +136,10 @@ class Table:
         )
         return self.append_partitions(missing.drop("_stored_copies"))
 
-    def admit(self, rows: DataFrame) -> DataFrame:
+    def admit(self, rows: DataFrame, partition: Partition | None = None) -> DataFrame:
         """Widen the table's schema by any new columns and give the rows that schema."""
-        rows = self._with_derived(rows)
+        fixed = {name: F.lit(value) for name, value in (partition or {}).items()}
+        rows = self._with_derived(rows.withColumns(fixed) if fixed else rows)
         stored, offered = self._schema(), rows.schema.toNullable()
         schema = offered if stored is None else merge_schemas(stored, offered)
         self._record_schema(schema, stored)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from apron.columns import LOAD_DATE
 from apron.functions.periods import load_month_of
+from apron.scratch import scratch_folder
 from apron.sources.extracts import FEEDS, FLIGHTS, ROUTES, combine_feeds
-from apron.sources.scratch import scratch_folder
 from apron.sources.table import Partition, Table
 
 # The two partitions of the gold table.

@@ -1,6 +1,7 @@
 """Applying micro-batches to stored tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ def writer(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWrit
     return stream.writeStream.option("checkpointLocation", warehouse.folder("streams", name))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses several times, and let go of them when it is done."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def fold_batch(
     table: Table,
     batch: DataFrame,

@@ -103,10 +103,9 @@ def track_hourly_usage(
             .select("type_of_event", "airline_id", *facts.in_seconds(rules, *SESSION))
             .withColumns({"hour_start": time_of(period_of("start", HOUR) * HOUR), **amounts})
         )
-        set_aside = batch.where(~is_timely).withColumn("batch", F.lit(batch_id).cast("long"))
         writes = [
             partial(fold_batch, hourly, counted, batch_id, _HOURLY_KEY, sums, with_minutes),
-            partial(untimely.overwrite, set_aside, {"batch": batch_id}),
+            partial(untimely.overwrite, batch.where(~is_timely), {"batch": batch_id}),
         ]
         run_together(warehouse.spark, writes)
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from apron.concurrency import run_together
+from apron.scratch import scratch_folder
 from apron.sources.extracts import SCHEMAS, Sources
-from apron.sources.scratch import scratch_folder
 
 
 def open_landing(spark: SparkSession, folder: str) -> Sources:

@@ -1,22 +1,18 @@
 """Matching live equipment sessions to the flight at the gate, whichever arrives first."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from apron.columns import EQUIPMENT_KEY, FLIGHT_IDS, SESSION_IDS, UNIT
-from apron.concurrency import run_together
 from apron.functions.times import DAY, MINUTE, date_of, in_minutes, period_of
 from apron.operators import facts
 from apron.operators.facts import SESSION, STAY
 from apron.operators.intervals import CELL_SECONDS
 from apron.settings import DEFAULT_RULES, Rules
-from apron.sources.scratch import materialize
 from apron.sources.table import Table
 from apron.sources.warehouse import Layer, Warehouse
-from apron.streaming.batches import writer
+from apron.streaming.batches import cached, writer
 
 _MEETING_POINT = (*EQUIPMENT_KEY, "cell")
 
@@ -51,16 +47,17 @@ def match_sessions(
     )
     halves = stays.unionByName(sessions, allowMissingColumns=True).dropna(subset=[*_MEETING_POINT])
 
-    def add_matches(arrived: DataFrame, earlier: DataFrame) -> None:
-        found = _matches(arrived, arrived.unionByName(earlier))
-        matches.insert_missing(materialize(found.unionByName(_matches(earlier, arrived))))
-
     def update(batch: DataFrame, _batch_id: int) -> None:
-        arrived = materialize(batch.distinct())
-        earlier = seen.read_partitions_of(arrived) if seen.exists() else arrived.limit(0)
-        # A replay stores these halves again, which is harmless: no match is inserted twice.
-        writes = [partial(seen.append_partitions, arrived), partial(add_matches, arrived, earlier)]
-        run_together(warehouse.spark, writes)
+        with cached(batch.distinct()) as arrived:
+            pairs = _matches(arrived, arrived)
+            if seen.exists():
+                earlier = seen.read_partitions_of(arrived)
+                new_stays = _matches(arrived, arrived.unionByName(earlier))
+                pairs = new_stays.unionByName(_matches(earlier, arrived))
+            with cached(pairs):
+                matches.insert_missing(pairs)
+            # A replay stores these halves again, which is harmless: no match is inserted twice.
+            seen.append_partitions(arrived)
 
     return writer(halves, warehouse, matches.name).foreachBatch(update)
 

@@ -8,10 +8,9 @@ from apron.columns import UNIT
 from apron.functions.times import HOUR, period_of, time_of
 from apron.operators import facts
 from apron.settings import DEFAULT_RULES, Rules
-from apron.sources.scratch import materialize
 from apron.sources.table import Table
 from apron.sources.warehouse import Layer, Warehouse
-from apron.streaming.batches import writer
+from apron.streaming.batches import cached, writer
 
 _STILL_OPEN = -1
 
@@ -39,38 +38,37 @@ def watch_silence(
     alerts, limit = alert_table(warehouse), hours * HOUR
     last_signs = warehouse.table(Layer.SILVER, "device_last_signs", "copy")
 
-    def write_alerts(silences: DataFrame, until: Column, closed_in_batch: int) -> None:
-        resumed_at = F.when(F.lit(closed_in_batch != _STILL_OPEN), time_of(until))
-        silent = until - F.col("since")
-        rows = silences.where(F.isnotnull("device_id") & (silent > limit)).select(
-            *UNIT,
-            time_of("since").alias("silent_from"),
-            resumed_at.alias("resumed_at"),
-            (silent / HOUR).alias("silent_hours"),
-            F.lit(closed_in_batch).cast("long").alias("closed_in_batch"),
-        )
-        alerts.overwrite(rows, {"closed_in_batch": closed_in_batch})
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        signs, copy = batch, batch_id % 2
+        copy, other_copy = {"copy": batch_id % 2}, {"copy": (batch_id + 1) % 2}
         if batch_id > 0:
-            known = last_signs.read({"copy": 1 - copy})
-            signs = signs.unionByName(known.select(*UNIT, F.col("since").alias("received")))
-        spells = materialize(_active_spells(signs, limit))
-        write_alerts(spells, F.col("first"), batch_id)
-
-        latest = spells.groupBy(*UNIT).agg(F.max("last").alias("since"), F.lit(copy).alias("copy"))
-        last_signs.overwrite(latest, {"copy": copy})
-        latest = last_signs.read({"copy": copy})
-        (now,) = latest.agg(F.max("since")).first()
-        write_alerts(latest, F.lit(now).cast("long"), _STILL_OPEN)
+            batch = batch.unionByName(last_signs.read(other_copy).drop("copy"))
+        with cached(_active_spells(batch, limit)) as spells:
+            closed = _alerts(spells, F.col("quiet_since"), F.col("first"), limit)
+            alerts.overwrite(closed, {"closed_in_batch": batch_id})
+            last_signs.overwrite(spells.groupBy(*UNIT).agg(F.max("last").alias("received")), copy)
+
+        latest = last_signs.read(copy)
+        (now,) = latest.agg(F.max("received")).first()
+        silent = _alerts(latest, F.col("received"), F.lit(now).cast("long"), limit)
+        still_open = silent.withColumn("resumed_at", F.lit(None).cast("timestamp_ntz"))
+        alerts.overwrite(still_open, {"closed_in_batch": _STILL_OPEN})
 
     signs = equipment.select(*UNIT, *facts.in_seconds(rules, "received"))
     return writer(signs, warehouse, alerts.name).foreachBatch(update)
 
 
+def _alerts(units: DataFrame, since: Column, until: Column, limit: int) -> DataFrame:
+    """An alert for each row in which a known unit was quiet for longer than the limit."""
+    return units.where(F.isnotnull("device_id") & (until - since > limit)).select(
+        *UNIT,
+        time_of(since).alias("silent_from"),
+        time_of(until).alias("resumed_at"),
+        ((until - since) / HOUR).alias("silent_hours"),
+    )
+
+
 def _active_spells(signs: DataFrame, limit: int) -> DataFrame:
-    """Each unit's ``first`` and ``last`` sign per period, and ``since`` when it had been quiet.
+    """Each unit's ``first`` and ``last`` sign per period, and the sign before, ``quiet_since``.
 
     No silence fits inside a period as long as the limit, so a unit's signs shrink to one row per
     period before they are put in order.
@@ -79,5 +77,5 @@ def _active_spells(signs: DataFrame, limit: int) -> DataFrame:
     return (
         signs.groupBy(*UNIT, period_of("received", limit))
         .agg(F.min("received").alias("first"), F.max("received").alias("last"))
-        .select(*UNIT, "first", "last", quiet_since.alias("since"))
+        .select(*UNIT, "first", "last", quiet_since.alias("quiet_since"))
     )

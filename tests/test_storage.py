@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from apron import Sources
+from apron.scratch import materialize, scratch_folder
 from apron.sources.csv_export import describe_export, export_csv, read_export
 from apron.sources.extracts import ROUTES
-from apron.sources.scratch import materialize, scratch_folder
 from apron.sources.table import SchemaConflictError
 from apron.sources.warehouse import Layer
 from tests.rows import frame, route, values
@@ -149,6 +149,6 @@ def test_an_export_replaces_an_earlier_one_and_nothing_else(spark, tmp_path):
 
     notes = Path(tmp_path, "notes.txt")
     notes.write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+    with pytest.raises(FileExistsError, match="other than an earlier export"):
         export_csv(spark.range(5), str(tmp_path))
     assert notes.read_text() == "keep me"
