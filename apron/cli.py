@@ -48,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("gold-stand-time", commands.build_stand_time_gold, _warehouse)
     add("refresh-gold", commands.refresh_gold, _warehouse, _run_date, _rules, _output)
     add("manifest", commands.record_manifest, _warehouse, _export, _output)
+    add("register", commands.register_tables, _warehouse)
     preview = add("preview", commands.preview_gold, _warehouse, _output)
     preview.add_argument("--rows", type=int, default=20)
 

@@ -28,3 +28,8 @@ ROUTE_DETAILS = (*AIRPORTS, "type_of_flight")
 # No session or route names its flight; these are the columns on which they meet one.
 EQUIPMENT_KEY = ("airline_id", "gate_id")
 ROUTE_KEY = ("airline_id", "take_off_time")
+
+
+def quoted(name: str) -> str:
+    """A name as a SQL identifier, safe even if it holds dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"

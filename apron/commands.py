@@ -30,6 +30,7 @@ from apron.reports import usage
 from apron.session import build_session
 from apron.settings import Limits, Rules
 from apron.sources.extracts import FEEDS, Sources
+from apron.sources.metastore import register
 from apron.sources.warehouse import Warehouse
 from apron.streaming import equipment, flights, matching, silence
 from apron.streaming.landing import catch_up, open_landing
@@ -183,6 +184,13 @@ def preview_gold(run: Invocation) -> None:
     run.deliver(most_recent(run.warehouse.gold_analysis.read(), count), count)
 
 
+def register_tables(run: Invocation) -> None:
+    """Show the tables of the three layers in the catalog, as dev_gold.<table> and so on."""
+    for table in run.warehouse.daily_tables:
+        if table.exists():
+            print(register(table))
+
+
 def backfill_feeds(run: Invocation) -> None:
     """File many days of equipment rows in bronze, each under the day after it arrived."""
     for feed, rows in run.sources.feeds.items():

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """Those of the paths at which there is a file or folder."""
     return [path for path in paths if exists(spark, path)]
@@ -33,7 +39,7 @@ def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return 0
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    matching = _hadoop_class(spark, "GlobFilter")(pattern)
     return len(system.listStatus(location, matching))
 
 
@@ -77,5 +83,9 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

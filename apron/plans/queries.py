@@ -317,9 +317,8 @@ def _silver_frames(
 
 
 def _with_silver(sources: Sources, warehouse: Warehouse, until: date = FIRST_EXTRACT) -> Warehouse:
-    tables = (warehouse.silver_flights, warehouse.silver_equipment, warehouse.silver_routes)
-    frames = _silver_frames(sources, until)
-    run_together(warehouse.spark, [partial(t.overwrite, rows) for t, rows in zip(tables, frames)])
+    builds = zip(warehouse.silver_tables, _silver_frames(sources, until))
+    run_together(warehouse.spark, [partial(table.overwrite, rows) for table, rows in builds])
     return warehouse
 
 

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
-from apron.columns import EQUIPMENT_KEY
+from apron.columns import EQUIPMENT_KEY, quoted
 from apron.operators.audit import stack
 
 
@@ -16,8 +16,33 @@ def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
 
     The table is scanned once, and an empty one still lists its columns.
     """
-    profiles = rows.agg(F.array(*map(_profile_of, rows.schema)).alias("profiles"))
-    return profiles.select(F.lit(table_name).alias("table_name"), F.inline("profiles"))
+    cells = ", ".join(map(_cell, rows.schema))
+    figures = (
+        rows.selectExpr(f"posexplode(array({cells})) AS (pos, cell)")
+        .groupBy("pos", "cell.text", "cell.time")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("pos")
+        .agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("sum(if(text IS NULL AND time IS NULL, copies, 0)) AS null_count"),
+            F.expr("count(text) + count(time) AS distinct_count"),
+            F.expr("sum(if(trim(text) = '', copies, 0)) AS blank_count"),
+            F.expr("max(length(text)) AS max_length"),
+            F.expr("min(time) AS earliest"),
+            F.expr("max(time) AS latest"),
+        )
+    )
+    columns = rows.sparkSession.range(1).select(
+        F.lit(table_name).alias("table_name"),
+        F.posexplode(F.lit(rows.columns)).alias("pos", "column_name"),
+    )
+    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
+    return (
+        columns.join(figures, "pos", "left")
+        .fillna(0, ["row_count", "null_count", "distinct_count", "blank_count"])
+        .withColumns({name: F.when(is_text, F.col(name)) for name in ("blank_count", "max_length")})
+        .drop("pos")
+    )
 
 
 def clean_key(value: Column | str) -> Column:
@@ -55,22 +80,8 @@ def key_variants(tables: Mapping[str, DataFrame], master: str) -> DataFrame:
     )
 
 
-def _profile_of(column: StructField) -> Column:
-    name = column.name
-    figures = {
-        "column_name": F.lit(name),
-        "row_count": F.count("*"),
-        "null_count": F.count_if(F.isnull(name)),
-        "distinct_count": F.count_distinct(name),
-        "blank_count": F.expr("CAST(NULL AS BIGINT)"),
-        "max_length": F.expr("CAST(NULL AS INT)"),
-        "earliest": F.expr("CAST(NULL AS TIMESTAMP_NTZ)"),
-        "latest": F.expr("CAST(NULL AS TIMESTAMP_NTZ)"),
-    }
-    if isinstance(column.dataType, StringType):
-        figures["blank_count"] = F.count_if(F.trim(name) == "")
-        figures["max_length"] = F.max(F.length(name))
-    elif isinstance(column.dataType, (TimestampType, TimestampNTZType)):
-        figures["earliest"] = F.min(name).cast("timestamp_ntz")
-        figures["latest"] = F.max(name).cast("timestamp_ntz")
-    return F.struct(*(figure.alias(label) for label, figure in figures.items()))
+def _cell(column: StructField) -> str:
+    """SQL for a column's value in a shape that all columns share: a time, or else text."""
+    is_time = isinstance(column.dataType, (TimestampType, TimestampNTZType))
+    text, time = ("NULL", quoted(column.name)) if is_time else (quoted(column.name), "NULL")
+    return f"struct(CAST({text} AS STRING) AS text, CAST({time} AS TIMESTAMP_NTZ) AS time)"

@@ -11,6 +11,7 @@ from apron.functions.times import minutes_between
 from apron.operators import facts
 from apron.operators.facts import SESSION
 from apron.operators.ranking import top_rows
+from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.table import Table, WriteReport
 from apron.sources.warehouse import Layer, Warehouse
@@ -84,22 +85,20 @@ def busiest_routes(routes: DataFrame, share: float = 0.002) -> DataFrame:
     # A sketch of n items misses at most 8 / n of its rows per pair: here a quarter of the share.
     tracked, cutoff = math.ceil(32 / share), 0.75 * share
     leaders = F.expr(f"approx_top_k(to_json(array(source, destination)), {tracked}, {tracked})")
-    airports = F.from_json("item", "array<string>")
-    return (
+    sketches = materialize(
         routes.dropna(subset=list(AIRPORTS))
         .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
         .agg(leaders.alias("leaders"), F.count("*").alias("row_count"))
-        .withColumn("total_rows", F.expr("sum(row_count) OVER ()"))
-        .select(F.inline("leaders"), "total_rows")
-        .groupBy("item", "total_rows")
+    )
+    (total,) = sketches.agg(F.zeroifnull(F.sum("row_count"))).first()
+    airports = F.from_json("item", "array<string>")
+    return (
+        sketches.select(F.inline("leaders"))
+        .groupBy(*(airports[index].alias(name) for index, name in enumerate(AIRPORTS)))
         .agg(F.sum("count").alias("approx_rows"))
-        .where(F.col("approx_rows") >= cutoff * F.col("total_rows"))
-        .select(
-            *(airports[index].alias(name) for index, name in enumerate(AIRPORTS)),
-            "approx_rows",
-            "total_rows",
-        )
+        .where(F.col("approx_rows") >= cutoff * total)
+        .withColumn("total_rows", F.lit(total).cast("long"))
     )
 
 

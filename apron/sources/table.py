@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from apron import files
+from apron.columns import quoted
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +38,10 @@ class WriteReport:
     columns: list[str]
     details: dict[str, int | str | None] = field(default_factory=dict)
 
+    def __str__(self) -> str:
+        details = "".join(f", {name} {value}" for name, value in self.details.items())
+        return f"{self.rows} rows{details}; {len(self.columns)} columns: {', '.join(self.columns)}"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -61,8 +66,20 @@ class Table:
         return f"{self.root}/{self.layer}/{self.name}"
 
     def exists(self) -> bool:
-        """Whether the table has been created, with or without rows."""
-        return bool(self._schema_versions())
+        """Whether the table has been created, with or without rows.
+
+        Even an empty write leaves a file in an unpartitioned table. One that has none was emptied
+        by a rebuild that then failed, and must not pass for a table without rows.
+        """
+        if not self._schema_versions():
+            return False
+        return bool(self.partition_by or files.count_entries(self.spark, self.path, "*.parquet"))
+
+    def schema(self) -> StructType:
+        """All columns of the table, the derived ones included."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no finished table at {self.path}")
+        return self._recorded_schema()
 
     def read(self, partition: Partition | None = None) -> DataFrame:
         """The table, or the part named by its leading partition columns without listing others."""
@@ -98,7 +115,7 @@ class Table:
         """Replace both the rows and the schema."""
         rows = self._with_derived(rows)
         report = self._save(rows, "overwrite")
-        self._record_schema(rows.schema.toNullable(), self._schema())
+        self._record_schema(rows.schema.toNullable(), self._recorded_schema())
         return report
 
     def overwrite_partitions(self, rows: DataFrame) -> WriteReport:
@@ -130,7 +147,7 @@ class Table:
         stored = self.read_partitions_of(rows).withColumn("_is_stored", F.lit(True))
         missing = (
             rows.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*map(_quoted, rows.columns))
+            .groupBy(*map(quoted, rows.columns))
             .agg(F.count("_is_stored").alias("_stored_copies"))
             .where("_stored_copies = 0")
         )
@@ -140,15 +157,13 @@ class Table:
         """Widen the table's schema by any new columns and give the rows that schema."""
         fixed = {name: F.lit(value) for name, value in (partition or {}).items()}
         rows = self._with_derived(rows.withColumns(fixed) if fixed else rows)
-        stored, offered = self._schema(), rows.schema.toNullable()
+        stored, offered = self._recorded_schema(), rows.schema.toNullable()
         schema = offered if stored is None else merge_schemas(stored, offered)
         self._record_schema(schema, stored)
         return _conform(rows, schema.fields)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = self._schema()
-        if schema is None:
-            raise FileNotFoundError(f"There is no table {self.layer}.{self.name} in {self.root}")
+        schema = self.schema()
         if present := files.existing(self.spark, folders):
             stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
         else:
@@ -201,7 +216,7 @@ class Table:
         names = files.list_names(self.spark, self._schema_folder)
         return [name for name in names if name.endswith(".json")]
 
-    def _schema(self) -> StructType | None:
+    def _recorded_schema(self) -> StructType | None:
         versions = self._schema_versions()
         if not versions:
             return None
@@ -243,7 +258,7 @@ def _conform(rows: DataFrame, columns: Sequence[StructField]) -> DataFrame:
         for column in columns
         if column.name.lower() not in present
     }
-    return rows.withColumns(gaps).selectExpr(*map(_quoted, names))
+    return rows.withColumns(gaps).selectExpr(*map(quoted, names))
 
 
 def _folder_name(column: str, value: str | int | date | None) -> str:
@@ -252,7 +267,3 @@ def _folder_name(column: str, value: str | int | date | None) -> str:
     if not re.fullmatch(r"[\w-]+", text):
         raise ValueError(f"{value!r} cannot name a partition of {column}")
     return f"{column}={text}"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -98,6 +98,18 @@ class Warehouse:
         equipment = F.when(F.isnull("type_of_event"), "none").otherwise("some")
         return self.table(Layer.GOLD, "comprehensive_analysis", equipment=equipment)
 
+    @property
+    def silver_tables(self) -> tuple[Table, Table, Table]:
+        """Silver flights, equipment and routes: what gold is built from."""
+        return self.silver_flights, self.silver_equipment, self.silver_routes
+
+    @property
+    def daily_tables(self) -> list[Table]:
+        """All tables that a daily run writes."""
+        feeds = [table(feed) for table in (self.bronze_feed, self.backup) for feed in FEEDS]
+        bronze = [self.bronze_flights, self.bronze_routes, *feeds]
+        return [*bronze, *self.silver_tables, self.gold_analysis]
+
 
 def flight_bucket() -> Column:
     """The partition of a flight in the tables that are upserted by ``flight_id``.

@@ -11,7 +11,7 @@ from apron.operators.joins import lookup_join
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.table import Table
 from apron.sources.warehouse import Layer, Warehouse, flight_bucket
-from apron.streaming.batches import fold_batch, writer
+from apron.streaming.batches import cached, fold_batch, writer
 
 # Each status and the time that proves it, the most advanced first.
 _STATUSES = {
@@ -93,12 +93,12 @@ def raise_turnaround_alerts(
     legs = local_routes(routes.select(*ROUTE_KEY, "destination").dropna(), rules)
 
     def alert(batch: DataFrame, _batch_id: int) -> None:
-        distinct = batch.distinct()
         destinations = (
-            legs.join(distinct, list(ROUTE_KEY), "semi")
+            lookup_join(legs, batch.select(*ROUTE_KEY).distinct(), ROUTE_KEY, "semi")
             .groupBy(*ROUTE_KEY)
             .agg(F.min("destination").alias("destination"))
         )
-        table.insert_missing(lookup_join(distinct, destinations, ROUTE_KEY))
+        with cached(lookup_join(batch.distinct(), destinations, ROUTE_KEY)) as alerts:
+            table.insert_missing(alerts)
 
     return writer(suspicious, warehouse, table.name).foreachBatch(alert)

@@ -9,10 +9,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from apron import Sources
+from apron import Sources, Warehouse
 from apron.scratch import materialize, scratch_folder
 from apron.sources.csv_export import describe_export, export_csv, read_export
 from apron.sources.extracts import ROUTES
+from apron.sources.metastore import register
 from apron.sources.table import SchemaConflictError
 from apron.sources.warehouse import Layer
 from tests.rows import frame, route, values
@@ -95,6 +96,24 @@ def test_insert_missing_treats_nulls_as_equal(spark, by_day):
     assert values(by_day.read(), "day", "amount") == [(None, None), (1, 10), (1, 11)]
 
 
+def test_a_failed_rebuild_does_not_pass_for_an_empty_table(spark, plain):
+    plain.overwrite(spark.range(0))
+    assert plain.read().isEmpty()
+    with pytest.raises(Exception, match="made-up failure"):
+        plain.overwrite(spark.range(1).where(F.raise_error("made-up failure").isNull()))
+    with pytest.raises(FileNotFoundError):
+        plain.read()
+
+
+def test_registering_again_shows_new_columns_and_partitions(spark, tmp_path):
+    table = Warehouse(spark, f"{tmp_path}/o'hare", "staging").table(Layer.GOLD, "by_day", "day")
+    table.overwrite_partitions(days(spark, (1, 10)))
+    assert values(spark.table(register(table)), "day", "amount") == [(1, 10)]
+    table.overwrite_partitions(days(spark, (2, 20)).withColumn("note", F.lit("new")))
+    assert register(table) == "staging_gold.by_day"
+    assert values(spark.table("staging_gold.by_day"), "day", "note") == [(1, None), (2, "new")]
+
+
 def test_sources_can_come_from_a_catalog(spark):
     frame(spark, ROUTES, route()).createOrReplaceGlobalTempView(ROUTES)
     assert values(Sources.in_database(spark, "global_temp").routes, "source") == ["X"]
