@@ -11,6 +11,9 @@ TILE_ROWS = 1000
 # less than a hundred-thousandth of the rows.
 _MAX_TILED_KEYS = 100_000
 
+# Beyond this many stripes a key gains no parallelism, only more copies of the other side.
+_MAX_STRIPES = 100_000
+
 
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that have all their keys.
@@ -27,13 +30,17 @@ def lookup_join(
     """Join rows to a table with few rows per key, such as per-key totals. Null keys match.
 
     Adaptive execution splits a skewed join only if both sides are shuffled for the join itself,
-    and a lookup that was just grouped by the same columns is not. Joining on the keys packed
-    into a struct gives each side its own shuffle, so that a hot key can be split.
+    and a lookup that was just grouped by the same columns is not. Joining on a hash of the keys
+    as well gives each side its own shuffle, so that a hot key can be split, and is quick to sort.
     """
-    packed = F.struct(*keys)
-    lookup = lookup.withColumn("_lookup_key", packed).drop(*keys)
-    joined = rows.withColumn("_lookup_key", packed).join(lookup, "_lookup_key", how)
-    return joined.drop("_lookup_key")
+    types, renamed = dict(rows.dtypes), {key: f"_lookup_{key}" for key in keys}
+    typed_alike = (f"CAST({other} AS {types[key]})" for key, other in renamed.items())
+    conditions = [
+        f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(typed_alike)})",
+        *(f"{key} <=> {other}" for key, other in renamed.items()),
+    ]
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*renamed.values())
 
 
 def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,8 +83,8 @@ def tiled_left_join(
         .limit(_MAX_TILED_KEYS)
         .select(
             *keys,
-            F.expr(f"ceil(left_rows / {tile_rows})").alias("_left_stripes"),
-            F.expr(f"ceil(right_rows / {tile_rows})").alias("_right_stripes"),
+            F.expr(f"least(ceil(left_rows / {tile_rows}), {_MAX_STRIPES}) AS _left_stripes"),
+            F.expr(f"least(ceil(right_rows / {tile_rows}), {_MAX_STRIPES}) AS _right_stripes"),
         )
     )
 

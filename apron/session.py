@@ -11,6 +11,8 @@ def build_session(name: str = "apron", options: Mapping[str, str] | None = None)
         "spark.ui.enabled": "false",
         # Split a skewed join even where the step after it then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Let a task fill both partitions of gold at once instead of sorting its whole output.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
         # Recording the Python call site of every expression slows building a plan severalfold.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

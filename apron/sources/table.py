@@ -92,7 +92,8 @@ class Table:
         """
         if not self.partition_by:
             return self.read()
-        touched = self._with_derived(rows).select(*self.partition_by).distinct().collect()
+        labels = (F.col(name).cast("string") for name in self.partition_by)
+        touched = self._with_derived(rows).select(*labels).distinct().collect()
         return self._scan([self._folder(values.asDict()) for values in touched])
 
     def append(self, rows: DataFrame, partition: Partition | None = None) -> WriteReport:
@@ -264,6 +265,6 @@ def _conform(rows: DataFrame, columns: Sequence[StructField]) -> DataFrame:
 def _folder_name(column: str, value: str | int | date | None) -> str:
     """A partition's folder as Spark names it, for values that need no escaping."""
     text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-    if not re.fullmatch(r"[\w-]+", text):
+    if not re.fullmatch(r"[\w+-]+", text):
         raise ValueError(f"{value!r} cannot name a partition of {column}")
     return f"{column}={text}"

@@ -93,6 +93,13 @@ def test_a_silence_alert_opens_without_the_unit_and_closes_on_its_return(spark,
     assert sign("quiet", "2026-05-03 02:00") == [("quiet", at("2026-05-03 06:30"), 50)]
 
 
+def test_a_session_dated_at_the_end_of_time_does_not_block_the_stream(spark, warehouse, deliver):
+    gpu = frame(spark, GPU, session("9999-12-31 23:59:59"), session())
+    for _ in range(2):
+        deliver("sessions", {GPU: gpu, PCA: frame(spark, PCA)})
+    assert equipment.session_table(warehouse).read().count() == 2
+
+
 def test_untimely_rows_are_set_aside(spark, warehouse, deliver):
     rows = [
         session(device="just in time", received="2026-05-11 10:00:00.9"),
