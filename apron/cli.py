@@ -7,6 +7,7 @@ from datetime import date
 
 from apron import catalog, commands
 from apron.settings import DEFAULT_RULES
+from apron.warehouse_reports import REPORTS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -71,6 +72,15 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--cutoff", required=True, type=date.fromisoformat, help="first test date")
     add("predict", commands.apply_model, _sources, _model, _rules, _output)
 
+    report = add("report", commands.run_report, _warehouse, _rules, _output)
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    report.add_argument(
+        "--cutoff",
+        type=date.fromisoformat,
+        default=date.today(),
+        help="for models: the first date not to learn from; default: today",
+    )
+
     query = add("query", commands.run_query, _output)
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
     query.add_argument("--sources", required=True, metavar="DIR", help="folder of source tables")

@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from apron import catalog
+from apron import catalog, warehouse_reports
 from apron.columns import LOAD_DATE
 from apron.functions.periods import load_month
-from apron.models import departures, devices
+from apron.models import departures, maintenance
 from apron.models.training import Backtest
 from apron.operators.analysis import most_recent
 from apron.operators.cleaning import equipment_usage, union_tagged
@@ -97,7 +97,9 @@ MODELS = {
         departures.backtest_turnaround, departures.predict_turnaround, lambda given: given.flights
     ),
     "failure-risk": SavedModel(
-        devices.backtest_failure_risk, devices.predict_failure_risk, lambda given: given.equipment
+        maintenance.backtest_failure_risk,
+        maintenance.predict_failure_risk,
+        lambda given: given.equipment,
     ),
 }
 
@@ -256,6 +258,12 @@ def apply_model(run: Invocation) -> None:
     run.deliver(model.predict(model.input_of(run.sources), run.options.model_dir, run.rules))
 
 
+def run_report(run: Invocation) -> None:
+    """Run a report, check or model on the warehouse, with any rules."""
+    name, cutoff = run.options.name, run.options.cutoff
+    run.deliver(warehouse_reports.run_report(name, run.warehouse, cutoff, run.rules))
+
+
 def run_query(run: Invocation) -> None:
     """Run a named query over a folder of source tables."""
     run.deliver(catalog.queries()[run.options.name](run.spark, run.options.sources))

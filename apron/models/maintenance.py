@@ -3,7 +3,6 @@
 import logging
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
@@ -54,14 +53,9 @@ _RISK_FEATURES = [
 ]
 
 
-class Clusters(NamedTuple):
-    """Each unit with its ``cluster``, and each cluster with its number of units and its centre."""
-
-    units: DataFrame
-    centres: DataFrame
-
-
-def cluster_devices(equipment: DataFrame, count: int = 4, rules: Rules = DEFAULT_RULES) -> Clusters:
+def cluster_devices(
+    equipment: DataFrame, count: int = 4, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Group the units by workload, reliability and typical session length with k-means.
 
     The three are standardized so that they weigh the same, and the clusters are numbered from the
@@ -87,12 +81,15 @@ def cluster_devices(equipment: DataFrame, count: int = 4, rules: Rules = DEFAULT
         clustered = _best_k_means(units, array_to_vector(F.array(*scaled)), count)
     else:
         clustered = units.withColumn("cluster", F.lit(0))
+    for centre in sorted(cluster_centres(clustered).collect()):
+        logger.info("device cluster: %s", centre.asDict())
+    return clustered
+
 
+def cluster_centres(clustered: DataFrame) -> DataFrame:
+    """One row per cluster of ``cluster_devices``, with its number of ``units`` and its centre."""
     means = (F.avg(name).alias(name) for name in _BEHAVIOUR)
-    centres = clustered.groupBy("cluster").agg(F.count("*").alias("units"), *means)
-    for centre in sorted(centres.collect()):
-        logger.info("device cluster: %s", centre.asDict())
-    return Clusters(clustered, centres)
+    return clustered.groupBy("cluster").agg(F.count("*").alias("units"), *means)
 
 
 def backtest_failure_risk(

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apron.models import anomalies, demand, departures, devices, session_usage
+from apron.models import anomalies, demand, departures, maintenance, session_usage
 from apron.scratch import scratch_folder
 from apron.sources.extracts import Sources
 
@@ -37,13 +37,13 @@ def gate_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def device_behaviour_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The units in four groups of similar workload and reliability."""
-    return devices.cluster_devices(Sources.in_folder(spark, source_dir).equipment).units
+    return maintenance.cluster_devices(Sources.in_folder(spark, source_dir).equipment)
 
 
 def device_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each active unit's daily risk of misbehaving within the next three days."""
     equipment = Sources.in_folder(spark, source_dir).equipment
-    return devices.backtest_failure_risk(equipment, _CUTOFF, _model_dir(spark)).predictions
+    return maintenance.backtest_failure_risk(equipment, _CUTOFF, _model_dir(spark)).predictions
 
 
 def session_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from apron.operators.audit import stack
 from apron.operators.loading import received_between
 from apron.plans.queries import FIRST_EXTRACT, MONTH_START
-from apron.quality import equipment, flights, profile, routes
+from apron.quality import feeds, flights, profile, route_matching
 from apron.sources.extracts import FLIGHTS, Sources
 from apron.sources.warehouse import Warehouse
 
@@ -37,45 +37,45 @@ def flights_skipped_by_mark(spark: SparkSession, source_dir: str) -> DataFrame:
 def route_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Departures with contradicting routes."""
     sources = Sources.in_folder(spark, source_dir)
-    return routes.key_conflicts(sources.routes, sources.flights)
+    return route_matching.key_conflicts(sources.routes, sources.flights)
 
 
 def routes_refresh_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """The routes that the next extract would add, remove or reroute."""
     sources = Sources.in_folder(spark, source_dir)
-    return routes.refresh_diff(sources.routes, sources.next_routes)
+    return route_matching.refresh_diff(sources.routes, sources.next_routes)
 
 
 def nearest_route_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routes within a minute of the departures that miss the exact route join."""
     sources = Sources.in_folder(spark, source_dir)
-    return routes.nearest_routes(sources.flights, sources.routes)
+    return route_matching.nearest_routes(sources.flights, sources.routes)
 
 
 def equipment_delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Volume, new sessions and lateness of each daily equipment delivery."""
-    return equipment.delivery_lag(Sources.in_folder(spark, source_dir).equipment)
+    return feeds.delivery_lag(Sources.in_folder(spark, source_dir).equipment)
 
 
 def device_clock_faults(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units whose clock ran ahead or was reset."""
-    return equipment.clock_faults(Sources.in_folder(spark, source_dir).equipment)
+    return feeds.clock_faults(Sources.in_folder(spark, source_dir).equipment)
 
 
 def equipment_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per airline and gate, how far joining May's sessions multiplies rows and usage."""
     sources = Sources.in_folder(spark, source_dir)
     month = received_between(sources.equipment, MONTH_START, FIRST_EXTRACT)
-    return equipment.join_fanout(sources.flights, month)
+    return feeds.join_fanout(sources.flights, month)
 
 
 def orphan_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normal sessions that no flight of the booked airline explains."""
     sources = Sources.in_folder(spark, source_dir)
-    return equipment.orphan_sessions(sources.equipment, sources.all_flights)
+    return feeds.orphan_sessions(sources.equipment, sources.all_flights)
 
 
 def discarded_session_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """The likely airline of each discarded session, from the flight that stood at the gate."""
     sources = Sources.in_folder(spark, source_dir)
-    return equipment.recover_airlines(sources.equipment, sources.all_flights)
+    return feeds.recover_airlines(sources.equipment, sources.all_flights)

@@ -30,10 +30,10 @@ def watch_silence(
 ) -> DataStreamWriter:
     """Open an alert when a unit has sent nothing for more than ``hours``; close it when it sends.
 
-    Batches must follow each other in ``received_at``. The clock is the latest arrival from any
-    unit, so an alert opens without waiting for the silent unit. All that is remembered is each
-    unit's last sign. It is kept in two alternating copies, so that a replayed batch starts from
-    the same state as its first attempt did.
+    The clock is the latest arrival from any unit, so an alert opens without waiting for the silent
+    one. Batches should follow each other in ``received_at``: all that is remembered is each unit's
+    last sign, and an older row is ignored. The last signs are kept in two alternating copies, so
+    that a replayed batch starts from the same state as its first attempt did.
     """
     alerts, limit = alert_table(warehouse), hours * HOUR
     last_signs = warehouse.table(Layer.SILVER, "device_last_signs", "copy")
@@ -41,7 +41,8 @@ def watch_silence(
     def update(batch: DataFrame, batch_id: int) -> None:
         copy, other_copy = {"copy": batch_id % 2}, {"copy": (batch_id + 1) % 2}
         if batch_id > 0:
-            batch = batch.unionByName(last_signs.read(other_copy).drop("copy"))
+            known = last_signs.read(other_copy).selectExpr(*UNIT, "received", "received AS known")
+            batch = batch.unionByName(known)
         with cached(_active_spells(batch, limit)) as spells:
             closed = _alerts(spells, F.col("quiet_since"), F.col("first"), limit)
             alerts.overwrite(closed, {"closed_in_batch": batch_id})
@@ -54,7 +55,8 @@ def watch_silence(
         alerts.overwrite(still_open, {"closed_in_batch": _STILL_OPEN})
 
     signs = equipment.select(*UNIT, *facts.in_seconds(rules, "received"))
-    return writer(signs, warehouse, alerts.name).foreachBatch(update)
+    new_signs = signs.withColumn("known", F.lit(None).cast("long"))
+    return writer(new_signs, warehouse, alerts.name).foreachBatch(update)
 
 
 def _alerts(units: DataFrame, since: Column, until: Column, limit: int) -> DataFrame:
@@ -71,11 +73,16 @@ def _active_spells(signs: DataFrame, limit: int) -> DataFrame:
     """Each unit's ``first`` and ``last`` sign per period, and the sign before, ``quiet_since``.
 
     No silence fits inside a period as long as the limit, so a unit's signs shrink to one row per
-    period before they are put in order.
+    period before they are put in order. Periods before the last ``known`` sign are dropped.
     """
-    quiet_since = F.lag("last").over(Window.partitionBy(*UNIT).orderBy("first"))
+    unit = Window.partitionBy(*UNIT)
     return (
         signs.groupBy(*UNIT, period_of("received", limit))
-        .agg(F.min("received").alias("first"), F.max("received").alias("last"))
-        .select(*UNIT, "first", "last", quiet_since.alias("quiet_since"))
+        .agg(
+            F.min("received").alias("first"),
+            F.max("received").alias("last"),
+            F.max(F.max("known")).over(unit).alias("known"),
+        )
+        .where("known IS NULL OR last >= known")
+        .withColumn("quiet_since", F.lag("last").over(unit.orderBy("first")))
     )

@@ -43,6 +43,9 @@ def test_a_daily_run_with_other_rules(spark, apron, warehouse, tmp_path):
     found = values(exported, "take_off_time", "delay_in_departure", "usage_in_mins", "destination")
     assert found == [(at("12:00"), 20, 30, "Y")]
 
+    apron("report gates.daily_occupancy {warehouse} --output {here}/occupancy")
+    assert values(spark.read.parquet(f"{tmp_path}/occupancy"), "occupied_mins") == [50]
+
     apron("register {warehouse}")
     assert values(spark.table("dev_gold.comprehensive_analysis"), "device_id") == ["D1"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from apron import Sources, catalog
 from apron.columns import FLIGHT_IDS, SESSION_IDS, UNIT
-from apron.models import anomalies, demand, departures, devices, session_usage
+from apron.models import anomalies, demand, departures, maintenance, session_usage
 from apron.sources.extracts import FLIGHTS
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import at, equipment, flight, frame, session, values
@@ -185,26 +185,26 @@ def test_gate_demand(sources):
 
 
 def test_device_clusters(sources):
-    clusters = devices.cluster_devices(sources.equipment)
-    units = clusters.units.toPandas()
+    clusters = maintenance.cluster_devices(sources.equipment)
+    units = clusters.toPandas()
     points = units[["sessions", "abnormal_share", "avg_normal_mins"]]
     standard = (points - points.mean()) / points.std(ddof=0)
     within = ((standard - standard.groupby(units.cluster).transform("mean")) ** 2).sum().sum()
     assert within < 0.6 * (standard**2).sum().sum()
-    sizes = values(clusters.centres, "cluster", "units")
+    sizes = values(maintenance.cluster_centres(clusters), "cluster", "units")
     assert sizes == [(cluster, (units.cluster == cluster).sum()) for cluster in range(4)]
 
 
 def test_device_failure_risk(sources, tmp_path):
-    result = devices.backtest_failure_risk(sources.equipment, CUTOFF, str(tmp_path / "model"))
+    result = maintenance.backtest_failure_risk(sources.equipment, CUTOFF, str(tmp_path / "model"))
     area = area_under_roc(result.predictions.toPandas(), "fails_soon", "risk")
     assert area > 0.8
     assert result.metrics["area_under_roc"] == pytest.approx(area, abs=0.002)
 
     past = sources.equipment.where(f"NOT event_start_time {AFTER_CUTOFF}")
-    devices.backtest_failure_risk(past, CUTOFF, str(tmp_path / "other"))
+    maintenance.backtest_failure_risk(past, CUTOFF, str(tmp_path / "other"))
     one_day_on = sources.equipment.where(f"NOT event_start_time - INTERVAL 1 DAY {AFTER_CUTOFF}")
-    later = devices.predict_failure_risk(one_day_on, str(tmp_path / "other"))
+    later = maintenance.predict_failure_risk(one_day_on, str(tmp_path / "other"))
     first_day = later.where(F.col("score_date") == CUTOFF)
     assert_same_estimates(result.predictions, first_day, [*UNIT, "score_date"], "risk")
 

@@ -90,7 +90,9 @@ def test_a_silence_alert_opens_without_the_unit_and_closes_on_its_return(spark,
     assert sign("quiet", "2026-05-01 00:00") == []
     assert sign("busy", "2026-05-03 00:00") == []
     assert sign(None, "2026-05-03 01:00") == [("quiet", None, 49)]
-    assert sign("quiet", "2026-05-03 02:00") == [("quiet", at("2026-05-03 06:30"), 50)]
+    closed = [("quiet", at("2026-05-03 06:30"), 50)]
+    assert sign("quiet", "2026-05-03 02:00") == closed
+    assert sign("busy", "2026-04-01 00:00") == closed
 
 
 def test_a_session_dated_at_the_end_of_time_does_not_block_the_stream(spark, warehouse, deliver):
