@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -73,15 +74,27 @@ def create_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder inside ``parent`` that lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    path = f"{parent.rstrip('/')}/apron-{uuid.uuid4().hex}"
     create_folder(spark, path)
     system, created = _locate(spark, path)
     system.deleteOnExit(created)
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder inside ``parent`` that lasts until the block ends."""
+    path = create_temporary_folder(spark, parent)
+    system, created = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(created, True)
+        system.cancelDeleteOnExit(created)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -80,8 +80,7 @@ def backtest_turnaround(
     scored = _with_turnaround(known.where(~is_before("on_block", cutoff)), model, rules).select(
         *FLIGHT_IDS, *facts.as_timestamps("on_block"), "turnaround_time", "predicted_turnaround"
     )
-    (median,) = examples.agg(F.percentile_approx("turnaround_time", 0.5)).first()
-    metrics = training.absolute_errors(scored, "turnaround_time", "predicted_turnaround", median)
+    metrics = training.absolute_errors(scored, examples, "turnaround_time", "predicted_turnaround")
     return training.report("turnaround", scored, metrics)
 
 

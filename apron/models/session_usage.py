@@ -78,17 +78,17 @@ def impute_usage(
         facts.sessions(equipment, rules)
         .dropna(subset=["airline_id", "start"])
         .where(is_open | facts.lasts(SESSION, rules.usage))
+        .withColumn("usage_in_mins", in_minutes(facts.length(SESSION)))
     )
     sessions = materialize(with_time_left(wanted, flights, rules))
-    is_example, usage = ~is_open & is_before("start", cutoff), in_minutes(facts.length(SESSION))
+    is_example = ~is_open & is_before("start", cutoff)
     examples = sessions.where(is_example)
     scored = with_expected_usage(sessions.where(~is_example), examples, rules).select(
         *SESSION_IDS,
         *facts.as_timestamps(*SESSION),
         F.when(is_open, "imputed").otherwise("holdout").alias("role"),
-        usage.alias("usage_in_mins"),
+        "usage_in_mins",
         "predicted_usage_mins",
     )
-    (median,) = examples.agg(F.percentile_approx(usage, 0.5)).first()
-    metrics = training.absolute_errors(scored, "usage_in_mins", "predicted_usage_mins", median)
+    metrics = training.absolute_errors(scored, examples, "usage_in_mins", "predicted_usage_mins")
     return training.report("missing usage", scored, metrics)

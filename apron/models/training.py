@@ -96,9 +96,10 @@ def area_under_roc(scored: DataFrame, outcome: str, score: str) -> dict[str, flo
 
 
 def absolute_errors(
-    scored: DataFrame, outcome: str, prediction: str, baseline: float | None
+    scored: DataFrame, examples: DataFrame, outcome: str, prediction: str
 ) -> dict[str, float | None]:
-    """The mean absolute error of the predictions and of always predicting the baseline."""
+    """The mean absolute error of the predictions, and of always predicting the examples' median."""
+    (baseline,) = examples.agg(F.percentile_approx(outcome, 0.5, 1000)).first()
     errors = scored.agg(
         F.avg(F.abs(F.col(outcome) - F.col(prediction))).alias("model_mae"),
         F.avg(F.abs(F.col(outcome) - F.lit(baseline))).alias("baseline_mae"),

@@ -16,8 +16,8 @@ from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.table import Table, WriteReport
 from apron.sources.warehouse import Layer, Warehouse
 
-# Percentiles are off by at most 1/2000 of the rows, and distinct counts by typically under 1%.
-_PERCENTILE_ACCURACY = 2000
+# Percentiles are off by at most 1/500 of the rows, and distinct counts by typically under 1%.
+_PERCENTILE_ACCURACY = 500
 _SKETCH_LOG_SIZE = 14
 
 # The tasks' sketches are merged into at most this many, so that no task has to read them all.

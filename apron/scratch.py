@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from apron import files
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach and that lasts until the application ends."""
-    return files.create_temporary_folder(spark, _shared_folder(spark), "apron")
+    return files.create_temporary_folder(spark, _shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,9 +21,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, so the rows are computed once and outlive any executor. It also tells
     Spark their true size, which it needs to choose a join.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long stream leaves nothing behind."""
+    with files.temporary_folder(rows.sparkSession, _shared_folder(rows.sparkSession)) as folder:
+        yield _store(rows, folder)
 
 
 def materialize_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -31,6 +38,11 @@ def materialize_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame
     return stored, observation.get["rows"]
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

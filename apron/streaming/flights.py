@@ -8,10 +8,11 @@ from apron.columns import FLIGHT_IDS, ROUTE_KEY
 from apron.functions.times import minutes_between
 from apron.operators.cleaning import local_routes, to_local_times
 from apron.operators.joins import lookup_join
+from apron.scratch import materialized
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.table import Table
 from apron.sources.warehouse import Layer, Warehouse, flight_bucket
-from apron.streaming.batches import cached, fold_batch, writer
+from apron.streaming.batches import fold_batch, writer
 
 # Each status and the time that proves it, the most advanced first.
 _STATUSES = {
@@ -98,7 +99,7 @@ def raise_turnaround_alerts(
             .groupBy(*ROUTE_KEY)
             .agg(F.min("destination").alias("destination"))
         )
-        with cached(lookup_join(batch.distinct(), destinations, ROUTE_KEY)) as alerts:
+        with materialized(lookup_join(batch.distinct(), destinations, ROUTE_KEY)) as alerts:
             table.insert_missing(alerts)
 
     return writer(suspicious, warehouse, table.name).foreachBatch(alert)

@@ -9,10 +9,11 @@ from apron.functions.times import DAY, MINUTE, date_of, in_minutes, period_of
 from apron.operators import facts
 from apron.operators.facts import SESSION, STAY
 from apron.operators.intervals import CELL_SECONDS
+from apron.scratch import materialized
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.table import Table
 from apron.sources.warehouse import Layer, Warehouse
-from apron.streaming.batches import cached, writer
+from apron.streaming.batches import writer
 
 _MEETING_POINT = (*EQUIPMENT_KEY, "cell")
 
@@ -48,14 +49,14 @@ def match_sessions(
     halves = stays.unionByName(sessions, allowMissingColumns=True).dropna(subset=[*_MEETING_POINT])
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
+        with materialized(batch.distinct()) as arrived:
             pairs = _matches(arrived, arrived)
             if seen.exists():
                 earlier = seen.read_partitions_of(arrived)
                 new_stays = _matches(arrived, arrived.unionByName(earlier))
                 pairs = new_stays.unionByName(_matches(earlier, arrived))
-            with cached(pairs):
-                matches.insert_missing(pairs)
+            with materialized(pairs) as found:
+                matches.insert_missing(found)
             # A replay stores these halves again, which is harmless: no match is inserted twice.
             seen.append_partitions(arrived)
 

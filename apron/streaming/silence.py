@@ -7,10 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from apron.columns import UNIT
 from apron.functions.times import HOUR, period_of, time_of
 from apron.operators import facts
+from apron.scratch import materialized
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.table import Table
 from apron.sources.warehouse import Layer, Warehouse
-from apron.streaming.batches import cached, writer
+from apron.streaming.batches import writer
 
 _STILL_OPEN = -1
 
@@ -43,7 +44,7 @@ def watch_silence(
         if batch_id > 0:
             known = last_signs.read(other_copy).selectExpr(*UNIT, "received", "received AS known")
             batch = batch.unionByName(known)
-        with cached(_active_spells(batch, limit)) as spells:
+        with materialized(_active_spells(batch, limit)) as spells:
             closed = _alerts(spells, F.col("quiet_since"), F.col("first"), limit)
             alerts.overwrite(closed, {"closed_in_batch": batch_id})
             last_signs.overwrite(spells.groupBy(*UNIT).agg(F.max("last").alias("received")), copy)

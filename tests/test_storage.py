@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from apron import Sources, Warehouse
-from apron.scratch import materialize, scratch_folder
+from apron.scratch import materialize, materialized, scratch_folder
 from apron.sources.csv_export import describe_export, export_csv, read_export
 from apron.sources.extracts import ROUTES
 from apron.sources.metastore import register
@@ -124,6 +124,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_results_kept_for_a_block_are_gone_after_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with materialized(spark.range(3)) as stored:
+        assert stored.count() == 3
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
