@@ -103,6 +103,5 @@ def _greatest(*columns: str) -> Column:
 
 
 def _with_received_at(flights: DataFrame) -> DataFrame:
-    if "received_at" in flights.columns:
-        return flights
-    return flights.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    received_at = F.col("received_at") if "received_at" in flights.columns else F.lit(None)
+    return flights.withColumn("received_at", received_at.cast("timestamp_ntz"))
