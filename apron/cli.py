@@ -134,3 +134,6 @@ def _rules(parser: argparse.ArgumentParser) -> None:
     group.add_argument(
         "--late-positive", action="store_true", help="count delays as minutes late, not early"
     )
+    group.add_argument(
+        "--clean-keys", action="store_true", help="repair case and padding of ids in silver"
+    )

@@ -68,6 +68,7 @@ class Invocation:
             usage=Limits(*self.options.usage_limits),
             turnaround=Limits(*self.options.turnaround_limits),
             late_positive=self.options.late_positive,
+            clean_keys=self.options.clean_keys,
         )
 
     def deliver(self, result: DataFrame, shown: int = 20) -> None:

@@ -1 +1 @@
-"""Column expressions: times, period labels, measures and quality flags."""
+"""Column expressions: times, period labels, measures, quality flags, ids and sort keys."""

@@ -21,7 +21,10 @@ _READABLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?\z"
 
 
 def epoch_seconds(time: Column | str) -> Column:
-    """Whole seconds from 1970-01-01 to a time on the same clock; the fraction is dropped."""
+    """Whole seconds from 1970-01-01 to a time on the same clock.
+
+    The fraction is dropped towards 1970, so an earlier time with a fraction gains a second.
+    """
     return F.unix_timestamp(time)
 
 

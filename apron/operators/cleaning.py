@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from apron.columns import FLIGHT_TIMES, SESSION_TIMES
+from apron.columns import EQUIPMENT_KEY, FLIGHT_TIMES, SESSION_TIMES
 from apron.functions.measures import minutes_early, minutes_late, operation_flag, turnaround_flag
+from apron.functions.text import clean_key
 from apron.functions.times import local_time, minutes_between
 from apron.settings import DEFAULT_RULES, Rules
 
@@ -46,11 +47,17 @@ def to_local_times(
     return rows.withColumns({name: local_time(name, rules) for name in columns})
 
 
+def with_clean_keys(rows: DataFrame) -> DataFrame:
+    """Give airline and gate ids, where present, their canonical spelling, and null if blank."""
+    keys = (key for key in EQUIPMENT_KEY if key in rows.columns)
+    return rows.withColumns({key: F.nullif(clean_key(key), F.lit("")) for key in keys})
+
+
 def equipment_usage(equipment: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Equipment rows in local time, with ``usage_in_mins`` and ``operation_flag``."""
     flag = operation_flag(F.col("airline_id"), F.col("usage_in_mins"), rules.usage)
     return (
-        to_local_times(equipment, SESSION_TIMES, rules)
+        _standardized(equipment, SESSION_TIMES, rules)
         .withColumn("usage_in_mins", minutes_between(*SESSION_TIMES))
         .withColumn("operation_flag", flag)
     )
@@ -70,7 +77,7 @@ def flight_metrics(flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "delay_in_departure": delay("estimated_time_of_departure", "take_off_time"),
     }
     return (
-        to_local_times(flights, FLIGHT_TIMES, rules)
+        _standardized(flights, FLIGHT_TIMES, rules)
         .withColumns(measures)
         .withColumn("turnaround_flag", turnaround_flag(F.col("turnaround_time"), rules.turnaround))
     )
@@ -82,4 +89,8 @@ def local_routes(routes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``take_off_time`` moves even if it arrives as text, or no route would find its flight.
     """
     moved = set(timestamp_columns(routes)) | ({"take_off_time"} & set(routes.columns))
-    return to_local_times(routes, sorted(moved), rules)
+    return _standardized(routes, sorted(moved), rules)
+
+
+def _standardized(rows: DataFrame, times: Iterable[str], rules: Rules) -> DataFrame:
+    return to_local_times(with_clean_keys(rows) if rules.clean_keys else rows, times, rules)

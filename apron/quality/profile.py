@@ -1,13 +1,13 @@
 """Column profiles and badly spelt join keys."""
 
-import string
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from apron.columns import EQUIPMENT_KEY, quoted
+from apron.functions.text import clean_key
 from apron.operators.audit import stack
 
 
@@ -45,11 +45,6 @@ def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_key(value: Column | str) -> Column:
-    """An id without padding and with a to z in upper case. Other letters stay as they are."""
-    return F.translate(F.trim(value), string.ascii_lowercase, string.ascii_uppercase)
-
-
 def key_variants(tables: Mapping[str, DataFrame], master: str) -> DataFrame:
     """The airline and gate ids that are blank, padded or in lower case, and so miss the joins.
 

@@ -22,7 +22,9 @@ class Rules:
         usage: How long a normal equipment session lasts.
         turnaround: How long a normal turnaround, from on-block to take-off, lasts.
         on_time_mins: How late a flight may be and still count as on time.
-        late_positive: Make the two delay columns count minutes late instead of minutes early.
+        late_positive: Make silver's two delay columns count minutes late instead of early.
+        clean_keys: Repair the case and padding of airline and gate ids in silver, so that they
+            join in gold. A blank id then counts as missing.
     """
 
     source_zone: str = "+01:00"
@@ -31,6 +33,7 @@ class Rules:
     turnaround: Limits = Limits(10, 600)
     on_time_mins: int = 15
     late_positive: bool = False
+    clean_keys: bool = False
 
     def __post_init__(self) -> None:
         for limits in (self.usage, self.turnaround):
