@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from apron.columns import EQUIPMENT_KEY, ROUTE_DETAILS, ROUTE_KEY, SESSION_TIMES
 from apron.operators.audit import preview
 from apron.operators.intervals import overlap_join
-from apron.operators.joins import key_sizes, tiled_left_join, with_keys
+from apron.operators.joins import key_sizes, needs_tiles, tiled_left_join, with_keys
 from apron.scratch import materialize
 
 SESSION_DETAILS = ("device_id", *SESSION_TIMES, "type_of_event", "usage_in_mins", "operation_flag")
@@ -31,8 +31,7 @@ def attach_routes(flights: DataFrame, routes: DataFrame) -> DataFrame:
 
 def attach_equipment(flights: DataFrame, equipment: DataFrame) -> DataFrame:
     """Add each distinct session of the flight's airline at its gate, on any day, or nulls."""
-    joined = tiled_left_join(flights, gold_sessions(equipment), EQUIPMENT_KEY)
-    return joined.select(*flights.columns, *SESSION_DETAILS)
+    return _join_sessions(flights, flights, equipment).select(*flights.columns, *SESSION_DETAILS)
 
 
 def comprehensive_analysis(
@@ -43,9 +42,8 @@ def comprehensive_analysis(
     A flight is paired with *every* session of its airline at its gate, whatever the time, so a
     plain sum over the result counts flights and sessions many times.
     """
-    flights, sessions = flights.distinct(), gold_sessions(equipment)
-    sizes = key_sizes(flights, sessions, EQUIPMENT_KEY)
-    joined = tiled_left_join(attach_routes(flights, routes), sessions, EQUIPMENT_KEY, sizes)
+    routed = attach_routes(flights.distinct(), routes)
+    joined = _join_sessions(routed, flights, equipment)
     return joined.select(*flights.columns, *SESSION_DETAILS, *ROUTE_DETAILS)
 
 
@@ -79,3 +77,15 @@ def preview_analysis(
     equipment = equipment.join(F.broadcast(leading), list(EQUIPMENT_KEY), "semi")
     routes = routes.join(F.broadcast(leading), list(ROUTE_KEY), "semi")
     return most_recent(comprehensive_analysis(leading, equipment, routes), count)
+
+
+def _join_sessions(rows: DataFrame, flights: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Left-join rows that stem from the flights to their sessions, in tiles if a key is large.
+
+    The check counts repeats too, which makes it cheap. The tiles are sized without them.
+    """
+    sessions = gold_sessions(equipment)
+    if not needs_tiles(flights, equipment, EQUIPMENT_KEY):
+        return rows.join(sessions, list(EQUIPMENT_KEY), "left")
+    sizes = key_sizes(flights.distinct(), sessions, EQUIPMENT_KEY)
+    return tiled_left_join(rows, sessions, EQUIPMENT_KEY, sizes)

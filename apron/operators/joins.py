@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_ROWS = 1000
+TILE_ROWS = 500
 
 # Bounds the one table that is broadcast. Further keys are joined whole, and each of those holds
 # less than a hundred-thousandth of the rows.
@@ -60,6 +60,12 @@ def left_join_size(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return key_sizes(left, right, keys).agg(F.coalesce(F.sum(joined), F.lit(0)).alias("row_count"))
 
 
+def needs_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has more rows on one side than a tile. This reads just the key columns."""
+    sizes = key_sizes(left, right, keys)
+    return sizes.where(F.greatest("left_rows", "right_rows") > TILE_ROWS).count() > 0
+
+
 def tiled_left_join(
     left: DataFrame,
     right: DataFrame,
@@ -69,9 +75,10 @@ def tiled_left_join(
 ) -> DataFrame:
     """A many-to-many left join in which no task produces a large key's whole output.
 
-    Adaptive execution judges skew by input size and overlooks a key that is small going in and
-    huge coming out. Here each side of a large key is hashed into stripes of about ``tile_rows``
-    rows, and every pair of stripes is joined separately. Other keys are not copied at all.
+    Adaptive execution goes by input size and overlooks a key that is small going in and huge
+    coming out. Here each side of a large key is hashed into stripes of about ``tile_rows`` rows,
+    and every pair of stripes is joined separately. Other keys are not copied at all. The number of
+    tasks is pinned to the session's shuffle partitions, or the tiles would be merged again.
 
     Args:
         sizes: ``key_sizes`` from a cheaper stand-in for ``left``, if there is one.
@@ -98,7 +105,9 @@ def tiled_left_join(
 
     partners = tiled(with_keys(right, keys), "_right", "_left")
     partners = partners.drop("_left_stripes", "_right_stripes").withColumn("_found", F.lit(True))
-    joined = tiled(left, "_left", "_right").join(partners, [*keys, "_left", "_right"], "left")
+    tile = [*keys, "_left", "_right"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = tiled(left, "_left", "_right").repartition(tasks, *tile).join(partners, tile, "left")
     # A key with several right stripes has partners, even if the hash left one stripe empty.
     return joined.where("_found OR greatest(_right_stripes, 1) = 1").drop(
         "_left", "_right", "_left_stripes", "_right_stripes", "_found"

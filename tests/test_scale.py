@@ -9,12 +9,14 @@ from apron import Sources
 from apron.operators import analysis, cleaning, joins
 from apron.operators.loading import is_after_mark
 from apron.reports import gates, ground_power
+from apron.sources.extracts import FLIGHTS, ROUTES
+from tests.rows import equipment, flight, frame, route, session
 
 
 @pytest.fixture
 def large(spark):
     """A session that plans small tables as if they were large."""
-    session = spark.newSession()
+    other = spark.newSession()
     settings = {
         "autoBroadcastJoinThreshold": "-1",
         "shuffle.partitions": "16",
@@ -23,8 +25,8 @@ def large(spark):
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     }
     for name, value in settings.items():
-        session.conf.set(f"spark.sql.{name}", value)
-    return session
+        other.conf.set(f"spark.sql.{name}", value)
+    return other
 
 
 @pytest.fixture
@@ -56,8 +58,8 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def half_on_one_key(session, size, name):
-    return session.range(size, numPartitions=16).selectExpr("id % 2 * id AS key", f"id AS {name}")
+def half_on_one_key(spark, size, name):
+    return spark.range(size, numPartitions=16).selectExpr("id % 2 * id AS key", f"id AS {name}")
 
 
 def test_silver_needs_no_shuffle_and_no_python(sources, plan_of):
@@ -92,6 +94,18 @@ def test_tiles_spread_the_output_of_a_hot_key(large):
     assert largest_task_share(joins.tiled_left_join(left, right, ["key"], tile_rows=20)) < 0.15
 
 
+def test_a_hot_gate_in_gold_is_spread_even_if_the_inputs_are_small(spark):
+    flights = frame(spark, FLIGHTS, *map(flight, range(1600)), flight(gate="quiet"))
+    sessions = equipment(spark, *(session(device=str(number)) for number in range(1600)))
+    gold = analysis.comprehensive_analysis(
+        cleaning.flight_metrics(flights),
+        cleaning.equipment_usage(sessions),
+        frame(spark, ROUTES, route()),
+    )
+    assert gold.count() == 1600 * 1600 + 1
+    assert largest_task_share(gold) < 0.6
+
+
 def test_a_hot_key_is_split_when_rows_look_up_their_own_totals(large):
     rows = half_on_one_key(large, 100_000, "amount")
     totals = rows.groupBy("key").agg(F.sum("amount").alias("total"))
