@@ -44,7 +44,8 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
         .groupBy(F.col("document").alias(key))
         .agg(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))).alias(covered))
     )
-    marked = documents.withColumn(key, identity).join(removals, key, "left")
+    # Hashing the narrow side lets the texts stream past it, where a merge join would sort them.
+    marked = documents.withColumn(key, identity).join(removals.hint("shuffle_hash"), key, "left")
     cut = bind(lines_of("text"), lambda lines: _without_lines(lines, F.col(covered)))
     return with_fields(marked, cut).drop(key, covered)
 
