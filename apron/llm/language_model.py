@@ -141,7 +141,7 @@ class _Model:
         words = _words(block)
         counts_by_order = self._counts(words, joined, leave_out)
         _, context = next(counts_by_order)
-        ratio, backoffs = 1 / (context + 1), np.ones(len(context), np.int32)
+        ratio, backoffs = 1 / (context + 1), np.zeros(len(context), np.int32)
         unseen = np.ones(len(context), bool)
         for fits, counts in counts_by_order:
             seen = counts > 0
