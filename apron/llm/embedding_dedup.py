@@ -76,7 +76,7 @@ def embedding_duplicates(
 def _one_vector_per_id(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    usable = F.when(is_finite & F.exists(vector, lambda x: x != 0), vector)
+    usable = F.when(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0), vector)
     ids = F.col("vec_id").cast("long").alias("vec_id")
     return embeddings.groupBy(ids).agg(F.max(usable).alias("vector"))
 
