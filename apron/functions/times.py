@@ -21,11 +21,11 @@ _READABLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?\z"
 
 
 def epoch_seconds(time: Column | str) -> Column:
-    """Whole seconds from 1970-01-01 to a time on the same clock.
-
-    The fraction is dropped towards 1970, so an earlier time with a fraction gains a second.
-    """
-    return F.unix_timestamp(time)
+    """Whole seconds from 1970-01-01 to a time on the same clock, without the time's fraction."""
+    # Spark cuts towards 1970, which would give an earlier time with a fraction an extra second.
+    lowered = _column(time) - F.expr("INTERVAL '0.999999' SECOND")
+    is_early = _column(time) < F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.unix_timestamp(F.when(is_early, lowered).otherwise(_column(time)))
 
 
 def time_of(seconds: Column | str) -> Column:

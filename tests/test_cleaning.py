@@ -132,3 +132,14 @@ def test_period_labels(spark, run_date, label, month):
     day = F.lit(run_date)
     in_spark = spark.range(1).select(periods.snapshot_label_of(day), periods.load_month_of(day))
     assert tuple(in_spark.first()) == (label, month)
+
+
+def test_fractions_are_dropped_before_1970_too(spark):
+    spans = [
+        ("1969-06-01 10:00:00.5", "1969-06-01 10:05"),
+        ("1969-12-31 23:59:59.999999", "1970-01-01 00:04:59.999999"),
+        ("1969-12-31 23:55:00.000001", "1970-01-01 00:00"),
+    ]
+    rows = equipment(spark, *(session(*span) for span in spans))
+    usage = cleaning.equipment_usage(rows, Rules(local_zone="+01:00"))
+    assert values(usage, "usage_in_mins", "operation_flag") == [(5, "normal")] * 3
