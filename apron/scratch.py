@@ -50,5 +50,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="apron-"))
-    return context.getCheckpointDir()
+    # With a local master there is only this machine.
+    return f"file://{tempfile.gettempdir()}"
