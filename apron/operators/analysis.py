@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from apron.columns import EQUIPMENT_KEY, ROUTE_DETAILS, ROUTE_KEY, SESSION_TIMES
 from apron.operators.audit import preview
 from apron.operators.intervals import overlap_join
-from apron.operators.joins import key_sizes, needs_tiles, tiled_left_join, with_keys
+from apron.operators.joins import plan_stripes, tiled_left_join, with_keys
 from apron.scratch import materialize
 
 SESSION_DETAILS = ("device_id", *SESSION_TIMES, "type_of_event", "usage_in_mins", "operation_flag")
@@ -18,9 +18,14 @@ SESSION_DETAILS = ("device_id", *SESSION_TIMES, "type_of_event", "usage_in_mins"
 _STAY = ("on_block_time", "off_block_time")
 
 
+def joinable_sessions(equipment: DataFrame) -> DataFrame:
+    """The equipment rows that can meet a flight, with just the columns that reach gold."""
+    return with_keys(equipment, EQUIPMENT_KEY).select(*EQUIPMENT_KEY, *SESSION_DETAILS)
+
+
 def gold_sessions(equipment: DataFrame) -> DataFrame:
-    """The distinct sessions that can meet a flight, with just the columns that reach gold."""
-    return with_keys(equipment, EQUIPMENT_KEY).select(*EQUIPMENT_KEY, *SESSION_DETAILS).distinct()
+    """Each of the ``joinable_sessions`` once."""
+    return joinable_sessions(equipment).distinct()
 
 
 def attach_routes(flights: DataFrame, routes: DataFrame) -> DataFrame:
@@ -80,12 +85,6 @@ def preview_analysis(
 
 
 def _join_sessions(rows: DataFrame, flights: DataFrame, equipment: DataFrame) -> DataFrame:
-    """Left-join rows that stem from the flights to their sessions, in tiles if a key is large.
-
-    The check counts repeats too, which makes it cheap. The tiles are sized without them.
-    """
-    sessions = gold_sessions(equipment)
-    if not needs_tiles(flights, equipment, EQUIPMENT_KEY):
-        return rows.join(sessions, list(EQUIPMENT_KEY), "left")
-    sizes = key_sizes(flights.distinct(), sessions, EQUIPMENT_KEY)
-    return tiled_left_join(rows, sessions, EQUIPMENT_KEY, sizes)
+    """Left-join rows that stem from the flights to their sessions."""
+    stripes = plan_stripes(flights, joinable_sessions(equipment), EQUIPMENT_KEY)
+    return tiled_left_join(rows, gold_sessions(equipment), EQUIPMENT_KEY, stripes)

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apron.columns import quoted
+from apron.scratch import materialize
+
 TILE_ROWS = 500
 
-# Bounds the one table that is broadcast. Further keys are joined whole, and each of those holds
-# less than a hundred-thousandth of the rows.
-_MAX_TILED_KEYS = 100_000
+# Tiles need only a rough size, and a sketch this coarse takes a few bytes per key.
+_SIZE_ERROR = 0.2
 
 # Beyond this many stripes a key gains no parallelism, only more copies of the other side.
 _MAX_STRIPES = 100_000
@@ -33,44 +35,46 @@ def lookup_join(
     and a lookup that was just grouped by the same columns is not. Joining on a hash of the keys
     as well gives each side its own shuffle, so that a hot key can be split, and is quick to sort.
     """
-    types, renamed = dict(rows.dtypes), {key: f"_lookup_{key}" for key in keys}
+    types, renamed = dict(rows.dtypes), {key: f"_lookup_{at}" for at, key in enumerate(keys)}
     typed_alike = (f"CAST({other} AS {types[key]})" for key, other in renamed.items())
     conditions = [
-        f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(typed_alike)})",
-        *(f"{key} <=> {other}" for key, other in renamed.items()),
+        f"xxhash64({', '.join(map(quoted, keys))}) = xxhash64({', '.join(typed_alike)})",
+        *(f"{quoted(key)} <=> {other}" for key, other in renamed.items()),
     ]
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*renamed.values())
 
 
-def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, its ``left_rows`` and the ``right_rows`` that each of them would be joined to."""
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
-        with_keys(right, keys).select(*keys, F.lit(False).alias("_is_left"))
-    )
-    return sides.groupBy(*keys).agg(
-        F.count_if("_is_left").alias("left_rows"),
-        F.count_if(~F.col("_is_left")).alias("right_rows"),
-    )
-
-
 def left_join_size(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row with the ``row_count`` of a left join, found from key counts without joining."""
-    joined = F.col("left_rows") * F.greatest("right_rows", F.lit(1))
-    return key_sizes(left, right, keys).agg(F.coalesce(F.sum(joined), F.lit(0)).alias("row_count"))
+    joined = F.count("_left") * F.greatest(F.count("_right"), F.lit(1))
+    sizes = _both_sides(left, right, keys, F.lit(1)).groupBy(*keys).agg(joined.alias("joined"))
+    return sizes.agg(F.coalesce(F.sum("joined"), F.lit(0)).alias("row_count"))
+
 
+def plan_stripes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """For every key that is too large for one tile, into how many stripes each side is cut.
 
-def needs_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any key has more rows on one side than a tile. This reads just the key columns."""
-    sizes = key_sizes(left, right, keys)
-    return sizes.where(F.greatest("left_rows", "right_rows") > TILE_ROWS).count() > 0
+    Distinct rows are estimated by a sketch, so the inputs need not be deduplicated for this. The
+    result is stored: it is computed once, and Spark broadcasts it only if its real size allows.
+    """
+
+    def stripes(side: str) -> Column:
+        needed = F.ceil(F.approx_count_distinct(side, _SIZE_ERROR) / tile_rows)
+        return F.least(needed, F.lit(_MAX_STRIPES)).alias(f"{side}_stripes")
+
+    sides = with_keys(_both_sides(left, right, keys, F.xxhash64(F.struct("*"))), keys)
+    sizes = sides.groupBy(*keys).agg(stripes("_left"), stripes("_right"))
+    return materialize(sizes.where("_left_stripes * _right_stripes > 1"))
 
 
 def tiled_left_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    sizes: DataFrame | None = None,
+    stripes: DataFrame | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """A many-to-many left join in which no task produces a large key's whole output.
@@ -81,25 +85,18 @@ def tiled_left_join(
     tasks is pinned to the session's shuffle partitions, or the tiles would be merged again.
 
     Args:
-        sizes: ``key_sizes`` from a cheaper stand-in for ``left``, if there is one.
+        stripes: ``plan_stripes`` of cheaper stand-ins for the two sides, if there are any.
     """
-    sizes = key_sizes(left, right, keys) if sizes is None else sizes
-    stripes = (
-        sizes.where(F.greatest("left_rows", "right_rows") > tile_rows)
-        .orderBy(F.expr("left_rows + right_rows").desc(), *keys)
-        .limit(_MAX_TILED_KEYS)
-        .select(
-            *keys,
-            F.expr(f"least(ceil(left_rows / {tile_rows}), {_MAX_STRIPES}) AS _left_stripes"),
-            F.expr(f"least(ceil(right_rows / {tile_rows}), {_MAX_STRIPES}) AS _right_stripes"),
-        )
-    )
+    stripes = plan_stripes(left, right, keys, tile_rows) if stripes is None else stripes
+    lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_count, other_count = (F.expr(f"greatest({side}_stripes, 1)") for side in (own, other))
+        # Rows without a key find no partner, so they can be spread without being copied.
+        spread = F.when(lacks_key, _MAX_STRIPES).otherwise(own_count)
         return (
-            lookup_join(rows, F.broadcast(stripes), keys)
-            .withColumn(own, F.pmod(F.xxhash64(F.struct("*")), own_count))
+            lookup_join(rows, stripes, keys)
+            .withColumn(own, F.pmod(F.xxhash64(F.struct("*")), spread))
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
         )
 
@@ -112,3 +109,10 @@ def tiled_left_join(
     return joined.where("_found OR greatest(_right_stripes, 1) = 1").drop(
         "_left", "_right", "_left_stripes", "_right_stripes", "_found"
     )
+
+
+def _both_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """The keys of the rows that a left join uses, with a value as ``_left`` or as ``_right``."""
+    return left.select(*keys, value.alias("_left")).unionByName(
+        with_keys(right, keys).select(*keys, value.alias("_right")), allowMissingColumns=True
+    )
