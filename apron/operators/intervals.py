@@ -5,19 +5,23 @@ if each starts strictly before the other ends.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from apron.concurrency import run_together
 from apron.functions.times import HOUR, period_of
 from apron.operators.sequences import aggregate_as_of, seconds_in
+from apron.scratch import materialize
 
 Span = tuple[str, str]
 
 # About twice a typical stay: most intervals touch one or two cells, and few share one by chance.
 CELL_SECONDS = 2 * HOUR
 
-_MAX_LISTED_CELLS = 24
+_CELLS_PER_BLOCK = 24
+_GRID = ("_cell", "_first_cell")
 
 
 def overlap_join(
@@ -35,7 +39,16 @@ def overlap_join(
     interval starts. Spans hold seconds or timestamps; nulls match nothing. Apart from the keys,
     the two sides must not share a column name.
     """
-    return _join_on_grid(left, right, keys, left_span, right_span, cell_seconds, "inner")
+    sides = _on_grid(cell_seconds, (left, left_span), _complete(right, keys, right_span))
+    return _join_cells(*sides, keys, left_span, right_span, "inner")
+
+
+def self_overlaps(rows: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:
+    """``overlap_join`` of a table with itself; the partner's columns are named ``other_...``."""
+    (placed,) = _on_grid(CELL_SECONDS, _complete(rows, keys, span))
+    others = {name: f"other_{name}" for name in rows.columns if name not in keys}
+    other_span = (others[span[0]], others[span[1]])
+    return _join_cells(placed, placed.withColumnsRenamed(others), keys, span, other_span, "inner")
 
 
 def aggregate_overlaps(
@@ -50,10 +63,78 @@ def aggregate_overlaps(
 
     A row without partners stays. The aggregates must skip rows whose right columns are null.
     """
-    pairs = _join_on_grid(left, right, keys, left_span, right_span, CELL_SECONDS, "left")
+    sides = _on_grid(CELL_SECONDS, (left, left_span), _complete(right, keys, right_span))
+    pairs = _join_cells(*sides, keys, left_span, right_span, "left")
     return pairs.groupBy(*left.columns).agg(*aggregates)
 
 
+def with_longest_overlap(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    choice: Column,
+) -> DataFrame:
+    """Give each distinct left row its longest positive ``overlap`` with a right interval.
+
+    ``chosen`` is the smallest ``choice`` among the right rows that overlap it so long. Both are
+    null if none does. Spans hold seconds. No pairs are formed: see ``overlap_finalists``.
+    """
+    finalists = overlap_finalists(left, right, keys, left_span, right_span, choice)
+    best = finalists.groupBy("_probe").agg(F.min("_finalist").alias("_best"))
+    return best.select("_probe.*", (-F.col("_best.negated")).alias("overlap"), "_best.chosen")
+
+
+def overlap_finalists(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    choice: Column,
+) -> DataFrame:
+    """For each left row, a few right ones among which is the one that overlaps it longest.
+
+    The n intervals of a cell are put in order of their starts and halved again and again. Every
+    left and right interval are separated by exactly one cut, which settles who starts later. The
+    best partner across a cut then follows from two scans in order of the ends. That makes
+    n log n rows where the pairs would be n squared.
+    """
+    probes, offers = _on_grid(CELL_SECONDS, (left, left_span), _complete(right, keys, right_span))
+    place, span = (*keys, "_cell"), ("_start", "_end")
+    probes = probes.select(*place, *left_span, F.struct(*left.columns))
+    probes = probes.toDF(*place, *span, "_probe")
+    offers = offers.select(*place, *right_span, choice).toDF(*place, *span, "chosen")
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, *span)))
+
+    cell, is_offer = Window.partitionBy(*place), F.isnull("_probe")
+    cuts = F.sequence(F.lit(0), F.length(F.bin(F.count("*").over(cell) - 1)) - 1)
+    half = F.expr("shiftright(_position, _level)")
+    across_cuts = (
+        probes.where(is_complete)
+        .unionByName(offers, allowMissingColumns=True)
+        .withColumns({"_position": F.row_number().over(cell.orderBy("_start")) - 1, "_cuts": cuts})
+        .withColumn("_level", F.explode("_cuts"))
+        .withColumns({"_cut": F.shiftright(half, 1), "_offers_later": (half % 2 == 1) == is_offer})
+    )
+
+    def finalist(scan: Column, shortfall: Column) -> Column:
+        across = Window.partitionBy(*place, "_level", "_cut", "_offers_later").orderBy(scan)
+        offer = F.min(F.when(is_offer, F.struct(shortfall, "chosen", *span))).over(across)
+        negated = F.greatest("_start", offer["_start"]) - F.least("_end", offer["_end"])
+        entry = F.struct(negated.alias("negated"), offer["chosen"].alias("chosen"))
+        return F.when(F.isnotnull(offer) & (negated < 0), entry)
+
+    # An offer's start matters only if it is the later one, and its end only if it is the earlier.
+    late_start = F.when(F.col("_offers_later"), F.col("_start")).otherwise(0)
+    best = F.least(
+        finalist(F.asc("_end"), late_start - F.col("_end")), finalist(F.desc("_end"), late_start)
+    )
+    found = across_cuts.select("_probe", best.alias("_finalist")).where(~is_offer)
+    return found.unionByName(probes.where(~is_complete).select("_probe"), allowMissingColumns=True)
+
+
 def overlap_seconds(first: Span, second: Span) -> Column:
     """The length of the part that two intervals share; null if either is missing."""
     (first_start, first_end), (second_start, second_end) = first, second
@@ -136,50 +217,61 @@ def endpoints(rows: DataFrame, span: Span) -> DataFrame:
     return rows.select("*", F.inline(F.array(*both)))
 
 
-def _join_on_grid(
+def _complete(rows: DataFrame, keys: Sequence[str], span: Span) -> tuple[DataFrame, Span]:
+    return rows.dropna(subset=[*keys, *span]), span
+
+
+def _join_cells(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     left_span: Span,
     right_span: Span,
-    cell_seconds: int,
     how: str,
 ) -> DataFrame:
     (left_start, left_end), (right_start, right_end) = left_span, right_span
-    left = _with_cell_range(left, left_span, cell_seconds)
-    right = _with_cell_range(right.dropna(subset=[*keys, *right_span]), right_span, cell_seconds)
-    grid = ("_cell", "_first_cell", "_last_cell")
-    renamed = {name: f"_right_{name}" for name in (*keys, *grid)}
+    renamed = {name: f"_right_{name}" for name in (*keys, *_GRID)}
     conditions = [
-        *(F.col(name) == F.col(renamed[name]) for name in (*keys, "_cell")),
-        F.col("_cell") == F.greatest("_first_cell", renamed["_first_cell"]),
-        F.col(left_start) < F.col(right_end),
-        F.col(right_start) < F.col(left_end),
+        *(f"{name} = {renamed[name]}" for name in (*keys, "_cell")),
+        f"_cell = greatest(_first_cell, {renamed['_first_cell']})",
+        f"{left_start} < {right_end} AND {right_start} < {left_end}",
     ]
-    partners = _in_cells(right, left, keys).withColumnsRenamed(renamed)
-    pairs = _in_cells(left, right, keys).join(partners, conditions, how)
-    return pairs.drop(*grid, *renamed.values())
+    pairs = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
+    return pairs.drop(*_GRID, *renamed.values())
 
 
-def _with_cell_range(rows: DataFrame, span: Span, cell_seconds: int) -> DataFrame:
-    """Add the first and last cell. An interval recorded backwards covers what lies between."""
-    cells = [period_of(seconds_in(rows, time), cell_seconds) for time in span]
-    return rows.withColumns({"_first_cell": F.least(*cells), "_last_cell": F.greatest(*cells)})
+def _on_grid(cell_seconds: int, *sides: tuple[DataFrame, Span]) -> list[DataFrame]:
+    """Compute each side once, and copy its rows to the cells in which they may be paired.
+
+    A reset clock yields an interval of decades, whose cells are too many to list. A pair is found
+    where one of the two starts, so a long interval skips the blocks of cells in which none does.
+    """
+    stores = [partial(_store_with_cells, rows, span, cell_seconds) for rows, span in sides]
+    stored, blocks = zip(*run_together(sides[0][0].sparkSession, stores))
+    size, occupied = _CELLS_PER_BLOCK, ", ".join(map(str, sorted(set().union(*blocks))))
+    crossed = F.filter(
+        F.expr(f"array({occupied})").cast("array<long>"),
+        lambda block: block.between(period_of("_first_cell", size), period_of("_last_cell", size)),
+    )
 
+    def cells_in(block: Column) -> Column:
+        first, last = block * size, block * size + (size - 1)
+        return F.sequence(F.greatest("_first_cell", first), F.least("_last_cell", last))
 
-def _in_cells(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Copy each row to the cells in which it may be paired.
+    cells = F.when(
+        F.expr(f"_last_cell - _first_cell >= {size}"), F.flatten(F.transform(crossed, cells_in))
+    ).otherwise(F.sequence("_first_cell", "_last_cell"))
+    return [rows.withColumn("_cell", F.explode_outer(cells)).drop("_last_cell") for rows in stored]
 
-    A reset clock yields an interval of decades, whose cells are too many to list. Such a row goes
-    to its first cell and to those in which an interval of the other side really starts.
+
+def _store_with_cells(rows: DataFrame, span: Span, cell_seconds: int) -> tuple[DataFrame, list]:
+    """The rows with their first and last cell, and the blocks that hold a first cell.
+
+    The calendar bounds the blocks, at fewer than 200 a year. An interval that was recorded
+    backwards covers what lies between its two times.
     """
-    is_long = F.expr(f"_last_cell - _first_cell >= {_MAX_LISTED_CELLS}")
-    last_listed = F.when(is_long, F.col("_first_cell")).otherwise(F.col("_last_cell"))
-    listed = rows.withColumn("_cell", F.explode_outer(F.sequence("_first_cell", last_listed)))
-    starts = others.select(*keys, F.col("_first_cell").alias("_cell")).distinct()
-    looked_up = (
-        rows.where(is_long)
-        .join(starts, list(keys))
-        .where("_cell > _first_cell AND _cell <= _last_cell")
-    )
-    return listed.unionByName(looked_up)
+    cells = [period_of(seconds_in(rows, time), cell_seconds) for time in span]
+    ranged = rows.withColumns({"_first_cell": F.least(*cells), "_last_cell": F.greatest(*cells)})
+    starts = Observation()
+    blocks = F.collect_set(period_of("_first_cell", _CELLS_PER_BLOCK)).alias("blocks")
+    return materialize(ranged.observe(starts, blocks)), list(starts.get["blocks"])

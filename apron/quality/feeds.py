@@ -14,7 +14,13 @@ from apron.columns import (
 from apron.functions.times import DAY, MINUTE, in_minutes, seconds_between, total_minutes
 from apron.operators import facts
 from apron.operators.facts import SESSION, STAY
-from apron.operators.intervals import aggregate_overlaps, overlap_seconds, with_earliest_overlap
+from apron.operators.intervals import (
+    aggregate_overlaps,
+    merge_intervals,
+    overlap_seconds,
+    with_earliest_overlap,
+    with_longest_overlap,
+)
 from apron.operators.ranking import percentiles
 from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
@@ -154,21 +160,18 @@ def recover_airlines(
     """
     discarded = facts.sessions(equipment, rules).where(F.isnull("airline_id")).drop("airline_id")
     stays = facts.stays(flights, rules, *EQUIPMENT_KEY).dropna()
-    shared = overlap_seconds(SESSION, STAY)
-    ranking = F.struct((-shared).alias("negated_overlap"), "airline_id")
+    gate, airline = ["gate_id"], F.col("airline_id")
+    recovered = with_longest_overlap(discarded, stays, gate, SESSION, STAY, airline)
+    # Fused, an airline's stays meet a session about once, however many they are.
+    presence = merge_intervals(stays, EQUIPMENT_KEY, STAY)
+    candidates = F.count_distinct(F.when(overlap_seconds(SESSION, STAY) > 0, airline))
     return aggregate_overlaps(
-        discarded,
-        stays,
-        ["gate_id"],
-        SESSION,
-        STAY,
-        F.min(F.when(shared > 0, ranking)).alias("best"),
-        F.count_distinct(F.when(shared > 0, F.col("airline_id"))).alias("candidate_airlines"),
+        recovered, presence, gate, SESSION, STAY, candidates.alias("candidate_airlines")
     ).select(
         *UNIT,
         "gate_id",
         *facts.as_timestamps(*SESSION),
-        F.col("best.airline_id").alias("recovered_airline_id"),
-        (-F.col("best.negated_overlap") / MINUTE).alias("overlap_mins"),
+        F.col("chosen").alias("recovered_airline_id"),
+        in_minutes("overlap").alias("overlap_mins"),
         "candidate_airlines",
     )

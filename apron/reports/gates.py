@@ -7,7 +7,7 @@ from apron.columns import FLIGHT_IDS
 from apron.functions.times import DAY, MINUTE, date_of, in_minutes, time_of, total_minutes
 from apron.operators import facts
 from apron.operators.facts import STAY
-from apron.operators.intervals import overlap_join, split_by_period
+from apron.operators.intervals import self_overlaps, split_by_period
 from apron.operators.sequences import number_runs
 from apron.settings import DEFAULT_RULES, Rules
 
@@ -47,12 +47,10 @@ def daily_occupancy(flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def conflicts(flights: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pairs of flights recorded at one gate at the same time, with the time that they share."""
     stays = facts.stays(flights, rules, "gate_id", "flight_id").dropna()
-    other_stay = ("other_on_block", "other_off_block")
-    first = stays.toDF("gate_id", "first_flight_id", *STAY)
-    second = stays.toDF("gate_id", "second_flight_id", *other_stay)
     pair = ("gate_id", "first_flight_id", "second_flight_id")
     return (
-        overlap_join(first, second, ["gate_id"], STAY, other_stay)
+        self_overlaps(stays, ["gate_id"], STAY)
+        .withColumnsRenamed({"flight_id": "first_flight_id", "other_flight_id": "second_flight_id"})
         .where("first_flight_id < second_flight_id")
         .select(
             *pair,

@@ -13,7 +13,7 @@ from apron.functions.ordering import nulls_last
 from apron.functions.times import HOUR, MINUTE, in_minutes, period_of
 from apron.operators import facts
 from apron.operators.facts import DEPARTURE_DELAY, SESSION, STAY, TURNAROUND
-from apron.operators.intervals import aggregate_overlaps, overlap_seconds
+from apron.operators.intervals import with_longest_overlap
 from apron.operators.joins import lookup_join
 from apron.operators.ranking import percentiles
 from apron.settings import DEFAULT_RULES, Rules
@@ -82,16 +82,10 @@ def equipment_usage(
     Sessions without a flight or route are totalled under null airports.
     """
     stays = facts.stays(flights, rules, *EQUIPMENT_KEY, "take_off_time")
-    ranking = F.struct(-overlap_seconds(SESSION, STAY), nulls_last("take_off_time"))
-    served_flight = F.min_by("take_off_time", F.when(F.isnotnull("on_block"), ranking))
-    attributed = aggregate_overlaps(
-        facts.normal_sessions(equipment, rules),
-        stays,
-        EQUIPMENT_KEY,
-        SESSION,
-        STAY,
-        served_flight.alias("take_off_time"),
-    )
+    sessions = facts.normal_sessions(equipment, rules)
+    attributed = with_longest_overlap(
+        sessions, stays, EQUIPMENT_KEY, SESSION, STAY, nulls_last("take_off_time")
+    ).select(*sessions.columns, "chosen.take_off_time")
     chosen_routes = (
         routes.dropna(subset=[*ROUTE_KEY, *AIRPORTS])
         .groupBy(*ROUTE_KEY)

@@ -94,6 +94,23 @@ def test_overlaps_with_long_reversed_and_open_intervals(spark, left_rows, right_
     assert bag(intervals.aggregate_overlaps(*sides, F.min("c"))) == bag(earliest)
 
 
+@few_examples
+@given(*[tables(keys, times, st.none() | times | st.just(10**8), st.integers(0, 5))] * 2)
+def test_the_longest_overlap_with_its_ties(spark, left_rows, right_rows):
+    def in_seconds(rows, *names):
+        stretched = [(key, 600 * start, end and 600 * end, rank) for key, start, end, rank in rows]
+        return spark.createDataFrame(stretched, "k string, s long, e long, r int").toDF(*names)
+
+    left = in_seconds(left_rows, "key", "a", "b", "own").distinct()
+    right = in_seconds(right_rows, "key", "c", "d", "rank")
+    best = F.expr("min(struct(greatest(a, c) - least(b, d) AS negated, rank)) AS best")
+    pairs = left.join(right, "key").dropna().groupBy(*left.columns).agg(best)
+    expected = left.join(pairs.where("best.negated < 0"), left.columns, "left")
+    spans = (("a", "b"), ("c", "d"))
+    found = intervals.with_longest_overlap(left, right, ["key"], *spans, F.col("rank"))
+    assert bag(found) == bag(expected.selectExpr(*left.columns, "-best.negated", "best.rank"))
+
+
 @few_examples
 @given(tables(st.integers(-300, 300), st.integers(2, 15)))
 def test_merge_intervals(spark, starts_and_lengths):

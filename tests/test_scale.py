@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apron import Sources
-from apron.operators import analysis, cleaning, joins
+from apron.operators import analysis, cleaning, intervals, joins
 from apron.operators.loading import is_after_mark
 from apron.reports import gates, ground_power
 from apron.sources.extracts import FLIGHTS, ROUTES
@@ -86,6 +86,26 @@ def test_interval_joins_are_equi_joins_and_read_only_their_columns(sources, plan
         plan = plan_of(rows, "formatted")
         assert "NestedLoop" not in plan and "Cartesian" not in plan
         assert "remarks" not in plan and "touch_down_time" not in plan
+        (join,) = (line for line in plan_of(rows).splitlines() if "Join" in line)
+        assert "_cell" in join.split("]")[0] and plan_of(rows).count("FileScan") == 2
+
+
+def test_the_longest_overlap_takes_about_linear_work_on_a_hot_gate(spark):
+    def work(size):
+        start = "pmod(hash(id), 36000)"
+        rows = spark.range(size).selectExpr("id % 3 * id", start, f"{start} + 3000 + id % 900")
+        sides = (rows.toDF("key", "a", "b"), rows.toDF("key", "c", "d"), ["key"], "ab", "cd")
+        finalists = intervals.overlap_finalists(*sides, F.col("d"))
+        return finalists.count(), intervals.overlap_join(*sides).count()
+
+    (few, few_pairs), (many, many_pairs) = work(1500), work(15_000)
+    assert many_pairs > 90 * few_pairs and many < 14 * few
+
+
+def test_rows_without_a_key_are_spread_but_are_no_hot_key(large):
+    rows = half_on_one_key(large, 6000, "a").withColumn("key", F.nullif("key", F.lit(0)))
+    assert joins.plan_stripes(rows, rows, ["key"]).isEmpty()
+    assert largest_task_share(joins.tiled_left_join(rows, rows.toDF("key", "b"), ["key"])) < 0.15
 
 
 def test_tiles_spread_the_output_of_a_hot_key(large):
