@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -37,11 +37,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     """How many names in a folder match a glob pattern, without fetching them one by one."""
+    return len(_matching(spark, folder, pattern))
+
+
+def first_entry(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
+    """One name in a folder that matches a glob pattern, if there is any."""
+    entries = _matching(spark, folder, pattern)
+    return entries[0].getPath().getName() if len(entries) else None
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of everything in a folder."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return 0
-    matching = _hadoop_class(spark, "GlobFilter")(pattern)
-    return len(system.listStatus(location, matching))
+    return system.getContentSummary(location).getLength()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -95,6 +103,13 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.cancelDeleteOnExit(created)
 
 
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return system.listStatus(location, _hadoop_class(spark, "GlobFilter")(pattern))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -15,14 +15,15 @@ from apron.concurrency import run_together
 from apron.operators.joins import lookup_join
 from apron.operators.sequences import collapse_runs, number_runs
 from apron.sources.table import Table, WriteReport
-from apron.sources.warehouse import Layer, Warehouse, flight_bucket
+from apron.sources.warehouse import Layer, Warehouse
 
+_KEY = ["flight_id"]
 _VALUES = FLIGHT_COLUMNS[1:]
 
 
 def current_table(warehouse: Warehouse) -> Table:
     """One row per flight: the one received last."""
-    return warehouse.table(Layer.BRONZE, "flights_current", bucket=flight_bucket())
+    return warehouse.flight_table(Layer.BRONZE, "flights_current")
 
 
 def reject_table(warehouse: Warehouse) -> Table:
@@ -32,7 +33,12 @@ def reject_table(warehouse: Warehouse) -> Table:
 
 def history_table(warehouse: Warehouse) -> Table:
     """Every version of each flight, with the period in which it was the current one."""
-    return warehouse.table(Layer.BRONZE, "flights_history", bucket=flight_bucket())
+    return warehouse.flight_table(Layer.BRONZE, "flights_history")
+
+
+def observation_table(warehouse: Warehouse) -> Table:
+    """Every row from which the history is derived, those that changed nothing included."""
+    return warehouse.flight_table(Layer.BRONZE, "flights_observed")
 
 
 def latest_rows(flights: DataFrame) -> DataFrame:
@@ -50,7 +56,7 @@ def upsert_flights(warehouse: Warehouse, delivery: DataFrame) -> list[WriteRepor
     """
     has_id = F.isnotnull("flight_id")
     writes = [
-        partial(current_table(warehouse).merge, delivery.where(has_id), latest_rows),
+        partial(current_table(warehouse).merge, delivery.where(has_id), _KEY, latest_rows),
         partial(reject_table(warehouse).insert_missing, delivery.where(~has_id)),
     ]
     return run_together(warehouse.spark, writes)
@@ -80,21 +86,15 @@ def versions(flights: DataFrame) -> DataFrame:
 def extend_history(warehouse: Warehouse, delivery: DataFrame) -> WriteReport:
     """Add a delivery's new versions to the history and close the ones that they supersede.
 
-    Only the delivered flights are worked out again. A delivery may be repeated, but deliveries
-    must follow each other in ``received_at``, because rows that changed nothing are not kept.
+    Only the delivered flights are worked out again, from all that was ever observed of them, so
+    deliveries may be split, reordered or repeated without changing the outcome.
     """
-    table = history_table(warehouse)
-    if not table.exists():
-        return table.overwrite_partitions(versions(delivery))
-    delivered = delivery.select("flight_id").dropna().distinct()
-    stored = table.read_partitions_of(delivered)
-    unaffected = lookup_join(stored, delivered, ["flight_id"], "anti")
-    observations = (
-        lookup_join(stored, delivered, ["flight_id"], "semi")
-        .select(*FLIGHT_COLUMNS, F.col("valid_from").alias("received_at"))
-        .unionByName(delivery, allowMissingColumns=True)
-    )
-    return table.overwrite_partitions(unaffected.unionByName(versions(observations)))
+    observations = observation_table(warehouse)
+    delivered = _with_received_at(delivery).dropna(subset=_KEY)
+    observations.append_partitions(delivered.select(*FLIGHT_COLUMNS, "received_at"))
+    flights = delivered.select(*_KEY).distinct()
+    observed = lookup_join(observations.read_partitions_of(flights), flights, _KEY, "semi")
+    return history_table(warehouse).merge(versions(observed), _KEY)
 
 
 def _greatest(*columns: str) -> Column:

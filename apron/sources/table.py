@@ -1,8 +1,11 @@
 """Parquet tables whose columns can change over time.
 
-A table is a plain, optionally partitioned Parquet folder that any tool can read. Its current
-schema is kept in a small file beside it, so that a reader sees every column ever admitted without
-opening the footers of all the data files. Each table must have one writer at a time.
+A table is a plain partitioned Parquet folder that any tool can read. Its current schema is kept in
+a small file beside it, so that a reader sees every column ever admitted without opening the
+footers of all the data files. Each table must have one writer at a time.
+
+A write that fails changes nothing. Spark stages the new files and exchanges the partitions only
+when every task has succeeded, and the schema is recorded after that.
 """
 
 import logging
@@ -18,11 +21,15 @@ from pyspark.sql.types import StructField, StructType
 
 from apron import files
 from apron.columns import quoted
+from apron.operators.joins import lookup_join
+from apron.scratch import materialized
 
 logger = logging.getLogger(__name__)
 
 Partition = Mapping[str, str | int | date | None]
 
+_DATA_FILES = "*.parquet"
+
 
 class SchemaConflictError(ValueError):
     """Columns cannot be combined with the ones that are stored or expected."""
@@ -48,7 +55,7 @@ class Table:
     """The table at ``root/layer/name``.
 
     Attributes:
-        partition_by: The columns that name its subfolders.
+        partition_by: The columns that name its subfolders; at least one.
         derived: Partition columns that exist only for the layout. They are computed on every
             write and hidden from readers.
     """
@@ -66,20 +73,20 @@ class Table:
         return f"{self.root}/{self.layer}/{self.name}"
 
     def exists(self) -> bool:
-        """Whether the table has been created, with or without rows.
-
-        Even an empty write leaves a file in an unpartitioned table. One that has none was emptied
-        by a rebuild that then failed, and must not pass for a table without rows.
-        """
-        if not self._schema_versions():
-            return False
-        return bool(self.partition_by or files.count_entries(self.spark, self.path, "*.parquet"))
+        """Whether any write to the table has succeeded, with or without rows."""
+        return bool(self._schema_versions())
 
     def schema(self) -> StructType:
         """All columns of the table, the derived ones included."""
-        if not self.exists():
+        schema = self._recorded_schema()
+        if schema is None:
             raise FileNotFoundError(f"There is no finished table at {self.path}")
-        return self._recorded_schema()
+        return schema
+
+    def version(self, partition: Partition) -> str:
+        """A label of one partition's files that changes with every write that adds a file."""
+        listing = (self.spark, self._folder(partition), _DATA_FILES)
+        return f"{files.count_entries(*listing)}-{files.first_entry(*listing)}"
 
     def read(self, partition: Partition | None = None) -> DataFrame:
         """The table, or the part named by its leading partition columns without listing others."""
@@ -90,15 +97,13 @@ class Table:
 
         Only the partition values are collected, which is one row for each folder.
         """
-        if not self.partition_by:
-            return self.read()
         labels = (F.col(name).cast("string") for name in self.partition_by)
         touched = self._with_derived(rows).select(*labels).distinct().collect()
         return self._scan([self._folder(values.asDict()) for values in touched])
 
     def append(self, rows: DataFrame, partition: Partition | None = None) -> WriteReport:
         """Add rows. New columns join the table, and either side's gaps read as null."""
-        return self._save(self.admit(rows, partition), "append", partition)
+        return self._save(self._widened(rows, partition), "append", partition)
 
     def overwrite(
         self,
@@ -108,60 +113,92 @@ class Table:
     ) -> WriteReport:
         """Replace the rows of the table or of one partition, even with none; keep all columns.
 
-        ``counts`` names conditions whose matching rows are counted into the report's details.
+        ``rows`` may be computed from the table itself. ``counts`` names conditions whose matching
+        rows are counted into the report's details.
         """
-        return self._save(self.admit(rows, partition), "overwrite", partition, counts)
+        return self._rebuild(self._widened(rows, partition), partition, counts)
 
     def replace(self, rows: DataFrame) -> WriteReport:
         """Replace both the rows and the schema."""
-        rows = self._with_derived(rows)
-        report = self._save(rows, "overwrite")
-        self._record_schema(rows.schema.toNullable(), self._recorded_schema())
-        return report
+        return self._rebuild(self._with_derived(rows))
 
     def overwrite_partitions(self, rows: DataFrame) -> WriteReport:
-        """Replace the partitions that ``rows`` fall into and leave the others untouched.
-
-        Spark stages the new files first, so ``rows`` may be computed from the table itself.
-        """
-        return self._save(self._rebalance(self.admit(rows)), "overwrite", scope="dynamic")
+        """Replace the partitions that ``rows`` fall into and leave the others untouched."""
+        return self._save(self._gathered(rows), "overwrite")
 
     def append_partitions(self, rows: DataFrame) -> WriteReport:
         """``append`` for rows that fall into many partitions."""
-        return self._save(self._rebalance(self.admit(rows)), "append")
+        return self._save(self._gathered(rows), "append")
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> WriteReport:
-        """Upsert: rewrite the partitions that ``changes`` touch as ``combine(stored + changes)``.
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> WriteReport:
+        """Upsert: the rows of each key in ``changes`` become ``combine(stored + changes)``.
 
-        ``combine`` reduces each key to its new row. The partition must follow from the key.
+        Without ``combine`` the changes replace them. The partition must follow from the key. Only
+        the partitions of those keys are rewritten, and their other rows pass through an anti
+        join, which needs no shuffle while the changes are small.
         """
-        if self.exists():
-            stored = self.read_partitions_of(changes)
-            changes = stored.unionByName(changes, allowMissingColumns=True)
-        return self.overwrite_partitions(combine(changes))
-
-    def insert_missing(self, rows: DataFrame) -> WriteReport:
-        """Add one copy of each row that is not stored yet, nulls comparing equal."""
         if not self.exists():
-            return self.append_partitions(rows.distinct())
-        rows = self.admit(rows).drop(*self.derived)
-        stored = self.read_partitions_of(rows).withColumn("_is_stored", F.lit(True))
-        missing = (
-            rows.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*map(quoted, rows.columns))
-            .agg(F.count("_is_stored").alias("_stored_copies"))
-            .where("_stored_copies = 0")
-        )
-        return self.append_partitions(missing.drop("_stored_copies"))
+            return self.overwrite_partitions(combine(changes) if combine else changes)
+        with materialized(changes) as new:
+            stored, changed = self.read_partitions_of(new), _distinct(new, keys)
+            if combine:
+                affected = lookup_join(stored, changed, keys, "semi")
+                new = combine(affected.unionByName(new, allowMissingColumns=True))
+            others = self._with_derived(lookup_join(stored, changed, keys, "anti"))
+            merged = self._gathered(new).unionByName(others, allowMissingColumns=True)
+            return self._save(merged, "overwrite")
+
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> WriteReport:
+        """Add one row for each key that is not stored yet, nulls comparing equal.
+
+        By default the whole row is its key. The offered keys filter the scan of their partitions,
+        so stored rows that have nothing to do with them are not shuffled.
+        """
+        rows = self._widened(rows).drop(*self.derived)
+        rows, keys = rows.dropDuplicates(keys and list(keys)), keys or rows.columns
+        if not self.exists():
+            return self.append_partitions(rows)
+        with materialized(rows) as offered:
+            stored = _conform(self.read_partitions_of(offered), [rows.schema[key] for key in keys])
+            known = lookup_join(stored, offered.select(*map(quoted, keys)), keys, "semi")
+            with materialized(known) as repeats:
+                return self.append_partitions(lookup_join(offered, repeats, keys, "anti"))
 
-    def admit(self, rows: DataFrame, partition: Partition | None = None) -> DataFrame:
-        """Widen the table's schema by any new columns and give the rows that schema."""
-        fixed = {name: F.lit(value) for name, value in (partition or {}).items()}
-        rows = self._with_derived(rows.withColumns(fixed) if fixed else rows)
-        stored, offered = self._recorded_schema(), rows.schema.toNullable()
-        schema = offered if stored is None else merge_schemas(stored, offered)
-        self._record_schema(schema, stored)
-        return _conform(rows, schema.fields)
+    def compact(self, file_bytes: int = 32 << 20) -> WriteReport:
+        """Rewrite, with the same rows, the partitions that have more files than their size needs.
+
+        Not for a table that Spark's streaming file sink writes, which keeps its own list of files.
+        """
+        fragmented = [
+            folder
+            for folder in self._partition_folders()
+            if files.count_entries(self.spark, folder, _DATA_FILES)
+            > 1 + files.total_bytes(self.spark, folder) // file_bytes
+        ]
+        return self.overwrite_partitions(self._scan(fragmented))
+
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """For a writer of its own: give rows the table's columns and record any new ones."""
+        rows = self._widened(rows)
+        self._record_schema(rows.schema)
+        return rows
+
+    def _widened(self, rows: DataFrame, partition: Partition | None = None) -> DataFrame:
+        """The rows with the table's columns, followed by those of their own that are new."""
+        rows = self._with_derived(_with_constants(rows, partition))
+        stored = self._recorded_schema()
+        if stored is None:
+            return rows
+        return _conform(rows, merge_schemas(stored, rows.schema.toNullable()).fields)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """``_widened``, with small partitions in few tasks while Spark splits the large ones."""
+        return self._widened(rows).hint("rebalance", *self.partition_by)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self.schema()
@@ -171,31 +208,59 @@ class Table:
             stored = self.spark.range(0).drop("id")
         return _conform(stored, [column for column in schema if column.name not in self.derived])
 
+    def _rebuild(
+        self,
+        rows: DataFrame,
+        partition: Partition | None = None,
+        counts: Mapping[str, Column] | None = None,
+    ) -> WriteReport:
+        """Exchange the partitions that get rows, then overwrite the others with no rows."""
+        before = {
+            folder: files.first_entry(self.spark, folder, _DATA_FILES)
+            for folder in self._partition_folders(partition)
+        }
+        report = self._save(rows, "overwrite", partition, counts)
+        for folder, old_file in before.items():
+            if old_file and files.exists(self.spark, f"{folder}/{old_file}"):
+                self._scan([]).drop(*self.partition_by).write.parquet(folder, mode="overwrite")
+        return report
+
     def _save(
         self,
         rows: DataFrame,
         mode: str,
         partition: Partition | None = None,
         counts: Mapping[str, Column] | None = None,
-        scope: str = "static",
     ) -> WriteReport:
-        fixed = list(partition or ())
-        observation = Observation()
+        target, observation = self._folder(partition), Observation()
         tallies = [F.count_if(condition).alias(name) for name, condition in (counts or {}).items()]
+        observed = rows.observe(observation, F.count("*").alias("rows"), *tallies)
         (
-            rows.observe(observation, F.count("*").alias("rows"), *tallies)
-            .drop(*fixed)
+            _with_constants(observed, partition)
             .write.mode(mode)
-            .option("partitionOverwriteMode", scope)
-            .partitionBy(*self.partition_by[len(fixed) :])
-            .parquet(self._folder(partition))
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partition_by)
+            .parquet(self.path)
         )
+        self._record_schema(rows.schema)
         details = dict(observation.get)
         columns = [name for name in rows.columns if name not in self.derived]
         report = WriteReport(self.layer, self.name, details.pop("rows"), columns, details)
-        logger.info("%s %s: %s", mode, self._folder(partition), report)
+        logger.info("%s %s: %s", mode, target, report)
         return report
 
+    def _partition_folders(self, partition: Partition | None = None) -> list[str]:
+        """The innermost folders of the table, or of a part of it."""
+        folders = [self._folder(partition)]
+        for column in self.partition_by[len(partition or ()) :]:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.list_names(self.spark, folder)
+                if name.startswith(f"{column}=")
+            ]
+        return folders
+
     def _folder(self, partition: Partition | None) -> str:
         partition = partition or {}
         if list(partition) != list(self.partition_by[: len(partition)]):
@@ -205,10 +270,6 @@ class Table:
     def _with_derived(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(self.derived)) if self.derived else rows
 
-    def _rebalance(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into few files while Spark still splits the large ones."""
-        return rows.hint("rebalance", *self.partition_by)
-
     @property
     def _schema_folder(self) -> str:
         return f"{self.root}/{self.layer}/_schemas/{self.name}"
@@ -224,8 +285,9 @@ class Table:
         latest = f"{self._schema_folder}/{versions[-1]}"
         return StructType.fromJson(files.read_json(self.spark, latest))
 
-    def _record_schema(self, schema: StructType, stored: StructType | None) -> None:
-        if schema == stored:
+    def _record_schema(self, schema: StructType) -> None:
+        schema = schema.toNullable()
+        if schema == self._recorded_schema():
             return
         files.create_folder(self.spark, self.path)
         version = f"{self._schema_folder}/{len(self._schema_versions()):06d}.json"
@@ -248,6 +310,15 @@ def merge_schemas(stored: StructType, offered: StructType) -> StructType:
     return StructType([*stored, *added])
 
 
+def _with_constants(rows: DataFrame, values: Partition | None) -> DataFrame:
+    constants = {name: F.lit(value) for name, value in (values or {}).items()}
+    return rows.withColumns(constants) if constants else rows
+
+
+def _distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*map(quoted, columns)).distinct()
+
+
 def _conform(rows: DataFrame, columns: Sequence[StructField]) -> DataFrame:
     """The rows with just these columns, in this order, and null in those that they lack."""
     names = [column.name for column in columns]

@@ -16,9 +16,6 @@ from apron.sources.table import Partition, Table
 WITH_EQUIPMENT = {"equipment": "some"}
 WITHOUT_EQUIPMENT = {"equipment": "none"}
 
-_IDS_PER_RANGE = 1_000_000
-_ID_BUCKETS = 1024
-
 
 class Layer(StrEnum):
     """The stages that data passes through."""
@@ -31,11 +28,20 @@ class Layer(StrEnum):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one root folder. A layer's folder, such as ``dev_gold``, is made on use."""
+    """The tables under one root folder. A layer's folder, such as ``dev_gold``, is made on use.
+
+    Attributes:
+        ids_per_range: How many consecutive flight ids share a partition in the tables that are
+            upserted, and so about how many rows one changed flight rewrites.
+        id_buckets: The most partitions of such a table; ranges are dealt to them in turn. Neither
+            may change once those tables exist.
+    """
 
     spark: SparkSession
     root: str
     environment: str = "dev"
+    ids_per_range: int = 20_000
+    id_buckets: int = 65_536
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -43,10 +49,19 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def table(self, layer: Layer, name: str, *partition_by: str, **derived: Column) -> Table:
-        """A table partitioned by the ``derived`` expressions and then by the named columns."""
+        """A table partitioned by the ``derived`` expressions and then by the named columns.
+
+        Without either it has a single partition, since only partitions are replaced safely.
+        """
         folder = f"{self.environment}_{layer}"
+        derived = derived if derived or partition_by else {"table_part": F.lit("all")}
         return Table(self.spark, self.root, folder, name, (*derived, *partition_by), derived)
 
+    def flight_table(self, layer: Layer, name: str) -> Table:
+        """A table that is upserted by ``flight_id``, with ids issued together kept together."""
+        bucket = F.expr(f"pmod(flight_id div {self.ids_per_range}, {self.id_buckets})")
+        return self.table(layer, name, bucket=bucket)
+
     def folder(self, purpose: str, name: str) -> str:
         """A place for something that is no table: a run's journal, stream progress, a model."""
         return f"{self.root}/{self.environment}_{purpose}/{name}"
@@ -109,12 +124,3 @@ class Warehouse:
         feeds = [table(feed) for table in (self.bronze_feed, self.backup) for feed in FEEDS]
         bronze = [self.bronze_flights, self.bronze_routes, *feeds]
         return [*bronze, *self.silver_tables, self.gold_analysis]
-
-
-def flight_bucket() -> Column:
-    """The partition of a flight in the tables that are upserted by ``flight_id``.
-
-    Ids issued close together share a partition, so recent changes rewrite little, and the number
-    of partitions stays bounded whatever the ids look like.
-    """
-    return F.expr(f"pmod(flight_id div {_IDS_PER_RANGE}, {_ID_BUCKETS})")

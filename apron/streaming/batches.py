@@ -43,4 +43,4 @@ def fold_batch(
         counted = rows.withColumn("_counts", is_stored | is_due).where("_counts")
         return finish(counted.groupBy(*keys).agg(*aggregates, last_batch))
 
-    return table.merge(increments.withColumn(LAST_BATCH, F.lit(None).cast("long")), combine)
+    return table.merge(increments.withColumn(LAST_BATCH, F.lit(None).cast("long")), keys, combine)

@@ -1,5 +1,7 @@
 """Live views of the flights: a status board and turnaround alerts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +13,7 @@ from apron.operators.joins import lookup_join
 from apron.scratch import materialized
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.table import Table
-from apron.sources.warehouse import Layer, Warehouse, flight_bucket
+from apron.sources.warehouse import Layer, Warehouse
 from apron.streaming.batches import fold_batch, writer
 
 # Each status and the time that proves it, the most advanced first.
@@ -29,7 +31,7 @@ _TURNAROUND = ("on_block_time", "take_off_time")
 
 def board_table(warehouse: Warehouse) -> Table:
     """One row per flight, which also notes for each field the report that it comes from."""
-    return warehouse.table(Layer.GOLD, "flight_status_board", bucket=flight_bucket())
+    return warehouse.flight_table(Layer.GOLD, "flight_status_board")
 
 
 def read_board(warehouse: Warehouse) -> DataFrame:
@@ -77,29 +79,38 @@ def alert_table(warehouse: Warehouse) -> Table:
 
 
 def raise_turnaround_alerts(
-    flights: DataFrame, routes: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
+    flights: DataFrame,
+    open_routes: Callable[[], DataFrame],
+    warehouse: Warehouse,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataStreamWriter:
     """Append an alert for each turnaround outside the limits, once, however often it is sent.
 
-    ``routes`` is a fixed table. If it offers several destinations, the alert names the smallest.
+    Every batch opens the routes anew and reads only those within its own take-off times. If they
+    offer several destinations, the alert names the smallest, and it keeps that when they change.
     """
     table, turnaround = alert_table(warehouse), F.col("turnaround_time")
     reason = F.when(turnaround < rules.turnaround.low, "too_short").otherwise("too_long")
+    as_sent = F.col("take_off_time").alias("as_sent")
     suspicious = (
-        to_local_times(flights.select(*FLIGHT_IDS, *_TURNAROUND), _TURNAROUND, rules)
+        to_local_times(flights.select(*FLIGHT_IDS, *_TURNAROUND, as_sent), _TURNAROUND, rules)
         .withColumn("turnaround_time", minutes_between(*_TURNAROUND))
         .where(~turnaround.between(*rules.turnaround))
         .withColumn("reason", reason)
     )
-    legs = local_routes(routes.select(*ROUTE_KEY, "destination").dropna(), rules)
 
     def alert(batch: DataFrame, _batch_id: int) -> None:
-        destinations = (
-            lookup_join(legs, batch.select(*ROUTE_KEY).distinct(), ROUTE_KEY, "semi")
-            .groupBy(*ROUTE_KEY)
-            .agg(F.min("destination").alias("destination"))
-        )
-        with materialized(lookup_join(batch.distinct(), destinations, ROUTE_KEY)) as alerts:
-            table.insert_missing(alerts)
+        with materialized(batch.distinct()) as arrived:
+            bounds = arrived.agg(F.min("as_sent").cast("string"), F.max("as_sent").cast("string"))
+            period = (F.lit(bound).cast("timestamp_ntz") for bound in bounds.first())
+            routes = open_routes().where(F.col("take_off_time").between(*period))
+            legs = local_routes(routes.select(*ROUTE_KEY, "destination").dropna(), rules)
+            destinations = (
+                lookup_join(legs, arrived.select(*ROUTE_KEY).distinct(), ROUTE_KEY, "semi")
+                .groupBy(*ROUTE_KEY)
+                .agg(F.min("destination").alias("destination"))
+            )
+            alerts = lookup_join(arrived.drop("as_sent"), destinations, ROUTE_KEY)
+            table.insert_missing(alerts, [*FLIGHT_IDS, *_TURNAROUND])
 
     return writer(suspicious, warehouse, table.name).foreachBatch(alert)

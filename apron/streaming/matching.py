@@ -23,6 +23,12 @@ def match_table(warehouse: Warehouse) -> Table:
     return warehouse.table(Layer.GOLD, "flight_session_matches", day=F.to_date("event_start_time"))
 
 
+def waiting_table(warehouse: Warehouse) -> Table:
+    """The stays and sessions seen so far, by the cell of time in which they wait for a partner."""
+    day = date_of(period_of(F.col("cell") * CELL_SECONDS, DAY))
+    return warehouse.table(Layer.SILVER, "stays_and_sessions_seen", day=day)
+
+
 def match_sessions(
     flights: DataFrame, equipment: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> DataStreamWriter:
@@ -32,10 +38,7 @@ def match_sessions(
     after on-block than the longest normal turnaround. Both halves wait in a table partitioned by
     day, without a deadline, and meet only within a short cell of time.
     """
-    matches = match_table(warehouse)
-    day = date_of(period_of(F.col("cell") * CELL_SECONDS, DAY))
-    seen = warehouse.table(Layer.SILVER, "stays_and_sessions_seen", day=day)
-
+    matches, seen = match_table(warehouse), waiting_table(warehouse)
     until = F.least("off_block", F.col("on_block") + rules.turnaround.high * MINUTE + 1)
     cells = F.sequence(period_of("on_block", CELL_SECONDS), period_of(until - 1, CELL_SECONDS))
     stays = (
@@ -55,8 +58,7 @@ def match_sessions(
                 earlier = seen.read_partitions_of(arrived)
                 new_stays = _matches(arrived, arrived.unionByName(earlier))
                 pairs = new_stays.unionByName(_matches(earlier, arrived))
-            with materialized(pairs) as found:
-                matches.insert_missing(found)
+            matches.insert_missing(pairs)
             # A replay stores these halves again, which is harmless: no match is inserted twice.
             seen.append_partitions(arrived)
 

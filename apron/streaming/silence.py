@@ -1,29 +1,29 @@
 """Alerts for units that have stopped reporting."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from apron.columns import UNIT
-from apron.functions.times import HOUR, period_of, time_of
+from apron.functions.times import HOUR, time_of
 from apron.operators import facts
-from apron.scratch import materialized
+from apron.operators.intervals import merge_intervals
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.table import Table
 from apron.sources.warehouse import Layer, Warehouse
 from apron.streaming.batches import writer
 
-_STILL_OPEN = -1
+_SPELL = ("first_sign", "last_sign")
 
 
 def alert_table(warehouse: Warehouse) -> Table:
-    """One row per silence, filed under the batch that closed it or under -1 while it lasts."""
-    return warehouse.table(Layer.GOLD, "device_silence_alerts", "closed_in_batch")
+    """One row per silence."""
+    return warehouse.table(Layer.GOLD, "device_silence_alerts")
 
 
 def read_alerts(warehouse: Warehouse) -> DataFrame:
     """The open and closed alerts; ``resumed_at`` is null for a unit that is still silent."""
-    return alert_table(warehouse).read().drop("closed_in_batch")
+    return alert_table(warehouse).read()
 
 
 def watch_silence(
@@ -32,58 +32,34 @@ def watch_silence(
     """Open an alert when a unit has sent nothing for more than ``hours``; close it when it sends.
 
     The clock is the latest arrival from any unit, so an alert opens without waiting for the silent
-    one. Batches should follow each other in ``received_at``: all that is remembered is each unit's
-    last sign, and an older row is ignored. The last signs are kept in two alternating copies, so
-    that a replayed batch starts from the same state as its first attempt did.
+    one. What is remembered is each unit's spells of activity, which is one row per unit and one
+    per alert. Signs are fused into them, so they may come in any order or twice, and a late one
+    shortens, splits or withdraws the alert that it falls into.
     """
     alerts, limit = alert_table(warehouse), hours * HOUR
-    last_signs = warehouse.table(Layer.SILVER, "device_last_signs", "copy")
+    spells = warehouse.table(Layer.SILVER, "device_active_spells")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        copy, other_copy = {"copy": batch_id % 2}, {"copy": (batch_id + 1) % 2}
-        if batch_id > 0:
-            known = last_signs.read(other_copy).selectExpr(*UNIT, "received", "received AS known")
-            batch = batch.unionByName(known)
-        with materialized(_active_spells(batch, limit)) as spells:
-            closed = _alerts(spells, F.col("quiet_since"), F.col("first"), limit)
-            alerts.overwrite(closed, {"closed_in_batch": batch_id})
-            last_signs.overwrite(spells.groupBy(*UNIT).agg(F.max("last").alias("received")), copy)
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        known = batch.unionByName(spells.read()) if spells.exists() else batch
+        spells.overwrite(merge_intervals(known, UNIT, _SPELL, max_gap=limit).drop("pieces"))
+        alerts.overwrite(_silences(spells.read(), limit))
 
-        latest = last_signs.read(copy)
-        (now,) = latest.agg(F.max("received")).first()
-        silent = _alerts(latest, F.col("received"), F.lit(now).cast("long"), limit)
-        still_open = silent.withColumn("resumed_at", F.lit(None).cast("timestamp_ntz"))
-        alerts.overwrite(still_open, {"closed_in_batch": _STILL_OPEN})
+    signs = equipment.select(*UNIT, *facts.in_seconds(rules, "received", "received"))
+    return writer(signs.toDF(*UNIT, *_SPELL), warehouse, alerts.name).foreachBatch(update)
 
-    signs = equipment.select(*UNIT, *facts.in_seconds(rules, "received"))
-    new_signs = signs.withColumn("known", F.lit(None).cast("long"))
-    return writer(new_signs, warehouse, alerts.name).foreachBatch(update)
 
-
-def _alerts(units: DataFrame, since: Column, until: Column, limit: int) -> DataFrame:
-    """An alert for each row in which a known unit was quiet for longer than the limit."""
-    return units.where(F.isnotnull("device_id") & (until - since > limit)).select(
-        *UNIT,
-        time_of(since).alias("silent_from"),
-        time_of(until).alias("resumed_at"),
-        ((until - since) / HOUR).alias("silent_hours"),
-    )
-
-
-def _active_spells(signs: DataFrame, limit: int) -> DataFrame:
-    """Each unit's ``first`` and ``last`` sign per period, and the sign before, ``quiet_since``.
-
-    No silence fits inside a period as long as the limit, so a unit's signs shrink to one row per
-    period before they are put in order. Periods before the last ``known`` sign are dropped.
-    """
-    unit = Window.partitionBy(*UNIT)
+def _silences(spells: DataFrame, limit: int) -> DataFrame:
+    """The gaps after the spells of known units that are longer than the limit."""
+    (now,) = spells.agg(F.max("last_sign")).first()
+    next_spell = F.lead("first_sign").over(Window.partitionBy(*UNIT).orderBy("first_sign"))
+    quiet = F.coalesce("resumed", F.lit(now).cast("long")) - F.col("last_sign")
     return (
-        signs.groupBy(*UNIT, period_of("received", limit))
-        .agg(
-            F.min("received").alias("first"),
-            F.max("received").alias("last"),
-            F.max(F.max("known")).over(unit).alias("known"),
+        spells.withColumn("resumed", next_spell)
+        .where(F.isnotnull("device_id") & (quiet > limit))
+        .select(
+            *UNIT,
+            time_of("last_sign").alias("silent_from"),
+            time_of("resumed").alias("resumed_at"),
+            (quiet / HOUR).alias("silent_hours"),
         )
-        .where("known IS NULL OR last >= known")
-        .withColumn("quiet_since", F.lag("last").over(unit.orderBy("first")))
     )

@@ -10,10 +10,10 @@ from apron.columns import LOAD_DATE
 from apron.operators.loading import split_at
 from apron.plans import archive, backfill, bronze, flight_versions
 from apron.quality import flights as flight_quality
-from apron.sources.extracts import FLIGHT_ARCHIVE, GPU
+from apron.sources.extracts import FLIGHT_ARCHIVE, FLIGHT_UPDATES, FLIGHTS, GPU
 from apron.sources.table import SchemaConflictError
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import at, equipment, frame, session, values
+from tests.rows import at, equipment, flight, frame, session, values
 
 DEFINITIONS = catalog.sql_definitions()
 
@@ -48,6 +48,32 @@ def test_history_is_the_same_day_by_day_and_with_a_repeated_day(spark, warehouse
     assert_same_rows(flight_versions.history_table(warehouse).read(), expected)
 
 
+def test_history_is_the_same_in_any_order_of_deliveries(spark, warehouse):
+    def deliver(*gates_by_day):
+        rows = (flight(gate=gate, received=f"2026-06-0{day}") for day, gate in gates_by_day)
+        flight_versions.extend_history(warehouse, frame(spark, FLIGHT_UPDATES, *rows))
+        history = flight_versions.history_table(warehouse).read()
+        return values(history, "version", "gate_id", "is_current")
+
+    assert deliver((1, "A"), (3, "A")) == [(1, "A", True)]
+    assert deliver((2, "B")) == [(1, "A", False), (2, "B", False), (3, "A", True)]
+
+
+def test_a_small_delivery_rewrites_one_range_and_combines_one_flight(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), ids_per_range=100)
+    table, combined = flight_versions.current_table(warehouse), []
+    flight_versions.upsert_flights(warehouse, frame(spark, FLIGHTS, *map(flight, range(1000))))
+
+    def latest_rows(rows):
+        combined.append(rows.count())
+        return flight_versions.latest_rows(rows)
+
+    correction = frame(spark, FLIGHT_UPDATES, flight(555, gate="G2", received="12:00"))
+    assert table.merge(correction, ["flight_id"], latest_rows).rows == 100
+    assert combined == [2]
+    assert values(table.read().groupBy("gate_id").count(), "count") == [1, 999]
+
+
 def test_a_repeated_backfill_replaces_its_own_dates_only(spark, warehouse):
     days = [session(received=f"2026-{day} 12:00") for day in ("05-01", "05-31", "05-31", "06-01")]
     backfill.backfill_feed(warehouse, GPU, frame(spark, GPU, *days))

@@ -33,6 +33,12 @@ def days(spark, *rows):
     return spark.createDataFrame(rows, "day int, amount int")
 
 
+def failing(rows):
+    """The rows, and one more task that fails."""
+    poison = rows.sparkSession.range(1).where(F.raise_error("made-up failure").isNull())
+    return rows.unionByName(poison.drop("id"), allowMissingColumns=True)
+
+
 def test_append_admits_added_and_missing_columns(spark, plain):
     plain.append(spark.sql("SELECT 1 AS id, 'x' AS old"))
     report = plain.append(spark.sql("SELECT 'y' AS `new.one`, 2 AS ID"))
@@ -74,9 +80,9 @@ def test_merge_rewrites_only_the_partitions_that_it_touches(spark, by_day):
     def add_up(rows):
         return rows.groupBy("day").agg(F.sum("amount").cast("int").alias("amount"))
 
-    by_day.merge(days(spark, (1, 10), (2, 20), (None, 5)), add_up)
+    by_day.merge(days(spark, (1, 10), (2, 20), (None, 5)), ["day"], add_up)
     untouched = by_day.read({"day": 1}).inputFiles()
-    by_day.merge(days(spark, (2, 1), (3, 30), (None, 1)), add_up)
+    by_day.merge(days(spark, (2, 1), (3, 30), (None, 1)), ["day"], add_up)
     assert values(by_day.read(), "day", "amount") == [(None, 6), (1, 10), (2, 21), (3, 30)]
     assert by_day.read({"day": 1}).inputFiles() == untouched
 
@@ -84,9 +90,7 @@ def test_merge_rewrites_only_the_partitions_that_it_touches(spark, by_day):
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, by_day):
     by_day.overwrite_partitions(days(spark, (1, 10)))
     with pytest.raises(Exception, match="made-up failure"):
-        by_day.merge(
-            days(spark, (1, 1)), lambda rows: rows.where(F.raise_error("made-up failure").isNull())
-        )
+        by_day.merge(days(spark, (1, 1)), ["day"], failing)
     assert values(by_day.read(), "day", "amount") == [(1, 10)]
 
 
@@ -96,13 +100,49 @@ def test_insert_missing_treats_nulls_as_equal(spark, by_day):
     assert values(by_day.read(), "day", "amount") == [(None, None), (1, 10), (1, 11)]
 
 
-def test_a_failed_rebuild_does_not_pass_for_an_empty_table(spark, plain):
-    plain.overwrite(spark.range(0))
-    assert plain.read().isEmpty()
+def test_insert_missing_can_compare_keys_alone(spark, plain):
+    plain.insert_missing(days(spark, (1, 10)), ["day"])
+    assert plain.insert_missing(days(spark, (1, 11), (2, 20), (2, 20)), ["day"]).rows == 1
+    assert values(plain.read(), "day", "amount") == [(1, 10), (2, 20)]
+
+
+@pytest.mark.parametrize("write", ["overwrite", "replace"])
+@pytest.mark.parametrize("layout", ["plain", "by_day"])
+def test_a_failed_rebuild_changes_nothing_and_its_retry_everything(request, spark, layout, write):
+    table = request.getfixturevalue(layout)
+    rebuild, wider = getattr(table, write), days(spark, (2, 21)).withColumn("note", F.lit("new"))
     with pytest.raises(Exception, match="made-up failure"):
-        plain.overwrite(spark.range(1).where(F.raise_error("made-up failure").isNull()))
-    with pytest.raises(FileNotFoundError):
-        plain.read()
+        rebuild(failing(wider))
+    assert not table.exists()
+
+    rebuild(days(spark, (1, 10), (2, 20)))
+    with pytest.raises(Exception, match="made-up failure"):
+        rebuild(failing(wider))
+    assert values(table.read(), *table.read().columns) == [(1, 10), (2, 20)]
+
+    rebuild(wider)
+    assert values(table.read(), *table.read().columns) == [(2, 21, "new")]
+    rebuild(days(spark))
+    assert table.read().isEmpty()
+
+
+def test_compaction_keeps_every_row_and_then_has_nothing_to_do(spark, by_day):
+    for rows in ([(1, 10), (2, 20)], [(1, 10)], [(1, None)]):
+        by_day.append_partitions(days(spark, *rows))
+    assert by_day.compact().rows == 3
+    assert len(compacted := sorted(by_day.read().inputFiles())) == 2
+    assert values(by_day.read(), "day", "amount") == [(1, None), (1, 10), (1, 10), (2, 20)]
+    assert by_day.compact().rows == 0 and sorted(by_day.read().inputFiles()) == compacted
+
+
+def test_registering_never_replaces_a_managed_table(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), "taken").table(Layer.GOLD, "plain")
+    table.append(spark.range(1))
+    spark.sql("CREATE DATABASE taken_gold")
+    spark.range(3).write.saveAsTable("taken_gold.plain")
+    with pytest.raises(ValueError, match="is taken"):
+        register(table)
+    assert spark.table("taken_gold.plain").count() == 3
 
 
 def test_registering_again_shows_new_columns_and_partitions(spark, tmp_path):

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from apron import DEFAULT_RULES, Sources, catalog
 from apron.commands import STREAMS
-from apron.operators.loading import split_at
 from apron.plans import bronze
-from apron.sources.extracts import FLIGHT_UPDATES, FLIGHTS, GPU, PCA
+from apron.sources.extracts import FLIGHT_UPDATES, FLIGHTS, GPU, PCA, ROUTES
 from apron.streaming import equipment, flights, matching, silence
 from apron.streaming.landing import catch_up, open_landing
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import at, frame, session, values
+from tests.rows import at, flight, frame, route, session, values
 
 # Each job, the query that defines its result, and how to read that result.
 RESULTS = {
@@ -67,8 +66,6 @@ def test_disorder_and_replays_change_nothing(spark, warehouse, awkward_dir, deli
     tables = {FLIGHTS: sources.flights, FLIGHT_UPDATES: sources.flight_updates, **sources.feeds}
 
     def part(rows, number):
-        if job == "silence-alerts" and "received_at" in rows.columns:
-            return split_at(rows, "received_at", [date(2026, 5, 16)])[number]
         return rows.where(F.col("_metadata.row_index") % 2 == number)
 
     deliver(job, {name: part(rows, 0) for name, rows in tables.items()})
@@ -92,7 +89,21 @@ def test_a_silence_alert_opens_without_the_unit_and_closes_on_its_return(spark,
     assert sign(None, "2026-05-03 01:00") == [("quiet", None, 49)]
     closed = [("quiet", at("2026-05-03 06:30"), 50)]
     assert sign("quiet", "2026-05-03 02:00") == closed
-    assert sign("busy", "2026-04-01 00:00") == closed
+
+    # Late signs reveal an earlier silence, and disprove one.
+    earlier = [("busy", at("2026-05-03 04:30"), 72)]
+    assert sign("busy", "2026-04-30 00:00") == earlier + closed
+    assert sign("quiet", "2026-05-02 00:00") == earlier
+
+
+def test_a_flight_sent_again_after_a_route_change_has_one_alert(spark, warehouse, deliver):
+    hurried = [flight(number, on="10:55", take_off="11:00") for number in (1, 2)]
+    for sent, destination in ((hurried[:1], "Y"), (hurried, "Z")):
+        routes = frame(spark, ROUTES, route(destination=destination))
+        bronze.refresh_routes(warehouse, routes, date(2026, 6, 1))
+        deliver("turnaround-alerts", {FLIGHTS: frame(spark, FLIGHTS, *sent)})
+    alerts = flights.alert_table(warehouse).read()
+    assert values(alerts, "flight_id", "destination") == [(1, "Y"), (2, "Z")]
 
 
 def test_a_session_dated_at_the_end_of_time_does_not_block_the_stream(spark, warehouse, deliver):
