@@ -1,53 +1,77 @@
 """Bring stored gold up to date with further equipment sessions, without rebuilding it."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apron.columns import EQUIPMENT_KEY
+from apron.columns import EQUIPMENT_KEY, LOAD_DATE
 from apron.concurrency import run_together
+from apron.functions.periods import load_month
 from apron.operators.analysis import comprehensive_analysis, gold_sessions
+from apron.operators.cleaning import equipment_usage
 from apron.operators.joins import lookup_join
+from apron.plans import session_ledger
 from apron.scratch import materialize
+from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.warehouse import WITH_EQUIPMENT, WITHOUT_EQUIPMENT, Warehouse
 
 
+def add_run(warehouse: Warehouse, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the equipment rows of one bronze run to silver and to gold; see ``add_sessions``.
+
+    Silver gets those that it lacks, so a later rebuild of gold keeps them. The run must belong to
+    the month that silver holds.
+    """
+    silver, month = warehouse.silver_equipment, load_month(run_date)
+    sample = silver.read().select(LOAD_DATE).first()
+    if sample and load_month(sample[0]) != month:
+        raise ValueError(f"Silver holds {load_month(sample[0])}, but {run_date} loads {month}")
+    loaded = warehouse.read_equipment({"load_month": month, LOAD_DATE: run_date})
+    equipment = equipment_usage(loaded, rules)
+
+    present = silver.read().where(F.col(LOAD_DATE) == F.lit(run_date))
+    both = equipment.unionByName(present.withColumn("_old", F.lit(True)), allowMissingColumns=True)
+    new, old = (both.where(side).drop("_old") for side in ("_old IS NULL", "_old"))
+    silver.append(new.exceptAll(old))
+    return add_sessions(warehouse, equipment)
+
+
 def add_sessions(warehouse: Warehouse, equipment: DataFrame) -> DataFrame:
     """Apply silver-shaped equipment rows to gold and return the gold rows that changed.
 
     A session that gold has not seen is paired with the silver flights, which must be those that
     gold was built from (``change`` is ``insert``). A flight that thereby gets its first session
-    loses the row that said it had none (``delete``). Only such rows are ever rewritten.
+    loses the row that said it had none (``delete``). Only such rows are ever read or rewritten.
 
-    Both kinds of change are found against the stored table, so resent sessions, a repeated call
-    and a call after an interrupted one all leave gold equal to a full rebuild.
+    Resent sessions, a repeated call and a call after an interrupted one all leave gold equal to a
+    full rebuild.
     """
     gold, sessions = warehouse.gold_analysis, materialize(gold_sessions(equipment))
-    searches = [partial(find, warehouse, sessions) for find in (_new_rows, _waiting_rows)]
-    inserts, waiting = run_together(warehouse.spark, searches)
+    known = lookup_join(session_ledger.read(warehouse), sessions, sessions.columns, "semi")
+    unseen = materialize(sessions.subtract(known))
+    waiting, stands = gold.read(WITHOUT_EQUIPMENT), _stands(sessions)
+    searches = [
+        partial(_gold_rows_of, warehouse, unseen),
+        partial(materialize, lookup_join(waiting, stands, EQUIPMENT_KEY, "semi")),
+    ]
+    inserts, deletes = run_together(warehouse.spark, searches)
 
     gold.append(inserts, WITH_EQUIPMENT)
-    gold.overwrite(waiting.where(F.isnull("is_served")).drop("is_served"), WITHOUT_EQUIPMENT)
+    session_ledger.extend(warehouse, unseen)
+    if not deletes.isEmpty():
+        gold.overwrite(lookup_join(waiting, stands, EQUIPMENT_KEY, "anti"), WITHOUT_EQUIPMENT)
 
-    deletes = waiting.where("is_served").drop("is_served")
     return deletes.select(F.lit("delete").alias("change"), "*").unionByName(
         inserts.withColumn("change", F.lit("insert")), allowMissingColumns=True
     )
 
 
-def _new_rows(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
-    """The gold rows of those sessions that gold does not hold yet."""
-    # Intersecting first lets a small delivery filter the scan of gold, which is then not shuffled.
-    known = gold_sessions(warehouse.gold_analysis.read(WITH_EQUIPMENT)).intersect(sessions)
-    unseen = materialize(sessions.subtract(known))
-    stands = unseen.select(*EQUIPMENT_KEY).distinct()
-    flights = lookup_join(warehouse.silver_flights.read(), stands, EQUIPMENT_KEY, "semi")
-    return materialize(comprehensive_analysis(flights, unseen, warehouse.silver_routes.read()))
+def _gold_rows_of(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
+    flights = lookup_join(warehouse.silver_flights.read(), _stands(sessions), EQUIPMENT_KEY, "semi")
+    return materialize(comprehensive_analysis(flights, sessions, warehouse.silver_routes.read()))
 
 
-def _waiting_rows(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
-    """The gold rows without a session, marked ``is_served`` if they now have one."""
-    stands = sessions.select(*EQUIPMENT_KEY, F.lit(True).alias("is_served")).distinct()
-    waiting = warehouse.gold_analysis.read(WITHOUT_EQUIPMENT)
-    return materialize(lookup_join(waiting, stands, EQUIPMENT_KEY))
+def _stands(sessions: DataFrame) -> DataFrame:
+    return sessions.select(*EQUIPMENT_KEY).distinct()
