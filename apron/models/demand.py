@@ -5,6 +5,7 @@ last weeks, the later ones weighing more. The share is the gate's own, drawn tow
 gates by as much as its history is thin. Every series is fitted by the same few aggregations.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,7 @@ from apron.settings import DEFAULT_RULES, Rules
 _SERIES = ["type_of_event", "gate_id"]
 _WEEK = 7
 
-# The weights of the past weeks, the latest first.
-_WEEK_WEIGHTS = [0.31, 0.27, 0.23, 0.19]
-_HISTORY_DAYS = _WEEK * len(_WEEK_WEIGHTS)
+WEEK_WEIGHTS = (0.31, 0.27, 0.23, 0.19)
 
 # At this many minutes a week, a gate's own weekday pattern counts as much as the common one.
 _PATTERN_MINS = 6000
@@ -39,11 +38,18 @@ def daily_minutes(equipment: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
-def forecast_week(daily: DataFrame, first_date: date) -> DataFrame:
-    """``forecast_mins`` for seven days, for each series with ``daily_minutes`` before the first."""
+def forecast_week(
+    daily: DataFrame, first_date: date, week_weights: Sequence[float] = WEEK_WEIGHTS
+) -> DataFrame:
+    """``forecast_mins`` for seven days, for each series with ``daily_minutes`` before the first.
+
+    Args:
+        week_weights: The share of each past week in the level, the latest first, adding up to 1.
+            Their number is how far the forecast looks back.
+    """
     first_day = day_number(first_date)
     weeks_ago = period_of(first_day - 1 - F.col("day"), _WEEK).cast("int")
-    weighted = F.col("minutes") * F.zeroifnull(F.get(F.lit(_WEEK_WEIGHTS), weeks_ago))
+    weighted = F.col("minutes") * F.zeroifnull(F.get(F.lit(list(week_weights)), weeks_ago))
     weekday = F.pmod(F.col("day") - first_day, F.lit(_WEEK))
     per_weekday = (F.sum(F.when(weekday == n, weighted).otherwise(0)) for n in range(_WEEK))
     gates = (
@@ -66,7 +72,12 @@ def forecast_week(daily: DataFrame, first_date: date) -> DataFrame:
     )
 
 
-def backtest_demand(equipment: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES) -> Backtest:
+def backtest_demand(
+    equipment: DataFrame,
+    cutoff: date,
+    rules: Rules = DEFAULT_RULES,
+    week_weights: Sequence[float] = WEEK_WEIGHTS,
+) -> Backtest:
     """Forecast the week from the cutoff and set it against the ``actual_mins``.
 
     The baseline is one constant: the mean minutes per series and day over the weeks of history.
@@ -74,14 +85,14 @@ def backtest_demand(equipment: DataFrame, cutoff: date, rules: Rules = DEFAULT_R
     daily = materialize(daily_minutes(equipment, rules))
     key = [*_SERIES, "forecast_date"]
     scored = materialize(
-        forecast_week(daily, cutoff)
+        forecast_week(daily, cutoff, week_weights)
         .join(daily.withColumn("forecast_date", date_of("day")), key, "left")
         .selectExpr(*key, "zeroifnull(minutes) AS actual_mins", "forecast_mins")
     )
-    age = day_number(cutoff) - F.col("day")
-    (recent,) = daily.where(age.between(1, _HISTORY_DAYS)).agg(F.sum("minutes")).first()
+    age, history_days = day_number(cutoff) - F.col("day"), _WEEK * len(week_weights)
+    (recent,) = daily.where(age.between(1, history_days)).agg(F.sum("minutes")).first()
     series = F.count("*") / _WEEK
-    constant = F.try_divide(F.lit((recent or 0) / _HISTORY_DAYS), series)
+    constant = F.try_divide(F.lit((recent or 0) / history_days), series)
     baseline_error = F.var_pop("actual_mins") + (F.avg("actual_mins") - constant) ** 2
     errors = scored.agg(
         F.expr("sqrt(avg(pow(actual_mins - forecast_mins, 2))) AS model_rmse"),
