@@ -34,6 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     daily.add_argument("--month", help="equipment month for silver; default: that of the run")
     daily.add_argument("--revision", type=int, default=1, help="raise it to redo a finished run")
     daily.add_argument("--stop-after", metavar="STEP", help="last step to run, e.g. silver_routes")
+    daily.add_argument("--register", action="store_true", help="keep the tables' SQL names current")
 
     bronze = add("bronze", commands.run_bronze, _sources, _warehouse, _run_date)
     bronze.add_argument(
@@ -53,6 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
     preview = add("preview", commands.preview_gold, _warehouse, _output)
     preview.add_argument("--rows", type=int, default=20)
 
+    add("compact", commands.compact_tables, _warehouse)
+    add("reconcile", commands.reconcile_sources, _sources, _warehouse, _month, _output)
+    add("gate-airports", commands.publish_gate_airports, _warehouse)
     add("backfill", commands.backfill_feeds, _sources, _warehouse)
     add("repair", commands.repair_month, _warehouse, _month, _output)
     refile = add("refile", commands.refile_sessions, _sources, _warehouse, _rules)

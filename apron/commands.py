@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from apron import catalog, warehouse_reports
-from apron.columns import LOAD_DATE
-from apron.functions.periods import load_month
 from apron.models import departures, maintenance
 from apron.models.training import Backtest
 from apron.operators.analysis import most_recent
-from apron.operators.cleaning import equipment_usage, union_tagged
+from apron.operators.cleaning import union_tagged
 from apron.plans import (
     archive,
     backfill,
@@ -23,14 +21,15 @@ from apron.plans import (
     flight_versions,
     gold,
     gold_refresh,
+    names,
     silver,
 )
 from apron.quality import flights as flight_quality
-from apron.reports import usage
+from apron.quality import reconciliation
+from apron.reports import airports, usage
 from apron.session import build_session
 from apron.settings import Limits, Rules
 from apron.sources.extracts import FEEDS, Sources
-from apron.sources.metastore import register
 from apron.sources.warehouse import Warehouse
 from apron.streaming import equipment, flights, matching, silence
 from apron.streaming.landing import catch_up, open_landing
@@ -119,7 +118,7 @@ STREAMS: dict[str, Callable[[Sources, Warehouse, Rules], DataStreamWriter]] = {
         live.flight_updates, warehouse, rules
     ),
     "turnaround-alerts": lambda live, warehouse, rules: flights.raise_turnaround_alerts(
-        live.flights, warehouse.bronze_routes.read(), warehouse, rules
+        live.flights, warehouse.bronze_routes.read, warehouse, rules
     ),
     "session-matches": lambda live, warehouse, rules: matching.match_sessions(
         live.flights, live.equipment, warehouse, rules
@@ -140,6 +139,7 @@ def run_daily(run: Invocation) -> None:
         horizon_days=options.horizon_days,
         revision=options.revision,
         stop_after=options.stop_after,
+        register=options.register,
     )
 
 
@@ -170,10 +170,8 @@ def build_stand_time_gold(run: Invocation) -> None:
 
 
 def refresh_gold(run: Invocation) -> None:
-    """Add the equipment sessions of one bronze run to gold and show what changed."""
-    run_date = run.options.run_date
-    loaded = run.warehouse.read_equipment({"load_month": load_month(run_date), LOAD_DATE: run_date})
-    run.deliver(gold_refresh.add_sessions(run.warehouse, equipment_usage(loaded, run.rules)))
+    """Add the equipment sessions of one bronze run to silver and gold and show what changed."""
+    run.deliver(gold_refresh.add_run(run.warehouse, run.options.run_date, run.rules))
 
 
 def record_manifest(run: Invocation) -> None:
@@ -189,9 +187,37 @@ def preview_gold(run: Invocation) -> None:
 
 def register_tables(run: Invocation) -> None:
     """Show the tables of the three layers in the catalog, as dev_gold.<table> and so on."""
-    for table in run.warehouse.daily_tables:
+    for name in names.publish_names(run.warehouse):
+        print(name)
+
+
+def compact_tables(run: Invocation) -> None:
+    """Merge the small files that appends and streams have left. Stop those writers first."""
+    warehouse = run.warehouse
+    appended = [
+        *map(warehouse.bronze_feed, FEEDS),
+        flight_versions.observation_table(warehouse),
+        equipment.session_table(warehouse),
+        flights.alert_table(warehouse),
+        matching.match_table(warehouse),
+        matching.waiting_table(warehouse),
+    ]
+    for table in appended:
         if table.exists():
-            print(register(table))
+            table.compact()
+
+
+def reconcile_sources(run: Invocation) -> None:
+    """Account for every source row in gold, and warn of any difference from the stored table."""
+    run.deliver(reconciliation.reconcile(run.warehouse, run.sources.delivery, run.options.month))
+
+
+def publish_gate_airports(run: Invocation) -> None:
+    """Work out the airport of every gate from the bronze flights and routes."""
+    warehouse = run.warehouse
+    airports.publish_gates(
+        warehouse, warehouse.bronze_flights.read(), warehouse.bronze_routes.read()
+    )
 
 
 def backfill_feeds(run: Invocation) -> None:

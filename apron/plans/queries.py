@@ -8,13 +8,14 @@ scheduled work calls the jobs themselves, with its own warehouse and dates.
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.columns import LOAD_DATE
 from apron.concurrency import run_together
-from apron.functions.periods import load_month, load_month_of, snapshot_label_of
+from apron.functions.periods import load_month_of, snapshot_label_of
 from apron.operators import analysis, cleaning
 from apron.operators.audit import stack, summarize
 from apron.operators.loading import (
@@ -32,21 +33,28 @@ from apron.plans import (
     flight_versions,
     gold,
     gold_refresh,
+    names,
     silver,
 )
+from apron.plans.replays import (
+    FIRST_EXTRACT,
+    MONTH,
+    MONTH_END,
+    MONTH_START,
+    NEXT_EXTRACT,
+    UPDATE_RUNS,
+    silver_frames,
+    store_silver,
+    warehouse_with_gold,
+)
 from apron.scratch import scratch_folder
 from apron.settings import Rules
 from apron.sources.extracts import FEEDS, GPU, Delivery, Sources
 from apron.sources.table import Table, WriteReport
 from apron.sources.warehouse import Warehouse
 
-# The days on which the two full extracts were taken, and the month that the first one closes.
-FIRST_EXTRACT = date(2026, 6, 1)
-NEXT_EXTRACT = date(2026, 6, 4)
-MONTH = load_month(FIRST_EXTRACT)
-MONTH_START = date(2026, 5, 1)
-MONTH_END = date(2026, 5, 31)
-UPDATE_RUNS = (date(2026, 6, 2), date(2026, 6, 3))
+# Unlike the temporary warehouses, catalog names are shared by all queries of an application.
+_CATALOG_NAMES = Lock()
 
 
 def bronze_flights_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,64 +155,64 @@ def silver_layer_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flights_with_equipment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The equipment half of gold: each flight row with May's sessions of its airline and gate."""
-    flights, equipment, _ = _silver_frames(Sources.in_folder(spark, source_dir))
+    flights, equipment, _ = silver_frames(Sources.in_folder(spark, source_dir))
     return analysis.attach_equipment(flights, equipment)
 
 
 def flights_with_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The route half of gold: each flight row with its measures and where it went."""
-    flights, _, routes = _silver_frames(Sources.in_folder(spark, source_dir))
+    flights, _, routes = silver_frames(Sources.in_folder(spark, source_dir))
     return analysis.attach_routes(flights, routes)
 
 
 def gold_comprehensive_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold table: every flight with its measures, May's sessions at its gate and its route."""
-    return _with_gold(spark, source_dir).gold_analysis.read()
+    return warehouse_with_gold(spark, source_dir).gold_analysis.read()
 
 
 def gold_table_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of rows and the columns of the gold table as saved."""
-    table = _with_gold(spark, source_dir).gold_analysis
+    table = warehouse_with_gold(spark, source_dir).gold_analysis
     return summarize(table.name, table.read())
 
 
 def gold_within_stand_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold table in which a flight has only the sessions that overlap its stay."""
-    warehouse = _with_silver(*_open(spark, source_dir))
+    warehouse = store_silver(*_open(spark, source_dir))
     gold.build_stand_time_analysis(warehouse)
     return gold.stand_time_table(warehouse).read()
 
 
 def gold_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 most recent gold rows, in a repeatable order."""
-    frames = _silver_frames(Sources.in_folder(spark, source_dir))
+    frames = silver_frames(Sources.in_folder(spark, source_dir))
     return analysis.preview_analysis(*frames, count=100)
 
 
 def gold_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold table as it reads back from its CSV export."""
-    warehouse, export_dir = _with_gold(spark, source_dir), scratch_folder(spark)
+    warehouse, export_dir = warehouse_with_gold(spark, source_dir), scratch_folder(spark)
     gold.export_analysis(warehouse, export_dir)
     return gold.read_exported_analysis(warehouse, export_dir)
 
 
 def export_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The records, columns, files and bytes of the gold table's CSV export."""
-    warehouse, export_dir = _with_gold(spark, source_dir), scratch_folder(spark)
+    warehouse, export_dir = warehouse_with_gold(spark, source_dir), scratch_folder(spark)
     gold.export_analysis(warehouse, export_dir)
     return gold.record_manifest(warehouse, export_dir)
 
 
 def gold_layer_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The row count at every stage of a gold run."""
-    warehouse = _with_silver(*_open(spark, source_dir))
+    warehouse = store_silver(*_open(spark, source_dir))
     return gold.stage_counts(warehouse, *gold.run_gold(warehouse, scratch_folder(spark)))
 
 
 def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold rows that change when the sessions of the last day of May are added."""
     sources, warehouse = _open(spark, source_dir)
-    gold.build_analysis(_with_silver(sources, warehouse, until=MONTH_END))
+    gold.build_analysis(store_silver(sources, warehouse, until=MONTH_END))
     last_day = received_between(sources.equipment, MONTH_END, FIRST_EXTRACT)
     return gold_refresh.add_sessions(warehouse, cleaning.equipment_usage(last_day))
 
@@ -212,16 +220,24 @@ def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def end_to_end_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold for May after two daily runs, across a month change and changed source columns."""
     (sources, warehouse), export_dir = _open(spark, source_dir), scratch_folder(spark)
-    feeds = _feed_deliveries(sources, FIRST_EXTRACT, NEXT_EXTRACT)
-    deliveries = {
-        FIRST_EXTRACT: Delivery(sources.flights, feeds[FIRST_EXTRACT], sources.routes),
-        NEXT_EXTRACT: Delivery(sources.flight_updates, feeds[NEXT_EXTRACT], sources.next_routes),
-    }
-    for run_date, delivery in deliveries.items():
+    for run_date, delivery in _two_deliveries(sources).items():
         daily.run_daily(warehouse, delivery, export_dir, run_date, month=MONTH)
     return warehouse.gold_analysis.read()
 
 
+def daily_tables_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What SQL readers find after each of two daily runs. This takes over the dev_* names."""
+    (sources, warehouse), export_dir = _open(spark, source_dir), scratch_folder(spark)
+    run_dates, found = [], []
+    with _CATALOG_NAMES:
+        for run_date, delivery in _two_deliveries(sources).items():
+            daily.run_daily(warehouse, delivery, export_dir, run_date, month=MONTH, register=True)
+            run_dates.append(run_date)
+            counts = names.count_by_name(warehouse, run_dates)
+            found.append(counts.select(F.lit(run_date).alias("run_date"), "*"))
+    return stack(found)
+
+
 def end_to_end_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows stored in every layer by a daily run that was stopped and restarted twice."""
     (sources, warehouse), export_dir = _open(spark, source_dir), scratch_folder(spark)
@@ -290,6 +306,14 @@ def _feed_deliveries(sources: Sources, *run_dates: date) -> dict[date, dict[str,
     return {day: dict(zip(sources.feeds, rows)) for day, *rows in zip(run_dates, *parts)}
 
 
+def _two_deliveries(sources: Sources) -> dict[date, Delivery]:
+    feeds = _feed_deliveries(sources, FIRST_EXTRACT, NEXT_EXTRACT)
+    return {
+        FIRST_EXTRACT: Delivery(sources.flights, feeds[FIRST_EXTRACT], sources.routes),
+        NEXT_EXTRACT: Delivery(sources.flight_updates, feeds[NEXT_EXTRACT], sources.next_routes),
+    }
+
+
 def _load_feeds(
     load: Callable[..., WriteReport],
     warehouse: Warehouse,
@@ -302,27 +326,3 @@ def _load_feeds(
 
 def _read_feeds(table_of: Callable[[str], Table]) -> DataFrame:
     return cleaning.union_tagged({feed: table_of(feed).read() for feed in FEEDS}, "feed")
-
-
-def _silver_frames(
-    sources: Sources, until: date = FIRST_EXTRACT
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Silver flights, equipment and routes for May, without the stop in bronze."""
-    equipment = received_between(sources.equipment, MONTH_START, until)
-    return (
-        cleaning.flight_metrics(stamp(sources.flights, FIRST_EXTRACT)),
-        cleaning.equipment_usage(backfill.stamp_by_arrival(equipment)),
-        cleaning.local_routes(stamp(sources.routes, FIRST_EXTRACT)),
-    )
-
-
-def _with_silver(sources: Sources, warehouse: Warehouse, until: date = FIRST_EXTRACT) -> Warehouse:
-    builds = zip(warehouse.silver_tables, _silver_frames(sources, until))
-    run_together(warehouse.spark, [partial(table.overwrite, rows) for table, rows in builds])
-    return warehouse
-
-
-def _with_gold(spark: SparkSession, source_dir: str) -> Warehouse:
-    warehouse = _with_silver(*_open(spark, source_dir))
-    gold.build_analysis(warehouse)
-    return warehouse

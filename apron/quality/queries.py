@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apron.operators.audit import stack
 from apron.operators.loading import received_between
-from apron.plans.queries import FIRST_EXTRACT, MONTH_START
-from apron.quality import feeds, flights, profile, route_matching
+from apron.plans.replays import FIRST_EXTRACT, MONTH, MONTH_START, warehouse_with_gold
+from apron.quality import feeds, flights, profile, reconciliation, route_matching
 from apron.sources.extracts import FLIGHTS, Sources
 from apron.sources.warehouse import Warehouse
 
@@ -79,3 +79,9 @@ def discarded_session_recovery(spark: SparkSession, source_dir: str) -> DataFram
     """The likely airline of each discarded session, from the flight that stood at the gate."""
     sources = Sources.in_folder(spark, source_dir)
     return feeds.recover_airlines(sources.equipment, sources.all_flights)
+
+
+def source_to_gold_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table and airline, how many source rows reached gold and why the others did not."""
+    delivery = Sources.in_folder(spark, source_dir).delivery
+    return reconciliation.reconcile(warehouse_with_gold(spark, source_dir), delivery, MONTH)

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from apron.plans.queries import gold_comprehensive_analysis
-from apron.reports import airlines, devices, estimates, gates, ground_power, network, routes, usage
+from apron.reports import (
+    airlines,
+    airports,
+    devices,
+    estimates,
+    gates,
+    ground_power,
+    network,
+    routes,
+    usage,
+)
 from apron.sources.extracts import Sources
 from apron.sources.warehouse import Warehouse
 
@@ -131,6 +141,14 @@ def route_equipment_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return routes.equipment_usage(sources.flights, sources.equipment, sources.routes)
 
 
+def airport_daily_operations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily traffic, late departures and equipment minutes of each airport, through its gates."""
+    sources, warehouse = Sources.in_folder(spark, source_dir), Warehouse.temporary(spark)
+    airports.publish_gates(warehouse, sources.flights, sources.routes)
+    known_gates = airports.gate_table(warehouse).read()
+    return airports.daily_operations(sources.flights, sources.equipment, known_gates)
+
+
 def airport_hub_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airports scored by their importance in the route network."""
     return network.hub_rank(Sources.in_folder(spark, source_dir).routes)

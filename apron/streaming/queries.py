@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from apron.operators.loading import split_at
-from apron.plans.queries import UPDATE_RUNS
+from apron.plans.replays import UPDATE_RUNS
 from apron.sources.extracts import FLIGHT_UPDATES, FLIGHTS, Sources
 from apron.sources.warehouse import Warehouse
 from apron.streaming import equipment, flights, matching, silence
@@ -71,7 +71,9 @@ def stream_turnaround_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     replay(
         spark,
         _flights(sources),
-        lambda live: flights.raise_turnaround_alerts(live.flights, sources.routes, warehouse),
+        lambda live: flights.raise_turnaround_alerts(
+            live.flights, lambda: sources.routes, warehouse
+        ),
     )
     return flights.alert_table(warehouse).read()
 

@@ -1,7 +1,7 @@
 """Running the reports, checks and models on what a warehouse holds.
 
 A report names its inputs: parameters called ``flights``, ``equipment``, ``gpu`` and ``routes`` are
-given the bronze tables, and ``gold`` the gold table.
+given the bronze tables, ``gold`` the gold table and ``gates`` the airports of the gates.
 """
 
 import inspect
@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame
 from apron.models import anomalies, demand, maintenance, session_usage
 from apron.models.training import Backtest
 from apron.quality import feeds, route_matching
-from apron.reports import airlines, devices, estimates, gates, ground_power, network, routes, usage
+from apron.reports import (
+    airlines,
+    airports,
+    devices,
+    estimates,
+    gates,
+    ground_power,
+    network,
+    routes,
+    usage,
+)
 from apron.settings import DEFAULT_RULES, Rules
 from apron.sources.extracts import GPU
 from apron.sources.warehouse import Warehouse
@@ -25,6 +35,7 @@ _FUNCTIONS = (
     airlines.turnaround_outliers,
     airlines.worst_gates,
     airlines.scorecard,
+    airports.daily_operations,
     gates.daily_occupancy,
     gates.conflicts,
     gates.knock_on_chains,
@@ -76,6 +87,7 @@ def run_report(
         "gpu": warehouse.bronze_feed(GPU).read,
         "routes": warehouse.bronze_routes.read,
         "gold": warehouse.gold_analysis.read,
+        "gates": airports.gate_table(warehouse).read,
         "cutoff": lambda: cutoff,
         "rules": lambda: rules,
     }

@@ -38,7 +38,8 @@ def apron(warehouse, source_dir, tmp_path):
 
 
 def test_a_daily_run_with_other_rules(spark, apron, warehouse, tmp_path):
-    apron("daily {sources} {warehouse} {export} --local-zone +02:00 --late-positive")
+    apron("daily {sources} {warehouse} {export} --local-zone +02:00 --late-positive --register")
+    assert values(spark.table("dev_silver.bme_data"), "usage_in_mins") == [30]
     exported = gold.read_exported_analysis(warehouse, str(tmp_path / "export"))
     found = values(exported, "take_off_time", "delay_in_departure", "usage_in_mins", "destination")
     assert found == [(at("12:00"), 20, 30, "Y")]
@@ -62,7 +63,8 @@ def test_the_layers_one_by_one_and_a_refresh(apron, warehouse, capsys):
 
     apron("refresh-gold {warehouse} --run-date 2026-05-11")
     assert values(warehouse.gold_analysis.read(), "device_id") == ["D1"]
-    capsys.readouterr()
+    apron("reconcile {sources} {warehouse} --month may2026")
+    assert "in_gold" in capsys.readouterr().out
     apron("preview {warehouse}")
     assert "domestic" in capsys.readouterr().out
 
@@ -77,7 +79,8 @@ def test_the_maintenance_commands(apron, warehouse, capsys):
         apron(command + " {sources} {warehouse}")
     for table in ("extract", "updates"):
         apron("merge-flights " + table + " {sources} {warehouse}")
-    apron("statements {warehouse}")
+    for command in ("compact", "gate-airports", "statements"):
+        apron(command + " {warehouse}")
 
     assert warehouse.read_equipment().count() == 1
     assert values(backfill.event_month_table(warehouse).read(), "event_month") == ["may2026"]
