@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from apron import Sources, catalog
+from apron import Sources, Warehouse, catalog
 from apron.columns import LOAD_DATE
 from apron.operators.loading import split_at
 from apron.plans import archive, backfill, bronze, flight_versions
