@@ -107,13 +107,11 @@ def fit_weights(
         described = features.select("doc_id", "features").toDF(side, f"of_{side}")
         pairs = lookup_join(pairs, described, [side], "inner")
 
-    # Half of the pairs are told from the loser's side, which leaves the loss as it is.
-    won = F.pmod(F.xxhash64("winner", "loser"), F.lit(2))
+    # Each pair is also told from the loser's side. The loss is the same, and both labels occur.
+    both_ways = pairs.withColumn("label", F.explode(F.lit([0, 1])))
     gaps = (F.col("of_winner")[name] - F.col("of_loser")[name] for name in names)
-    difference = F.array(*((2 * won - 1) * gap for gap in gaps))
-    examples, count = materialize_and_count(
-        pairs.select(difference.alias("difference"), won.alias("label")), F.lit(True)
-    )
+    difference = F.array(*((2 * F.col("label") - 1) * gap for gap in gaps)).alias("difference")
+    examples, count = materialize_and_count(both_ways.select(difference, "label"), F.lit(True))
     if not count:
         return {}
     learner = LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty)
