@@ -51,7 +51,7 @@ def fit_languages(
 
     Args:
         documents_per_language: A language with more rows is sampled down to about this many, by
-            a hash of the text. The priors count all rows.
+            a hash of the text, and copies count once. The priors count all rows.
         smoothing: The count that every piece has in every language before any text is seen.
     """
     labelled = labelled.select("lang", "text").where("lang IS NOT NULL")
@@ -64,7 +64,7 @@ def fit_languages(
     place = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang"))
     number = place.cast("int") - 1
     lot = F.pmod(F.xxhash64("text"), F.get(F.lit(rows).cast("array<long>"), number))
-    sample = labelled.where(lot < documents_per_language)
+    sample = labelled.where(lot < documents_per_language).distinct()
     words = sample.select(number.alias("language"), F.explode(words_of("text")).alias("word"))
     word_counts = materialize(words.groupBy("language", "word").count())
 
