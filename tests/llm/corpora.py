@@ -16,7 +16,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "\n\n\n",
-    "no break em\x1cunit\x85next",
+    "no\xa0break\u2003em\x1cunit\x85next",
     "😀 émoji\x00nul ÀB İ 中文没有空格。",
     "12345 !!! ###",
     "x" * 30_000,

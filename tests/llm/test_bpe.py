@@ -28,7 +28,7 @@ def expected_ids(ranks):
 def tangled_texts():
     draw = random.Random(1)
     parts = [
-        *"    \n\t\r\x0b\x1c\x85   　​﻿\x00▁ĀÿéЖ中あ😀²٣7.'",
+        *"    \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000\u200b\ufeff\x00▁ĀÿéЖ中あ😀²٣7.'",
         *("the", "'s", "'ll", "'S", "aaaa", "é", "<|endoftext|>", "<unk>"),
     ]
     code_points = [*range(0xD800), *range(0xE000, 0x34000)]

@@ -30,7 +30,7 @@ def direct_measures(text):
 
 def test_measures_equal_a_direct_count(spark):
     draw = random.Random(1)
-    parts = ["a", "b", "é😀", "#", "<c>", " ", " ", " ", "\n", "\r\n", "\t", " "]
+    parts = ["a", "b", "é😀", "#", "<c>", " ", " ", " ", "\n", "\r\n", "\t", "\xa0"]
     tangled = ["".join(draw.choices(parts, k=draw.randrange(400))) for _ in range(200)]
     texts = [*tangled, *ODD_TEXTS, "a a a a", "a b c", prose(draw, 5000)]
     cleaned = clean_documents(corpus(spark, texts))
