@@ -3,6 +3,7 @@
 Everything is a column expression over one row, so the work needs no shuffle and no Python.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,12 @@ from apron.llm.expressions import (
 )
 
 REPEAT_WINDOW = 3
+_POSITION_BITS = 31
 
 SYMBOL = r"[#*$%&|<>]"
 NOISE = rf"{SYMBOL}+|[!?][!?]+"
 SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|\z)|[。！？।؟]"""
-MENU_SEPARATOR = r"[|›•·]| [>»] "
+MENU_SEPARATOR = r"[|>›•·»](?<![^ ][>»])"
 
 # What links and buttons say when they stand on a line of their own.
 MENU_LABELS = (
@@ -152,20 +154,37 @@ def _measures(text: Column, words: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting a text's windows makes equal ones neighbours; their positions are then merged."""
+    """How many words the windows cover that occur more than once.
 
-    def window(_: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Numbers sort much faster than phrases, so each window is first a short hash with its position
+    in the low bits. Only those that share a hash are then compared by their words.
+    """
+
+    def phrase(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, REPEAT_WINDOW))]
 
-    def repeated(windows: Column) -> Column:
-        return F.filter(
-            windows,
-            lambda entry, at: (entry["phrase"] == F.get(windows, at - 1)["phrase"])
-            | (entry["phrase"] == F.get(windows, at + 1)["phrase"]),
-        )
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*phrase(start)), _POSITION_BITS).bitwiseOR(start)
 
-    windows = F.sort_array(F.transform(window_starts(words, REPEAT_WINDOW), window))
-    starts = bind(windows, repeated)["start"]
+    def spelt_out(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase(start)).alias("phrase"), start.alias("start"))
+
+    keys = F.transform(window_starts(words, REPEAT_WINDOW), hashed)
+    suspects = F.array_distinct(_with_twins(keys, lambda key: F.shiftright(key, _POSITION_BITS)))
+    repeated = _with_twins(F.transform(suspects, spelt_out), lambda window: window["phrase"])
+    starts = F.array_distinct(repeated["start"])
     covered = F.transform(starts, lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(items: Column, identity: Callable[[Column], Column]) -> Column:
+    """The items that have the same identity as a neighbour in sorted order, some of them twice."""
+
+    def if_twins(one: Column, other: Column) -> Column:
+        return F.when(identity(one) == identity(other), F.array(one, other))
+
+    def neighbours(ordered: Column) -> Column:
+        return F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), if_twins)
+
+    return F.flatten(F.filter(bind(F.sort_array(items), neighbours), lambda pair: pair.isNotNull()))
