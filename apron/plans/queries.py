@@ -18,13 +18,7 @@ from apron.concurrency import run_together
 from apron.functions.periods import load_month_of, snapshot_label_of
 from apron.operators import analysis, cleaning
 from apron.operators.audit import stack, summarize
-from apron.operators.loading import (
-    high_water_mark,
-    received_before,
-    received_between,
-    split_at,
-    stamp,
-)
+from apron.operators.loading import high_water_mark, received_before, received_between, split_at
 from apron.plans import (
     archive,
     backfill,

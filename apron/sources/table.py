@@ -10,7 +10,8 @@ when every task has succeeded, and the schema is recorded after that.
 
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import starmap
@@ -64,7 +65,7 @@ class Table:
     root: str
     layer: str
     name: str
-    partition_by: Sequence[str] = ()
+    partition_by: Sequence[str]
     derived: Mapping[str, Column] = field(default_factory=dict)
 
     @property
@@ -95,11 +96,9 @@ class Table:
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which ``rows`` would be written.
 
-        Only the partition values are collected, which is one row for each folder.
+        Only the partition values are collected, once for each folder.
         """
-        labels = (F.col(name).cast("string") for name in self.partition_by)
-        touched = self._with_derived(rows).select(*labels).distinct().collect()
-        return self._scan([self._folder(values.asDict()) for values in touched])
+        return self._scan_partitions(self._with_derived(rows).agg(self._touched()).first()[0])
 
     def append(self, rows: DataFrame, partition: Partition | None = None) -> WriteReport:
         """Add rows. New columns join the table, and either side's gaps read as null."""
@@ -144,8 +143,8 @@ class Table:
         """
         if not self.exists():
             return self.overwrite_partitions(combine(changes) if combine else changes)
-        with materialized(changes) as new:
-            stored, changed = self.read_partitions_of(new), _distinct(new, keys)
+        with self._staged(changes) as (new, stored):
+            changed = new.select(*map(quoted, keys)).distinct()
             if combine:
                 affected = lookup_join(stored, changed, keys, "semi")
                 new = combine(affected.unionByName(new, allowMissingColumns=True))
@@ -163,8 +162,8 @@ class Table:
         rows, keys = rows.dropDuplicates(keys and list(keys)), keys or rows.columns
         if not self.exists():
             return self.append_partitions(rows)
-        with materialized(rows) as offered:
-            stored = _conform(self.read_partitions_of(offered), [rows.schema[key] for key in keys])
+        with self._staged(rows) as (offered, stored):
+            stored = _conform(stored, [rows.schema[key] for key in keys])
             known = lookup_join(stored, offered.select(*map(quoted, keys)), keys, "semi")
             with materialized(known) as repeats:
                 return self.append_partitions(lookup_join(offered, repeats, keys, "anti"))
@@ -200,6 +199,22 @@ class Table:
         """``_widened``, with small partitions in few tasks while Spark splits the large ones."""
         return self._widened(rows).hint("rebalance", *self.partition_by)
 
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The rows, computed once and of known size, and the stored rows of their partitions."""
+        observation = Observation()
+        observed = self._with_derived(rows).observe(observation, self._touched())
+        with materialized(observed.drop(*self.derived)) as staged:
+            yield staged, self._scan_partitions(observation.get["touched"])
+
+    def _touched(self) -> Column:
+        """Aggregate: the distinct partitions of some rows, each as a list of its values."""
+        labels = (F.col(name).cast("string") for name in self.partition_by)
+        return F.collect_set(F.array(*labels)).alias("touched")
+
+    def _scan_partitions(self, touched: list[list[str | None]]) -> DataFrame:
+        return self._scan([self._folder(dict(zip(self.partition_by, each))) for each in touched])
+
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self.schema()
         if present := files.existing(self.spark, folders):
@@ -315,10 +330,6 @@ def _with_constants(rows: DataFrame, values: Partition | None) -> DataFrame:
     return rows.withColumns(constants) if constants else rows
 
 
-def _distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select(*map(quoted, columns)).distinct()
-
-
 def _conform(rows: DataFrame, columns: Sequence[StructField]) -> DataFrame:
     """The rows with just these columns, in this order, and null in those that they lack."""
     names = [column.name for column in columns]
