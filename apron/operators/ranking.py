@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apron.operators.joins import lookup_join
+from apron.scratch import materialize
 
 _BAND_WIDTH = 8192
 _TOP_ROW_SPLITS = 256
@@ -20,7 +21,7 @@ def percentiles(
     sorted: counts per band of neighbouring values show which band holds a position, and only
     that band's distinct values are then put in order.
     """
-    histogram = (
+    histogram = materialize(
         rows.dropna(subset=[value])
         .groupBy(*keys, value)
         .agg(F.count("*").alias("_count"))
