@@ -31,8 +31,8 @@ _BITS_WITHIN_PARTITION = 48
 # The key of the n-gram of no words, which occurs once per word and so counts the corpus.
 _EMPTY_NGRAM = np.uint64(0)
 
-_NGRAMS = "block long, partition long, keys binary, counts binary"
-_JOINED = "block long, partition long, counts binary"
+_NGRAMS = f"block int, partition int, {varints.COUNTED_KEYS}"
+_JOINED = "block int, partition int, counts binary"
 _SCORES = "doc_id long, n_words long, n_backoffs long, n_unseen long, log10_score double"
 
 
@@ -74,12 +74,12 @@ def score_documents(
     if corpus is not None:
         only_counted = ngrams_of(corpus, corpus_blocks, counted=True).drop("block")
         ngrams = ngrams.unionByName(only_counted, allowMissingColumns=True)
-    joined = ngrams.groupBy("partition").applyInArrow(_count_and_join, _JOINED)
+    joined = _dealt_evenly(ngrams, "partition").applyInArrow(_count_and_join, _JOINED)
 
     leave_out = corpus is None
     scores = (
         _by_block(documents, blocks)
-        .cogroup(joined.groupBy("block"))
+        .cogroup(_dealt_evenly(joined, "block"))
         .applyInArrow(lambda block, counts: model.score(block, counts, leave_out), _SCORES)
     )
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
@@ -95,13 +95,18 @@ def _count_blocks(rows: DataFrame, block_bytes: int) -> int:
 def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
     """A block depends on the rows alone, so a task that is run again sees the same one."""
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
-    return rows.select(block.alias("block"), "doc_id", "text").groupBy("block")
+    return _dealt_evenly(rows.select(block.cast("int").alias("block"), "doc_id", "text"), "block")
+
+
+def _dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a running number and deal the groups out in turn; a hash would pile some up."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def _count_and_join(partition: pa.Table) -> pa.Table:
     """Build one partition of the count table and look up the n-grams of every block in it."""
-    keys, offsets = varints.unpack_ascending(partition["keys"].combine_chunks())
-    counts, _ = varints.unpack(partition["counts"].combine_chunks())
+    keys, counts, offsets = varints.unpack_counted_keys(partition)
     distinct, entry_of = np.unique(keys, return_inverse=True)
     count_table = np.zeros(len(distinct), np.uint64)
     np.add.at(count_table, entry_of, counts)
@@ -130,9 +135,8 @@ class _Model:
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], len(offsets) - 1),
-                "partition": partitions[offsets[:-1]].astype(np.int64),
-                "keys": varints.pack_ascending(keys, offsets),
-                "counts": varints.pack(counts * counted, offsets),
+                "partition": partitions[offsets[:-1]].astype(np.int32),
+                **varints.pack_counted_keys(keys, counts * counted, offsets),
             }
         )
 

@@ -5,7 +5,10 @@ import pyarrow as pa
 
 from apron.llm.batches import binary_rows, bytes_of, offsets_of
 
+COUNTED_KEYS = "low_bits binary, heads binary, large_counts binary"
+
 _MORE = 0x80
+_LARGE_COUNT = 3
 _SIZE_STEPS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
 
 
@@ -34,16 +37,32 @@ def unpack(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, np.searchsorted(ends, offsets)
 
 
-def pack_ascending(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """``pack`` for non-empty ascending lists, which need only the gaps between their numbers."""
-    gaps = np.diff(values, prepend=np.uint64(0))
-    gaps[offsets[:-1]] = values[offsets[:-1]]
-    return pack(gaps, offsets)
+def pack_counted_keys(
+    keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+) -> dict[str, pa.Array]:
+    """The ``COUNTED_KEYS`` columns for non-empty lists of ascending hashes with a count each.
+
+    Only the gaps between hashes are stored. Their low 32 bits are random and stay as they are.
+    The few high bits share a number, mostly one byte, with the count, unless that is large.
+    """
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[offsets[:-1]] = keys[offsets[:-1]]
+    heads = (gaps >> np.uint64(32)) * 4 + np.minimum(counts, _LARGE_COUNT).astype(np.uint64)
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "low_bits": binary_rows(gaps.astype("<u4"), 4 * offsets),
+        "heads": pack(heads, offsets),
+        "large_counts": pack(counts[large], np.searchsorted(large, offsets)),
+    }
 
 
-def unpack_ascending(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and offsets that ``pack_ascending`` was given."""
-    gaps, offsets = unpack(rows)
+def unpack_counted_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, counts and offsets that ``pack_counted_keys`` was given."""
+    heads, offsets = unpack(rows["heads"].combine_chunks())
+    counts = heads & np.uint64(3)
+    counts[counts == _LARGE_COUNT] = unpack(rows["large_counts"].combine_chunks())[0]
+    low_bits = bytes_of(rows["low_bits"].combine_chunks())[0].view("<u4")
+    gaps = (heads >> np.uint64(2) << np.uint64(32)) | low_bits
     sums = np.cumsum(gaps)
     before = sums[offsets[:-1]] - gaps[offsets[:-1]]
-    return sums - np.repeat(before, np.diff(offsets)), offsets
+    return sums - np.repeat(before, np.diff(offsets)), counts, offsets

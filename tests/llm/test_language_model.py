@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from apron.llm import queries, varints
 from apron.llm.batches import offsets_of
 from apron.llm.language_model import score_documents
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, corpus, defined_result, documents, words
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, defined_result, documents, plan_of, words
 
 
 def direct_score(text, others, order):
@@ -76,10 +77,14 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 def test_packed_numbers_come_back(lists):
     values = np.array([value for each in lists for value in each], np.uint64)
     offsets = offsets_of(np.array([len(each) for each in lists], np.int64))
-    unpacked, bounds = varints.unpack_ascending(varints.pack_ascending(values, offsets))
-    assert (unpacked.tolist(), bounds.tolist()) == (values.tolist(), offsets.tolist())
+    for counts in (values[::-1], values % 5):
+        packed = pa.table(varints.pack_counted_keys(values, counts, offsets))
+        unpacked = varints.unpack_counted_keys(packed)
+        assert all(map(np.array_equal, unpacked, (values, counts, offsets)))
 
 
-def test_the_query_matches_its_definition(spark, sample_dir):
-    expected = defined_result("backoff_scores", sample_dir)
-    assert_same_rows(queries.backoff_scores(spark, sample_dir), expected)
+def test_the_query_matches_its_definition_and_moves_the_texts_once(spark, sample_dir, capsys):
+    scores = queries.backoff_scores(spark, sample_dir)
+    assert_same_rows(scores, defined_result("backoff_scores", sample_dir))
+    executed = plan_of(scores, capsys).split("Initial Plan")[0]
+    assert "ReusedExchange" in executed and "ENSURE_REQUIREMENTS" not in executed
