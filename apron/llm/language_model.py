@@ -14,16 +14,19 @@ would be many times the size of the corpus.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from apron.llm import varints
 from apron.llm.batches import Words, extend_hashes, run_bounds, split_words, word_hashes
 
+# The text per block, which bounds a task's memory at about 40 times as much.
+BLOCK_BYTES = 6 << 20
+
 # Bits of an n-gram's hash that are kept besides those that name its partition. Partitions grow in
 # number and not in size, so about one lookup in a hundred million meets another n-gram's count.
 _BITS_WITHIN_PARTITION = 48
@@ -35,53 +38,66 @@ _NGRAMS = f"block int, partition int, {varints.COUNTED_KEYS}"
 _JOINED = "block int, partition int, counts binary"
 _SCORES = "doc_id long, n_words long, n_backoffs long, n_unseen long, log10_score double"
 
+# For one length of n-gram: in which words one ends, and a number for each.
+_PerWord = tuple[np.ndarray, np.ndarray]
+
+
+def count_ngrams(corpus: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The count table of all n-grams up to ``order``, as one row per hash partition.
+
+    It can be stored like any table and given to ``score_documents`` later. Null texts add nothing.
+    """
+    blocks = _count_blocks(corpus, block_bytes)
+    keying = _Keying(order, blocks.bit_length())
+    partitions = _dealt_evenly(_exploded(corpus, blocks, keying), "partition")
+    table = partitions.applyInArrow(_count_table, f"partition int, {varints.COUNTED_KEYS}")
+    return table.withColumns({name: F.lit(value) for name, value in asdict(keying).items()})
+
 
 def score_documents(
     documents: DataFrame,
-    corpus: DataFrame | None = None,
+    counts: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
-    block_bytes: int = 6 << 20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """One row per input row, saying how predictable its text is from the rest of the corpus.
+    """One row per input row, saying how predictable its text is from a corpus.
 
     A word's score is the count of the longest seen n-gram that ends in it, over the count of that
     n-gram without the word, times ``backoff`` for each word of context that had to be dropped.
     An unseen word backs off once more and scores 1 / (words of the corpus + 1). Words are split
     at ASCII white space and keep their case; context does not reach before the start of a text.
 
-    Counts come from all of ``corpus``. Without one they come from all the other rows of
+    ``counts`` is a table from ``count_ngrams``. Without one, the corpus is all the other rows of
     ``documents``: a text that counted for itself would never back off.
 
     Columns: ``doc_id``, ``n_words``, ``n_backoffs``, ``n_unseen``, ``log10_score`` (the sum over
     the words) and ``perplexity``. A null or empty text has zeros and a null perplexity. Repeated
     rows count as other documents to each other, and a null id is carried like any other.
-
-    Args:
-        block_bytes: The text per block, which bounds a task's memory at about 40 times as much.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("The order must be positive and the backoff in (0, 1]")
+    if not 0 < backoff <= 1:
+        raise ValueError("The backoff must be in (0, 1]")
     blocks = _count_blocks(documents, block_bytes)
-    corpus_blocks = 0 if corpus is None else _count_blocks(corpus, block_bytes)
-    model = _Model(order, backoff, partition_bits=(blocks + corpus_blocks).bit_length())
-
-    def ngrams_of(rows: DataFrame, count: int, counted: bool) -> DataFrame:
-        grouped = _by_block(rows, count)
-        return grouped.applyInArrow(lambda block: model.explode(block, counted), _NGRAMS)
-
-    ngrams = ngrams_of(documents, blocks, counted=corpus is None)
-    if corpus is not None:
-        only_counted = ngrams_of(corpus, corpus_blocks, counted=True).drop("block")
-        ngrams = ngrams.unionByName(only_counted, allowMissingColumns=True)
-    joined = _dealt_evenly(ngrams, "partition").applyInArrow(_count_and_join, _JOINED)
-
-    leave_out = corpus is None
-    scores = (
-        _by_block(documents, blocks)
-        .cogroup(_dealt_evenly(joined, "block"))
-        .applyInArrow(lambda block, counts: model.score(block, counts, leave_out), _SCORES)
-    )
+    stored = None if counts is None else counts.select("order", "partition_bits").first()
+    if stored and stored["order"] < order:
+        raise ValueError(f"The counts only reach order {stored['order']}")
+    keying = _Keying(order, stored["partition_bits"] if stored else blocks.bit_length())
+
+    ngrams, leave_out = _exploded(documents, blocks, keying), counts is None
+    if leave_out:
+        # The table is added up where it is joined, so the n-grams are shuffled once for both.
+        joined = _dealt_evenly(ngrams, "partition").applyInArrow(
+            lambda partition: _join(partition, *_add_up(partition)), _JOINED
+        )
+    else:
+        joined = _join_stored(ngrams, counts, copies=1 + (blocks >> keying.partition_bits))
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        words = _words(block)
+        return _sum_scores(block, words, keying.counts(words, found, leave_out), backoff)
+
+    with_counts = _by_block(documents, blocks).cogroup(_dealt_evenly(joined, "block"))
+    scores = with_counts.applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
@@ -104,30 +120,93 @@ def _dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
     return rows.repartitionById(tasks, number).groupBy(number)
 
 
-def _count_and_join(partition: pa.Table) -> pa.Table:
-    """Build one partition of the count table and look up the n-grams of every block in it."""
-    keys, counts, offsets = varints.unpack_counted_keys(partition)
-    distinct, entry_of = np.unique(keys, return_inverse=True)
-    count_table = np.zeros(len(distinct), np.uint64)
-    np.add.at(count_table, entry_of, counts)
-    joined = partition.select(["block", "partition"])
-    joined = joined.append_column("counts", varints.pack(count_table[entry_of], offsets))
-    return joined.filter(joined["block"].is_valid())
+def _exploded(rows: DataFrame, blocks: int, keying: "_Keying") -> DataFrame:
+    return _by_block(rows, blocks).applyInArrow(lambda block: keying.explode(block), _NGRAMS)
+
+
+def _add_up(ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of one partition in ascending order, and the total count of each."""
+    keys, counts, _ = varints.unpack_counted_keys(ngrams)
+    order = np.argsort(keys)
+    starts = run_bounds(keys[order])[:-1]
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _count_table(ngrams: pa.Table) -> pa.Table:
+    keys, counts = _add_up(ngrams)
+    packed = varints.pack_counted_keys(keys, counts, np.array([0, len(keys)]))
+    return pa.table({"partition": ngrams["partition"][:1], **packed})
+
+
+def _join(ngrams: pa.Table, table_keys: np.ndarray, table_counts: np.ndarray) -> pa.Table:
+    """For each block, the count of each of its n-grams in one partition of the table, or 0."""
+    keys, _, offsets = varints.unpack_counted_keys(ngrams)
+    at = np.searchsorted(table_keys, keys)
+    table_keys, table_counts = (np.pad(column, (0, 1)) for column in (table_keys, table_counts))
+    counts = varints.pack(table_counts[at] * (table_keys[at] == keys), offsets)
+    return ngrams.select(["block", "partition"]).append_column("counts", counts)
+
+
+def _join_stored(ngrams: DataFrame, table: DataFrame, copies: int) -> DataFrame:
+    """Join to a stored table, whose partitions are copied if far more text asks than it holds."""
+
+    def salted(rows: DataFrame, copy: Column) -> GroupedData:
+        share = F.col("partition") * copies + F.col("copy")
+        return _dealt_evenly(rows.withColumn("copy", copy).withColumn("share", share), "share")
+
+    def join(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        keys, counts, _ = varints.unpack_counted_keys(stored)
+        return _join(asked, keys, counts)
+
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    both = salted(ngrams, F.col("block") % copies).cogroup(salted(table, every_copy))
+    return both.applyInArrow(join, _JOINED)
+
+
+def _sum_scores(
+    block: pa.Table, words: Words, counts_by_order: Iterator[_PerWord], backoff: float
+) -> pa.Table:
+    """Sum the scores of each document's words, going from short n-grams to long ones."""
+    _, context = next(counts_by_order)
+    ratio, backoffs = 1 / (context + 1), np.zeros(len(context), np.int32)
+    unseen = np.ones(len(context), bool)
+    for fits, counts in counts_by_order:
+        seen = counts > 0
+        ratio[seen] = counts[seen] / np.maximum(context[seen], counts[seen])
+        backoffs = np.where(seen, 0, backoffs + fits)
+        unseen &= ~seen
+        context = np.roll(counts, 1)
+
+    def per_document(values: np.ndarray | None) -> np.ndarray:
+        return np.bincount(words.text_of, values, minlength=block.num_rows).astype(float)
+
+    return pa.table(
+        {
+            "doc_id": block["doc_id"].cast(pa.int64()),
+            "n_words": per_document(None).astype(np.int64),
+            "n_backoffs": per_document(backoffs).astype(np.int64),
+            "n_unseen": per_document(unseen).astype(np.int64),
+            "log10_score": per_document(np.log10(ratio) + backoffs * math.log10(backoff)),
+        }
+    )
 
 
 @dataclass(frozen=True)
-class _Model:
-    """What is done with a block of documents before and after the join."""
+class _Keying:
+    """How the n-grams of a block become keys in partitions, and their counts find the way back."""
 
     order: int
-    backoff: float
     partition_bits: int
 
+    def __post_init__(self) -> None:
+        if self.order < 1:
+            raise ValueError("The order must be positive")
+
     @property
     def key_bits(self) -> int:
         return min(self.partition_bits + _BITS_WITHIN_PARTITION, 64)
 
-    def explode(self, block: pa.Table, counted: bool) -> pa.Table:
+    def explode(self, block: pa.Table) -> pa.Table:
         """The block's distinct n-grams and their counts, as one row per partition."""
         keys, counts = self._distinct(list(self._ngrams(_words(block))))
         partitions = keys >> np.uint64(self.key_bits - self.partition_bits)
@@ -136,40 +215,11 @@ class _Model:
             {
                 "block": pa.repeat(block["block"][0], len(offsets) - 1),
                 "partition": partitions[offsets[:-1]].astype(np.int32),
-                **varints.pack_counted_keys(keys, counts * counted, offsets),
-            }
-        )
-
-    def score(self, block: pa.Table, joined: pa.Table, leave_out: bool) -> pa.Table:
-        """Sum the scores of each document's words, going from short n-grams to long ones."""
-        words = _words(block)
-        counts_by_order = self._counts(words, joined, leave_out)
-        _, context = next(counts_by_order)
-        ratio, backoffs = 1 / (context + 1), np.zeros(len(context), np.int32)
-        unseen = np.ones(len(context), bool)
-        for fits, counts in counts_by_order:
-            seen = counts > 0
-            ratio[seen] = counts[seen] / np.maximum(context[seen], counts[seen])
-            backoffs = np.where(seen, 0, backoffs + fits)
-            unseen &= ~seen
-            context = np.roll(counts, 1)
-
-        def per_document(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(words.text_of, values, minlength=block.num_rows).astype(float)
-
-        return pa.table(
-            {
-                "doc_id": block["doc_id"].cast(pa.int64()),
-                "n_words": per_document(None).astype(np.int64),
-                "n_backoffs": per_document(backoffs).astype(np.int64),
-                "n_unseen": per_document(unseen).astype(np.int64),
-                "log10_score": per_document(np.log10(ratio) + backoffs * math.log10(self.backoff)),
+                **varints.pack_counted_keys(keys, counts, offsets),
             }
         )
 
-    def _counts(
-        self, words: Words, joined: pa.Table, leave_out: bool
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def counts(self, words: Words, joined: pa.Table, leave_out: bool) -> Iterator[_PerWord]:
         """Like ``_ngrams``, with the count of the n-gram that ends in each word, or else 0."""
         ngrams = list(self._ngrams(words))
         asked, _ = self._distinct(ngrams)
@@ -186,7 +236,7 @@ class _Model:
                 counts[fits] -= own[codes]
             yield fits, counts
 
-    def _ngrams(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _ngrams(self, words: Words) -> Iterator[_PerWord]:
         """For n from 0 to the order: in which words an n-gram ends, and those n-grams' keys."""
         last_words = word_hashes(words)
         fits, hashes = np.ones(len(last_words), bool), np.full(len(last_words), _EMPTY_NGRAM)
@@ -198,7 +248,7 @@ class _Model:
             fits = np.roll(fits, 1) & follows_a_word
 
     @staticmethod
-    def _distinct(ngrams: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    def _distinct(ngrams: list[_PerWord]) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(np.concatenate([keys for _, keys in ngrams]), return_counts=True)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from apron.llm import queries, varints
 from apron.llm.batches import offsets_of
-from apron.llm.language_model import score_documents
+from apron.llm.language_model import count_ngrams, score_documents
+from apron.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, defined_result, documents, plan_of, words
 
@@ -42,8 +43,8 @@ def small_vocabulary_texts(seed, count):
 
 
 def test_a_hand_worked_text(spark):
-    scores = score_documents(corpus(spark, ["a b c z"]), corpus(spark, ["a b a b b c"]))
-    (row,) = scores.collect()
+    counts = count_ngrams(corpus(spark, ["a b a b b c"]))
+    (row,) = score_documents(corpus(spark, ["a b c z"]), counts).collect()
     expected = (2 / 6) * (2 / 2) * (0.4 * 1 / 3) * (0.4**3 / 7)
     assert (row.n_words, row.n_backoffs, row.n_unseen) == (4, 4, 1)
     assert row.perplexity == pytest.approx(expected**-0.25)
@@ -57,10 +58,11 @@ def test_each_text_is_scored_by_all_the_others(spark, order, block_bytes):
     assert by_id(scores, "log10_score") == pytest.approx(expected)
 
 
-def test_texts_can_be_scored_by_another_corpus(spark):
+def test_texts_can_be_scored_by_the_stored_counts_of_another_corpus(spark):
     texts, others = [*small_vocabulary_texts(1, 15), None], small_vocabulary_texts(2, 20)
     for model_texts in (others, []):
-        scores = score_documents(corpus(spark, texts), corpus(spark, model_texts))
+        counts = materialize(count_ngrams(corpus(spark, model_texts), order=4))
+        scores = score_documents(corpus(spark, texts), counts, block_bytes=10)
         expected = [direct_score(text, model_texts, 3) for text in texts]
         assert by_id(scores, "log10_score") == pytest.approx(expected)
 
