@@ -71,6 +71,12 @@ def test_each_stage_does_its_part_and_keeps_the_columns(spark, tokenizer_dir):
     assert by_id(packed.where("batch_id IS NOT NULL"), "doc_id") == [0, 1, 4]
 
 
+def test_a_stage_needs_no_column_but_the_id_and_the_text(spark):
+    rows = documents(spark, [(0, "a\nb\nc"), (1, "a\nb\nc"), (2, None)])
+    kept = corpus_pipeline.deduplicate_lines(spark, rows, "")
+    assert by_id(kept, *rows.columns) == [(0, "a\nb\nc"), (2, None)]
+
+
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path, tokenizer_dir):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, 0)).collect() == []
 
