@@ -185,8 +185,9 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     is_hub = F.col("doc_id") == F.col("hub")
     every_stripe = F.sequence(F.lit(0), F.col("stripes") - 1)
     own_stripes = F.when(is_hub, every_stripe).otherwise(F.array(_stripe(F.col("stripes"))))
+    # Hashing the narrow side lets the corpus stream past it, where a merge join would sort it.
     striped = (
-        texts.join(members, "doc_id")
+        texts.join(members.hint("shuffle_hash"), "doc_id")
         .dropDuplicates(["doc_id", "hub", "text"])
         .withColumns({"root": F.col("doc_id").cast("long"), "probes": F.lit(True)})
         .withColumn("stripe", F.explode(own_stripes))
@@ -195,7 +196,8 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     first = materialize(first.withColumn("text", F.when(F.col("stripes") > 1, F.col("text"))))
     tiles = _tiles(first.where((F.col("stripes") > 1) & ~is_hub))
     second = _link_groups(tiles, ["hub", "low", "high"], similarity)
-    return first.select("doc_id", "root").union(second.select("doc_id", "root"))
+    # A member comes back from each of its tiles, mostly with the same root.
+    return first.select("doc_id", "root").union(second.select("doc_id", "root").distinct())
 
 
 def _tiles(members: DataFrame) -> DataFrame:
