@@ -18,11 +18,12 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from apron.llm import varints
-from apron.llm.batches import Words, extend_hashes, run_bounds, split_words, word_hashes
+from apron.llm.batches import Words, extend_hashes, run_bounds, slices, split_words, word_hashes
 
 # The text per block, which bounds a task's memory at about 40 times as much.
 BLOCK_BYTES = 6 << 20
@@ -49,7 +50,7 @@ def count_ngrams(corpus: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYT
     """
     blocks = _count_blocks(corpus, block_bytes)
     keying = _Keying(order, blocks.bit_length())
-    partitions = _dealt_evenly(_exploded(corpus, blocks, keying), "partition")
+    partitions = _dealt_evenly(_exploded(_by_block(corpus, blocks), keying), "partition")
     table = partitions.applyInArrow(_count_table, f"partition int, {varints.COUNTED_KEYS}")
     return table.withColumns({name: F.lit(value) for name, value in asdict(keying).items()})
 
@@ -83,7 +84,8 @@ def score_documents(
         raise ValueError(f"The counts only reach order {stored['order']}")
     keying = _Keying(order, stored["partition_bits"] if stored else blocks.bit_length())
 
-    ngrams, leave_out = _exploded(documents, blocks, keying), counts is None
+    by_block, leave_out = _by_block(documents, blocks), counts is None
+    ngrams = _exploded(by_block, keying)
     if leave_out:
         # The table is added up where it is joined, so the n-grams are shuffled once for both.
         joined = _dealt_evenly(ngrams, "partition").applyInArrow(
@@ -96,8 +98,7 @@ def score_documents(
         words = _words(block)
         return _sum_scores(block, words, keying.counts(words, found, leave_out), backoff)
 
-    with_counts = _by_block(documents, blocks).cogroup(_dealt_evenly(joined, "block"))
-    scores = with_counts.applyInArrow(score, _SCORES)
+    scores = by_block.cogroup(_dealt_evenly(joined, "block")).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
@@ -109,9 +110,20 @@ def _count_blocks(rows: DataFrame, block_bytes: int) -> int:
 
 
 def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
-    """A block depends on the rows alone, so a task that is run again sees the same one."""
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
-    return _dealt_evenly(rows.select(block.cast("int").alias("block"), "doc_id", "text"), "block")
+    """The ids and compressed texts, which stay on disk until the counts come back, in blocks.
+
+    A block depends on the rows alone, so a task that is run again sees the same one.
+    """
+
+    @F.arrow_udf("binary")
+    def compressed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compress = zstandard.ZstdCompressor().compress
+        for texts in slices(batches):
+            contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+            yield pa.array(map(compress, contents), pa.binary())
+
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
+    return _dealt_evenly(rows.select(block, "doc_id", compressed("text").alias("text")), "block")
 
 
 def _dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
@@ -120,8 +132,8 @@ def _dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
     return rows.repartitionById(tasks, number).groupBy(number)
 
 
-def _exploded(rows: DataFrame, blocks: int, keying: "_Keying") -> DataFrame:
-    return _by_block(rows, blocks).applyInArrow(lambda block: keying.explode(block), _NGRAMS)
+def _exploded(by_block: GroupedData, keying: "_Keying") -> DataFrame:
+    return by_block.applyInArrow(lambda block: keying.explode(block), _NGRAMS)
 
 
 def _add_up(ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -253,4 +265,5 @@ class _Keying:
 
 
 def _words(block: pa.Table) -> Words:
-    return split_words(block["text"].combine_chunks())
+    texts = map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())
+    return split_words(pa.array(texts, pa.large_string()))
