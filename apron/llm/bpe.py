@@ -5,6 +5,7 @@ recognised. Both directions map row to row, without a shuffle.
 """
 
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -18,6 +19,7 @@ from tokenizers.pre_tokenizers import Split
 
 from apron.llm.batches import binary_rows, bytes_of, offsets_of, slices
 from apron.llm.bpe_model import serialize_model, to_bytes, to_piece
+from apron.llm.expressions import with_fields
 
 # The pre-tokens of the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,15 +42,10 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], packed: bool = Fals
 
     @F.arrow_udf("binary" if packed else "array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids, offsets in map(_Encoder(model).encode, slices(batches, _SLICE_BYTES)):
-            if packed:
-                yield binary_rows(ids.astype("<u4"), 4 * offsets)
-            else:
-                yield pa.ListArray.from_arrays(offsets, ids)
+        for ids, offsets in map(_Codec(model).encode, slices(batches, _SLICE_BYTES)):
+            yield _pack(ids, offsets) if packed else pa.ListArray.from_arrays(offsets, ids)
 
-    count = F.octet_length("token_ids") / 4 if packed else F.size("token_ids")
-    tokenized = documents.withColumn("token_ids", encoded("text"))
-    return tokenized.withColumn("n_tokens", count.cast("long"))
+    return _with_count(documents.withColumn("token_ids", encoded("text")), packed)
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -62,30 +59,46 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model)
-        pieces = processor.id_to_piece(list(range(processor.unk_id())))
-        tokens = pa.array(map(to_bytes, pieces), pa.large_binary())
-        for part in slices(batches):
-            ids, offsets = _unpack(part) if packed else _flatten(part)
-            data, token_offsets = bytes_of(tokens.take(ids))
-            yield binary_rows(data, token_offsets[offsets])
+        codec = _Codec(model)
+        for ids, offsets in map(_unpack if packed else _flatten, slices(batches)):
+            yield codec.decode(ids, offsets)
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """The columns of a packed ``encode`` followed by ``decode``, to show that no byte is lost.
+
+    One Python worker per task does both, where chaining the two would keep a pair of workers,
+    each with its own model and batches. A null text has no tokens and decodes to no bytes.
+    """
+    model = serialize_model(ranks)
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _Codec(model)
+        for texts in slices(batches, _SLICE_BYTES):
+            packed = _pack(*codec.encode(texts))
+            for part in slices([packed]):
+                columns = [part, codec.decode(*_unpack(part))]
+                yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    return _with_count(with_fields(documents, there_and_back("text")), packed=True)
+
+
 def token_count(text: Column | str, ranks: Mapping[bytes, int]) -> Column:
     """How many ids ``encode`` gives for a text, without sending the ids back to Spark."""
     model = serialize_model(ranks)
 
     @F.arrow_udf("long")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for _, offsets in map(_Encoder(model).encode, slices(batches, _SLICE_BYTES)):
+        for _, offsets in map(_Codec(model).encode, slices(batches, _SLICE_BYTES)):
             yield pa.array(np.diff(offsets))
 
     return counted(text)
 
 
-class _Encoder:
+class _Codec:
     """The model and the splitter, loaded once per task."""
 
     def __init__(self, model: bytes) -> None:
@@ -103,6 +116,16 @@ class _Encoder:
         ids, word_offsets = _flatten(encoded.take(words.indices))
         return ids.to_numpy(), word_offsets[text_offsets]
 
+    def decode(self, ids: pa.Array, offsets: np.ndarray) -> pa.Array:
+        """The bytes of each text, from the ids of all and the offsets that ``encode`` gives."""
+        data, token_offsets = bytes_of(self._tokens.take(ids))
+        return binary_rows(data, token_offsets[offsets])
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
+        return pa.array(map(to_bytes, pieces), pa.large_binary())
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         split = list(map(self._pre_tokens, words.cast(pa.string()).to_numpy(zero_copy_only=False)))
         pieces = [to_piece(pre_token.encode()) for pre_token in chain.from_iterable(split)]
@@ -136,6 +159,15 @@ def _flatten(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def _with_count(tokenized: DataFrame, packed: bool) -> DataFrame:
+    count = F.octet_length("token_ids") / 4 if packed else F.size("token_ids")
+    return tokenized.withColumn("n_tokens", count.cast("long"))
+
+
+def _pack(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binary_rows(ids.astype("<u4"), 4 * offsets)
+
+
 def _unpack(packed: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = bytes_of(packed)
     if (offsets % 4).any():

@@ -85,9 +85,7 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
-    ranks = default_ranks()
-    encoded = bpe.encode(read_table(spark, source_dir, "documents"), ranks, packed=True)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.round_trip(read_table(spark, source_dir, "documents"), default_ranks()).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -49,6 +49,13 @@ def test_ids_match_and_decode_to_the_text(spark, ranks, expected_ids, tangled_te
         assert found == (stored, len(ids), (text or "").encode())
 
 
+def test_the_round_trip_equals_encoding_and_then_decoding(spark, ranks, tangled_texts):
+    texts = corpus(spark, tangled_texts).withColumn("decoded", F.lit("old"))
+    columns = ("token_ids", "n_tokens", "decoded")
+    chained = bpe.decode(bpe.encode(texts, ranks, packed=True), ranks)
+    assert by_id(bpe.round_trip(texts, ranks), *columns) == by_id(chained, *columns)
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_in_a_tie():
     model = serialize_model(SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258})
     processor = SentencePieceProcessor(model_proto=model)
@@ -88,4 +95,5 @@ def test_the_query_digests_ids_and_bytes_without_a_shuffle(spark, sample_dir, ex
     result = queries.token_round_trip(spark, sample_dir)
     assert by_id(result, "ids_sha256", "decoded_sha256") == list(map(digests, texts))
     plan = plan_of(result, capsys)
-    assert "Exchange" not in plan and plan.count("encoded(") == 1
+    assert "Exchange" not in plan and plan.count("EvalPython") == 1
+    assert plan.count("there_and_back(") == 1
