@@ -2,8 +2,9 @@
 
 Equal vectors are folded into weighted points. Points go to the *cell* of their nearest pivot,
 and each cell is dealt into trees of bounded size. Pairs of cells are pruned by their covering
-radii, just as pairs of nodes are further down, and each remaining pair of trees is one task.
-A task reports a count and a link per point, never the pairs themselves.
+radii, just as pairs of nodes are further down. A few trees of a cell travel together as a *grove*,
+and each remaining pair of groves is one task. A task reports counts and links per point, never
+the pairs themselves.
 
 The bounds prune as much as the data has structure. Vectors that are spread evenly over many
 dimensions have none, and then the exact answer takes time in the square of their number.
@@ -11,6 +12,7 @@ dimensions have none, and then the exact answer takes time in the square of thei
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,11 @@ _MAX_PIVOTS = 512
 # The cell of the vectors whose length no pivot has.
 _NO_PIVOT = -1
 
+# A tree is shuffled once for each grove that it meets, and a task holds two groves.
+_TREES_PER_GROVE = 4
+
+_FOUND = pa.schema(dict.fromkeys(["point", "linked", "root"], pa.int64()))
+
 
 def embedding_duplicates(
     embeddings: DataFrame, min_cosine: float = 0.95, tree_points: int = 8192
@@ -58,13 +65,16 @@ def embedding_duplicates(
     found = materialize(_search(in_cells, pivots, min_cosine, tree_points))
 
     edges = found.where("point != root").select("point", "root").toDF("src", "dst")
+    # 128 bits stand in for a vector, so that the results reach its copies in narrow rows.
+    digest = F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).alias("digest")
     per_point = (
-        points.join(found.groupBy("point").agg(F.sum("linked").alias("linked")), "point")
+        points.select("point", digest)
+        .join(found.groupBy("point").agg(F.sum("linked").alias("linked")), "point")
         .join(connected_components(edges).toDF("point", "component"), "point", "left")
-        .select("vector", "linked", F.coalesce("component", "point").alias("component"))
+        .select("digest", "linked", F.coalesce("component", "point").alias("component"))
     )
     component = F.coalesce("component", "vec_id")
-    return lookup_join(vectors, per_point, ["vector"]).select(
+    return lookup_join(vectors.select("vec_id", digest), per_point, ["digest"]).select(
         "vec_id",
         # Every point has also met itself.
         F.coalesce(F.col("linked") - 1, F.lit(0)).alias("n_links"),
@@ -74,7 +84,9 @@ def embedding_duplicates(
 
 
 def _one_vector_per_id(embeddings: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    """Single-precision vectors stay so until they are computed with, which halves each shuffle."""
+    [(_, given)] = embeddings.select("embedding").dtypes
+    vector = F.col("embedding").cast(given if given == "array<float>" else "array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     usable = F.when(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0), vector)
     ids = F.col("vec_id").cast("long").alias("vec_id")
@@ -86,9 +98,18 @@ def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        matrix = vectors.take(rows).flatten().to_numpy().reshape(len(rows), length)
-        matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        yield rows, _normalised(_as_matrix(vectors.take(rows)))
+
+
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _normalised(matrix: np.ndarray) -> np.ndarray:
+    """The rows in double precision with norm 1, however large or small their numbers are."""
+    matrix = matrix.astype(np.float64)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _choose_pivots(points: DataFrame, wanted: int, min_cosine: float) -> dict[int, np.ndarray]:
@@ -151,13 +172,16 @@ def _search(
     neighbours = points.sparkSession.createDataFrame(
         _neighbouring_cells(cells.collect(), pivots, min_cosine)
     )
-    own, other = F.array("cell", "stripe"), F.array("other_cell", "other_stripe")
+    grove = F.floor(F.col("stripe") / _TREES_PER_GROVE)
+    other_groves = F.sequence(F.lit(0), F.floor((F.col("other_stripes") - 1) / _TREES_PER_GROVE))
+    own, other = F.array("cell", grove), F.array("other_cell", "other_grove")
     both = F.concat(F.least(own, other), F.greatest(own, other))
     tiles = (
         materialize(trees)
         .join(F.broadcast(neighbours), "cell")
-        .withColumn("other_stripe", F.explode(F.sequence(F.lit(0), F.col("other_stripes") - 1)))
-        .select("length", "tree", both.alias("tile"), (own == other).alias("with_itself"))
+        .withColumn("other_grove", F.explode(other_groves))
+        .withColumns({"tile": both, "is_left": own <= other, "is_right": own >= other})
+        .select("length", "tile", "tree", "is_left", "is_right")
     )
     traversed = tiles.groupBy("length", "tile").applyInArrow(
         lambda tile: _traverse(tile, min_cosine), "point long, linked long, root long"
@@ -194,25 +218,36 @@ def _neighbouring_cells(
 
 
 def _build_tree(points: pa.Table) -> pa.Table:
+    """One row with the points' tree, which is stored with the vectors as they were given."""
     points = points.sort_by("point")
-    [(_, vectors)] = _unit_vectors(points["vector"].combine_chunks())
-    tree = cover_tree.build(vectors, points["point"].to_numpy(), points["weight"].to_numpy())
+    ids, given = points["point"].to_numpy(), _as_matrix(points["vector"].combine_chunks())
+    tree = cover_tree.build(_normalised(given), ids, points["weight"].to_numpy())
+    stored = tree._replace(vectors=given[np.searchsorted(ids, tree.ids)]).to_bytes()
     key = points.select(["length", "cell", "stripe"]).slice(0, 1)
-    return key.append_column("tree", pa.array([tree.to_bytes()]))
+    return key.append_column("tree", pa.array([stored]))
+
+
+def _load_tree(stored: pa.Scalar) -> CoverTree:
+    tree = CoverTree.from_bytes(stored.as_py())
+    return tree._replace(vectors=_normalised(tree.vectors))
 
 
 def _traverse(tile: pa.Table, min_cosine: float) -> pa.Table:
-    trees = [CoverTree.from_bytes(stored) for stored in tile["tree"].to_pylist()]
+    """Traverse each left tree with each right one. A grove that meets itself is on both sides."""
+    tile = tile.sort_by("is_right")
+    is_left, is_right = tile["is_left"].to_pylist(), tile["is_right"].to_pylist()
+    found = [_FOUND.empty_table()]
+    for one, other in combinations_with_replacement(range(len(tile)), 2):
+        if is_left[one] and is_right[other]:
+            trees = [_load_tree(tile["tree"][at]) for at in sorted({one, other})]
+            found.append(_links(trees, min_cosine))
+    return pa.concat_tables(found)
+
+
+def _links(trees: list[CoverTree], min_cosine: float) -> pa.Table:
+    """What is linked between two trees, or within a single one."""
     ids = np.concatenate([trees[0].ids, trees[-1].ids])
-    # A lone tree that is not paired with itself had a partner stripe that the hash left empty.
-    if len(trees) == 1 and not tile["with_itself"][0].as_py():
-        return pa.table(dict.fromkeys(["point", "linked", "root"], ids[:0]))
     found = Traversal(trees[0], trees[-1], min_cosine)
     linked = np.flatnonzero(found.linked_weight[: sum(len(tree.ids) for tree in trees)])
-    return pa.table(
-        {
-            "point": ids[linked],
-            "linked": found.linked_weight[linked],
-            "root": ids[found.components.root[linked]],
-        }
-    )
+    columns = [ids[linked], found.linked_weight[linked], ids[found.components.root[linked]]]
+    return pa.table(columns, schema=_FOUND)

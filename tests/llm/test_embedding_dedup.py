@@ -69,6 +69,27 @@ def test_links_and_components_equal_brute_force(spark, dimensions, tree_points):
     assert by_id(found, "n_links", "component_id", "kept") == list(expected)
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # Each pair is so near the threshold that arithmetic in single precision would misjudge many.
+    starts = np.random.default_rng(4).random(200) * 2 * math.pi
+    turns = np.concatenate([starts, starts + math.acos(0.95)])
+    vectors = np.column_stack([np.cos(turns), np.sin(turns)]).astype(np.float32).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    rows = rows.withColumn("embedding", F.col("embedding").cast("array<float>"))
+    expected = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert by_id(embedding_duplicates(rows), "n_links") == expected.tolist()
+
+
+def test_cells_of_many_groves_count_every_link_once(spark, monkeypatch):
+    monkeypatch.setattr("apron.llm.embedding_dedup._MAX_PIVOTS", 2)
+    vectors = clustered(5, 600, 4)
+    linked = vectors @ vectors.T >= 0.95
+    found = embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())), tree_points=20)
+    expected = zip(linked.sum(axis=1) - 1, smallest_reachable(600, np.argwhere(linked).tolist()))
+    assert by_id(found, "n_links", "component_id") == list(expected)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [
