@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from apron.llm.batches import bytes_of, offsets_of, ranges
 
-# A longer word is scored in consecutive parts of this size, which bounds the number of steps.
+# A longer word is scored in parts of about this size, which bounds the number of steps.
 _PART_BYTES = 1024
 
 
@@ -23,7 +23,7 @@ class PieceTrie:
         prefixes = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         node_of = {prefix: node for node, prefix in enumerate(ordered)}
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), len(ordered[-1])
         self._steps = np.array([256 * node_of[path[:-1]] + path[-1] for path in ordered[1:]])
         self.piece_at = np.full(len(ordered), -1)
         self.piece_at[[node_of[piece] for piece in pieces]] = np.arange(len(pieces))
@@ -35,6 +35,19 @@ class PieceTrie:
         exists = self._steps.take(at, mode="clip") == steps
         return exists, at[exists] + 1
 
+    def furthest_ends(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each start in the bytes, where the longest piece ends that begins there."""
+        ends, walking = starts.copy(), np.arange(len(starts))
+        nodes, length = np.zeros_like(walking), 0
+        while len(walking):
+            exists, nodes = self.follow(nodes, data[starts[walking] + length])
+            walking, length = walking[exists], length + 1
+            complete = walking[self.piece_at[nodes] >= 0]
+            ends[complete] = starts[complete] + length
+            goes_on = starts[walking] + length < len(data)
+            walking, nodes = walking[goes_on], nodes[goes_on]
+        return ends
+
 
 class _Edges(NamedTuple):
     """Pieces of one length that begin at the same position, at most one in each part."""
@@ -54,6 +67,8 @@ class Lattice:
         self._word_of = np.repeat(np.arange(len(words)), part_counts)
         in_word = _PART_BYTES * ranges(np.zeros_like(part_counts), part_counts)
         bounds = np.append(offsets[self._word_of] + in_word, len(data))
+        inner = np.flatnonzero(in_word)
+        bounds[inner] = _between_pieces(trie, data, bounds[inner])
         states = offsets_of(np.diff(bounds) + 1)
         self._states, self._first, self._last = states[-1], states[:-1], states[1:] - 1
         self._edges = list(self._find_edges(trie, data, bounds))
@@ -99,3 +114,17 @@ class Lattice:
                     yield _Edges(starts, end - position, pieces[is_piece])
                 goes_on = sizes[parts] > end
                 parts, nodes = parts[goes_on], nodes[goes_on]
+
+
+def _between_pieces(trie: PieceTrie, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Move each cut of a long word back to the nearest place that no piece crosses.
+
+    Every segmentation passes through such a place, so the parts multiply to the exact sum. A cut
+    with none in the half part before it, as in a run of one letter, stays where it is, and the
+    segmentations that cross it are left out.
+    """
+    starts = cuts[:, None] - np.arange(_PART_BYTES // 2, 0, -1)
+    ends = trie.furthest_ends(data, starts.ravel()).reshape(starts.shape)
+    is_clear = np.maximum.accumulate(ends, axis=1) <= starts + 1
+    is_clear[:, : trie.longest] = False
+    return np.where(is_clear.any(axis=1), ((starts + 1) * is_clear).max(axis=1), cuts)

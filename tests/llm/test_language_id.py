@@ -54,6 +54,26 @@ def test_a_very_long_word_is_scored_whole_without_underflow():
     assert lattice.log_likelihoods(np.full(8, -math.log(8))) == pytest.approx(-50_000 * math.log(8))
 
 
+def test_long_words_lose_no_segmentation_at_their_cuts():
+    logs = np.log(np.random.default_rng(2).dirichlet(np.ones(len(PIECES))))
+
+    def in_one_pass(word):
+        reached = [0.0]
+        for end in range(1, len(word) + 1):
+            ways = [
+                reached[end - len(piece)] + log
+                for piece, log in zip(PIECES, logs)
+                if word.endswith(piece, 0, end)
+            ]
+            reached.append(np.logaddexp.reduce(ways))
+        return reached[-1]
+
+    text = b"".join(random.Random(3).choices(PIECES, k=5000))
+    words = [text[:1024], text[:1025], b"abc", text, text[7:2056]]
+    found = Lattice(PieceTrie(PIECES), pa.array(words)).log_likelihoods(logs)
+    assert found == pytest.approx(list(map(in_one_pass, words)), rel=1e-11)
+
+
 def test_unseen_texts_get_their_language_even_in_an_unknown_script(spark, model):
     draw, truth = random.Random(2), list(ALPHABETS) * 10
     texts = [prose(draw, 5, ALPHABETS[name]) for name in truth]
