@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -94,14 +94,35 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a uniquely named folder inside ``parent`` that lasts until the block ends."""
-    path = create_temporary_folder(spark, parent)
-    system, created = _locate(spark, path)
+    path, remove = _removable_folder(spark, parent)
     try:
         yield path
     finally:
+        remove()
+
+
+def successive_folders(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make one temporary folder after another inside ``parent``, keeping only the latest two."""
+    removals = []
+    while True:
+        if len(removals) == 2:
+            removals.pop(0)()
+        path, remove = _removable_folder(spark, parent)
+        removals.append(remove)
+        yield path
+
+
+def _removable_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """A new temporary folder, and a function that removes that folder ahead of time."""
+    path = create_temporary_folder(spark, parent)
+    system, created = _locate(spark, path)
+
+    def remove() -> None:
         system.delete(created, True)
         system.cancelDeleteOnExit(created)
 
+    return path, remove
+
 
 def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     system, location = _locate(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apron.operators.joins import lookup_join
-from apron.scratch import materialize, materialize_and_count
+from apron.scratch import materialize, materialize_and_count, repeat_while
 
 _STEPS_PER_WRITE = 5
 
@@ -87,9 +87,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("src != dst").select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
-    links, moved = materialize_and_count(links.distinct(), F.lit(True))
-    while moved:
-        links, moved = materialize_and_count(_small_star(_large_star(links)), F.col("moved"))
+    links, size = materialize_and_count(links.distinct(), F.lit(True))
+    if size:
+        links = repeat_while(links, lambda stars: _small_star(_large_star(stars)), F.col("moved"))
     labels = links.select(F.col("high").alias("node"), "low")
     component = F.coalesce("low", "node").alias("component")
     return nodes_of(edges).join(labels, "node", "left").select("node", component)

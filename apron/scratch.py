@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,8 +33,26 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 def materialize_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """``materialize``, also counting on the way how many rows meet the condition."""
+    return _store_and_count(rows, condition, scratch_folder(rows.sparkSession))
+
+
+def repeat_while(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], condition: Column
+) -> DataFrame:
+    """Apply a step, and again to its result for as long as any row of that meets the condition.
+
+    Every result is stored as by ``materialize``, but only the latest two take up space.
+    """
+    folders = files.successive_folders(rows.sparkSession, _shared_folder(rows.sparkSession))
+    while True:
+        rows, remaining = _store_and_count(step(rows), condition, next(folders))
+        if not remaining:
+            return rows
+
+
+def _store_and_count(rows: DataFrame, condition: Column, folder: str) -> tuple[DataFrame, int]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")))
+    stored = _store(rows.observe(observation, F.count_if(condition).alias("rows")), folder)
     return stored, observation.get["rows"]
 
 

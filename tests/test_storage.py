@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from apron import Sources, Warehouse
-from apron.scratch import materialize, materialized, scratch_folder
+from apron.scratch import materialize, materialized, repeat_while, scratch_folder
 from apron.sources.csv_export import describe_export, export_csv, read_export
 from apron.sources.extracts import ROUTES
 from apron.sources.metastore import register
@@ -219,3 +219,13 @@ def test_an_export_replaces_an_earlier_one_and_nothing_else(spark, tmp_path):
     with pytest.raises(FileExistsError, match="other than an earlier export"):
         export_csv(spark.range(5), str(tmp_path))
     assert notes.read_text() == "keep me"
+
+
+def test_a_long_iteration_keeps_only_its_latest_two_results(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    start = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    result = repeat_while(start, lambda rows: rows.selectExpr("id + 1 AS id"), F.col("id") < 6)
+    after = set(shared.iterdir())
+    assert before < after and len(after - before) == 2
+    assert (values(start, "id"), values(result, "id")) == ([0, 1, 2], [6, 7, 8])
