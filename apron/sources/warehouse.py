@@ -12,6 +12,9 @@ from apron.scratch import scratch_folder
 from apron.sources.extracts import FEEDS, FLIGHTS, ROUTES, combine_feeds
 from apron.sources.table import Partition, Table
 
+# The only partition of a table that names no partition columns.
+WHOLE_TABLE = {"table_part": "all"}
+
 # The two partitions of the gold table.
 WITH_EQUIPMENT = {"equipment": "some"}
 WITHOUT_EQUIPMENT = {"equipment": "none"}
@@ -54,7 +57,8 @@ class Warehouse:
         Without either it has a single partition, since only partitions are replaced safely.
         """
         folder = f"{self.environment}_{layer}"
-        derived = derived if derived or partition_by else {"table_part": F.lit("all")}
+        if not derived and not partition_by:
+            derived = {column: F.lit(value) for column, value in WHOLE_TABLE.items()}
         return Table(self.spark, self.root, folder, name, (*derived, *partition_by), derived)
 
     def flight_table(self, layer: Layer, name: str) -> Table:
