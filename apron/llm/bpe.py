@@ -26,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_WHITESPACE = np.frombuffer(b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3", np.uint8)
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # Large, because each distinct word of a slice is encoded only once.
 _SLICE_BYTES = 8 << 20
@@ -107,7 +108,7 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text among them."""
-        words, text_offsets = _cut_before_words(texts)
+        words, text_offsets = _cut_into_words(texts)
         words = words.dictionary_encode()
         starts = range(0, max(len(words.dictionary), 1), _WORDS_PER_CALL)
         encoded = pa.concat_arrays(
@@ -141,16 +142,20 @@ class _Codec:
         return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(word)]
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that is followed by something other than white space.
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where two bytes show that a pre-token ends, so that the parts repeat often.
 
-    The split pattern always starts a pre-token there, so the parts can be encoded separately.
+    The split pattern always breaks before a space or line feed that ends a run of white space,
+    after such a line feed, and between an ASCII letter and any other ASCII character.
     """
     data, offsets = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
-    spaces = np.flatnonzero((data == ord(" ")) & ~is_cut[1:])
-    is_cut[spaces[~np.isin(data[spaces + 1], _MAY_BEGIN_WHITESPACE)]] = True
+    gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~is_cut[1:])
+    gaps = gaps[~np.isin(data[gaps + 1], _MAY_BEGIN_WHITESPACE)]
+    is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
+    is_letter = _IS_ASCII_LETTER[data]
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     cuts = np.flatnonzero(is_cut)
     return binary_rows(data, cuts), np.searchsorted(cuts, offsets)
 

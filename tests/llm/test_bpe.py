@@ -3,6 +3,7 @@
 import hashlib
 import random
 import struct
+from itertools import product
 
 import pytest
 import tiktoken
@@ -49,6 +50,12 @@ def test_ids_match_and_decode_to_the_text(spark, ranks, expected_ids, tangled_te
         assert found == (stored, len(ids), (text or "").encode())
 
 
+def test_every_short_mix_of_character_classes_is_split_rightly(spark, ranks, expected_ids):
+    texts = list(map("".join, product("sé7.' \n\t\xa0", repeat=5)))
+    found = by_id(bpe.encode(corpus(spark, texts), ranks), "token_ids")
+    assert found == list(map(expected_ids, texts))
+
+
 def test_the_round_trip_equals_encoding_and_then_decoding(spark, ranks, tangled_texts):
     texts = corpus(spark, tangled_texts).withColumn("decoded", F.lit("old"))
     columns = ("token_ids", "n_tokens", "decoded")
