@@ -46,7 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
 
     add("silver", commands.run_silver, _warehouse, _month, _rules)
-    add("gold", commands.run_gold, _warehouse, _export)
+    gold = add("gold", commands.run_gold, _warehouse, _export)
+    for exporter in (daily, gold):
+        exporter.add_argument("--plain-csv", action="store_true", help="export without gzip")
     add("gold-stand-time", commands.build_stand_time_gold, _warehouse)
     add("refresh-gold", commands.refresh_gold, _warehouse, _run_date, _rules, _output)
     add("manifest", commands.record_manifest, _warehouse, _export, _output)

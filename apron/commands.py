@@ -140,6 +140,7 @@ def run_daily(run: Invocation) -> None:
         revision=options.revision,
         stop_after=options.stop_after,
         register=options.register,
+        compress=not options.plain_csv,
     )
 
 
@@ -160,7 +161,7 @@ def run_silver(run: Invocation) -> None:
 
 def run_gold(run: Invocation) -> None:
     """Rebuild the gold table from silver and export it as CSV."""
-    reports = gold.run_gold(run.warehouse, run.options.export)
+    reports = gold.run_gold(run.warehouse, run.options.export, compress=not run.options.plain_csv)
     gold.stage_counts(run.warehouse, *reports).show(truncate=False)
 
 
