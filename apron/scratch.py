@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from apron import files
 
+# Times and ids, which are most of what is stored, hardly shrink under Spark's default, Snappy.
+PARQUET_CODEC = "zstd"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach and that lasts until the application ends."""
@@ -57,7 +60,7 @@ def _store_and_count(rows: DataFrame, condition: Column, folder: str) -> tuple[D
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 from apron import files
 from apron.columns import quoted
 from apron.operators.joins import lookup_join
-from apron.scratch import materialized
+from apron.scratch import PARQUET_CODEC, materialized
 
 logger = logging.getLogger(__name__)
 
@@ -255,7 +255,7 @@ class Table:
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by)
-            .parquet(self.path)
+            .parquet(self.path, compression=PARQUET_CODEC)
         )
         self._record_schema(rows.schema)
         details = dict(observation.get)

@@ -3,10 +3,13 @@
 import csv
 import gzip
 from datetime import date
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from apron.plans import daily
+from apron.scratch import materialize
 from tests.rows import delivery, flight, route, session
 
 RUN_DATE = date(2026, 6, 1)
@@ -41,3 +44,10 @@ def test_a_daily_run_exports_the_same_text_in_far_less_space(warehouse, busy_gat
     plain = list(export.glob("*/part-*"))
     assert len(records) == 900 and records == records_in(plain, open)
     assert 5 * size < size_of(plain)
+
+
+def test_tables_and_intermediate_results_are_tightly_compressed(warehouse, busy_gate):
+    warehouse.silver_flights.overwrite(busy_gate.flights)
+    for rows in (warehouse.silver_flights.read(), materialize(busy_gate.flights)):
+        footer = pq.read_metadata(urlparse(max(rows.inputFiles())).path)
+        assert footer.row_group(0).column(0).compression == "ZSTD"
