@@ -8,9 +8,11 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from apron.operators import analysis, cleaning, joins
 from apron.plans import daily
 from apron.scratch import materialize
-from tests.rows import delivery, flight, route, session
+from apron.sources.extracts import combine_feeds
+from tests.rows import delivery, flight, route, session, values
 
 RUN_DATE = date(2026, 6, 1)
 
@@ -23,6 +25,19 @@ def busy_gate(spark):
     return delivery(spark, flights, sessions, routes=[route(destination='Zü, "a"\nb')])
 
 
+@pytest.fixture
+def shuffles_of(capsys):
+    """The lines of a plan that shuffle by hash; of the final plan, if the rows were collected."""
+
+    def shuffles(rows):
+        capsys.readouterr()
+        rows.explain()
+        lines = capsys.readouterr().out.split("== Initial Plan ==")[0].splitlines()
+        return [line for line in lines if "Exchange hash" in line and "Reused" not in line]
+
+    return shuffles
+
+
 def records_in(paths, opener):
     records = []
     for path in paths:
@@ -51,3 +66,21 @@ def test_tables_and_intermediate_results_are_tightly_compressed(warehouse, busy_
     for rows in (warehouse.silver_flights.read(), materialize(busy_gate.flights)):
         footer = pq.read_metadata(urlparse(max(rows.inputFiles())).path)
         assert footer.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_gold_drops_repeats_without_a_shuffle_of_their_own(busy_gate, shuffles_of):
+    flights = cleaning.flight_metrics(busy_gate.flights)
+    equipment = cleaning.equipment_usage(combine_feeds(busy_gate.feeds))
+    doubled = (rows.union(rows) for rows in (flights, equipment, busy_gate.routes))
+    rows = analysis.comprehensive_analysis(*doubled)
+    assert rows.count() == 900
+    assert not [line for line in shuffles_of(rows) if "device_id" in line or "flight_id" in line]
+
+
+@pytest.mark.parametrize("key", ["1", "CAST(NULL AS int)"])
+def test_a_flood_of_equal_rows_is_thinned_out_before_it_meets_in_one_tile(spark, shuffles_of, key):
+    left = materialize(spark.range(200_000).selectExpr(f"{key} AS key", "id % 2 AS flooded"))
+    right = spark.range(3).selectExpr("CAST(id AS int) AS key")
+    joined = joins.tiled_left_join(left, right, ["key"], distinct=True)
+    assert any("flooded" in line for line in shuffles_of(joined))
+    assert values(joined, "flooded") == [0, 1]
