@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from apron.operators import analysis, cleaning, joins
 from apron.plans import daily
@@ -84,3 +85,10 @@ def test_a_flood_of_equal_rows_is_thinned_out_before_it_meets_in_one_tile(spark,
     joined = joins.tiled_left_join(left, right, ["key"], distinct=True)
     assert any("flooded" in line for line in shuffles_of(joined))
     assert values(joined, "flooded") == [0, 1]
+
+
+def test_a_join_that_fans_out_gets_tasks_for_the_size_of_its_result(spark):
+    rows = spark.range(40_000).selectExpr("id % 200 AS key", "id AS a")
+    joined = joins.tiled_left_join(rows, rows.toDF("key", "b"), ["key"])
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 8_000_000 and max(sizes) < 1_200_000
