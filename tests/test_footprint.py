@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from apron.operators import analysis, cleaning, joins
-from apron.plans import daily
+from apron.plans import bronze, daily, gold, silver
 from apron.scratch import materialize
 from apron.sources.extracts import combine_feeds
+from tests.comparison import assert_same_rows
 from tests.rows import delivery, flight, route, session, values
 
 RUN_DATE = date(2026, 6, 1)
@@ -26,6 +27,13 @@ def busy_gate(spark):
     return delivery(spark, flights, sessions, routes=[route(destination='Zü, "a"\nb')])
 
 
+@pytest.fixture
+def with_silver(warehouse, busy_gate):
+    bronze.run_bronze(warehouse, busy_gate, RUN_DATE)
+    silver.run_silver(warehouse, "may2026")
+    return warehouse
+
+
 @pytest.fixture
 def shuffles_of(capsys):
     """The lines of a plan that shuffle by hash; of the final plan, if the rows were collected."""
@@ -92,3 +100,12 @@ def test_a_join_that_fans_out_gets_tasks_for_the_size_of_its_result(spark):
     joined = joins.tiled_left_join(rows, rows.toDF("key", "b"), ["key"])
     sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 8_000_000 and max(sizes) < 1_200_000
+
+
+def test_a_rebuild_replaces_a_plain_export_with_a_compressed_one(with_silver, tmp_path):
+    export = tmp_path / "export"
+    gold.run_gold(with_silver, str(export), compress=False)
+    gold.run_gold(with_silver, str(export))
+    assert {path.suffix for path in export.glob("*/part-*")} == {".gz"}
+    exported = gold.read_exported_analysis(with_silver, str(export))
+    assert_same_rows(exported, with_silver.gold_analysis.read())
