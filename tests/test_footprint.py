@@ -109,3 +109,9 @@ def test_a_rebuild_replaces_a_plain_export_with_a_compressed_one(with_silver, tm
     assert {path.suffix for path in export.glob("*/part-*")} == {".gz"}
     exported = gold.read_exported_analysis(with_silver, str(export))
     assert_same_rows(exported, with_silver.gold_analysis.read())
+
+
+def test_a_gold_run_exports_every_row_in_a_few_bytes(with_silver, tmp_path):
+    saved, exported = gold.run_gold(with_silver, str(tmp_path / "export"))
+    assert saved.rows == exported.rows == 900
+    assert size_of(tmp_path.glob("export/*/part-*")) < 40 * exported.rows
