@@ -115,3 +115,10 @@ def test_a_gold_run_exports_every_row_in_a_few_bytes(with_silver, tmp_path):
     saved, exported = gold.run_gold(with_silver, str(tmp_path / "export"))
     assert saved.rows == exported.rows == 900
     assert size_of(tmp_path.glob("export/*/part-*")) < 40 * exported.rows
+
+
+def test_the_manifest_describes_the_compressed_files(with_silver, tmp_path):
+    gold.run_gold(with_silver, str(tmp_path / "export"))
+    packed = list(tmp_path.glob("export/*/part-*.csv.gz"))
+    manifest = gold.record_manifest(with_silver, str(tmp_path / "export"))
+    assert manifest.collect() == [(900, 23, len(packed), size_of(packed))]
