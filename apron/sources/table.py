@@ -22,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from apron import files
 from apron.columns import quoted
-from apron.operators.joins import lookup_join
+from apron.operators.joins import likely_matches, lookup_join
 from apron.scratch import PARQUET_CODEC, materialized
 
 logger = logging.getLogger(__name__)
@@ -161,12 +161,11 @@ class Table:
         rows = self._widened(rows).drop(*self.derived)
         rows, keys = rows.dropDuplicates(keys and list(keys)), keys or rows.columns
         if not self.exists():
-            return self.append_partitions(rows)
+            return self.append(rows)
         with self._staged(rows) as (offered, stored):
             stored = _conform(stored, [rows.schema[key] for key in keys])
-            known = lookup_join(stored, offered.select(*map(quoted, keys)), keys, "semi")
-            with materialized(known) as repeats:
-                return self.append_partitions(lookup_join(offered, repeats, keys, "anti"))
+            with likely_matches(stored, offered, keys) as known, materialized(known) as repeats:
+                return self.append(lookup_join(offered, repeats, keys, "anti"))
 
     def compact(self, file_bytes: int = 32 << 20) -> WriteReport:
         """Rewrite, with the same rows, the partitions that have more files than their size needs.

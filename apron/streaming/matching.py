@@ -1,5 +1,7 @@
 """Matching live equipment sessions to the flight at the gate, whichever arrives first."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +19,9 @@ from apron.streaming.batches import writer
 
 _MEETING_POINT = (*EQUIPMENT_KEY, "cell")
 
+# The most meeting points of a batch that are broadcast, at eight bytes each.
+_BROADCAST_POINTS = 200_000
+
 
 def match_table(warehouse: Warehouse) -> Table:
     """Each distinct pair of a flight and a session that started during its stay."""
@@ -53,24 +58,42 @@ def match_sessions(
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         with materialized(batch.distinct()) as arrived:
-            pairs = _matches(arrived, arrived)
+            present = arrived.withColumn("is_new", F.lit(True))
             if seen.exists():
-                earlier = seen.read_partitions_of(arrived)
-                new_stays = _matches(arrived, arrived.unionByName(earlier))
-                pairs = new_stays.unionByName(_matches(earlier, arrived))
-            matches.insert_missing(pairs)
+                earlier = within_reach(seen.read_partitions_of(arrived), arrived)
+                present = present.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            matches.insert_missing(_new_matches(present))
             # A replay stores these halves again, which is harmless: no match is inserted twice.
-            seen.append_partitions(arrived)
+            seen.append(arrived)
 
     return writer(halves, warehouse, matches.name).foreachBatch(update)
 
 
-def _matches(with_stays: DataFrame, with_sessions: DataFrame) -> DataFrame:
-    stays = with_stays.select(*_MEETING_POINT, "flight_id", "on_block", "until")
-    sessions = with_sessions.select(*_MEETING_POINT, *UNIT, *SESSION)
+def within_reach(
+    earlier: DataFrame, arrived: DataFrame, max_points: int = _BROADCAST_POINTS
+) -> DataFrame:
+    """The earlier halves that may meet one that has just arrived, found without shuffling them.
+
+    A few late rows touch most stored days. In the cells with the fewest arrivals, up to
+    ``max_points`` in all, only their own meeting points are kept; busier cells are kept whole.
+    One count is collected for each cell, and the calendar bounds those.
+    """
+    cells = sorted(arrived.groupBy("cell").count().collect(), key=lambda cell: cell["count"])
+    totals = accumulate(count for _, count in cells)
+    busy = [cell for (cell, _), total in zip(cells, totals) if total > max_points]
+    is_busy, point = F.col("cell").isin(busy), F.xxhash64(*_MEETING_POINT)
+    points = F.broadcast(arrived.where(~is_busy).select(point.alias("_point")))
+    met = earlier.where(~is_busy).join(points, point == F.col("_point"), "semi")
+    return earlier.where(is_busy).unionByName(met)
+
+
+def _new_matches(halves: DataFrame) -> DataFrame:
+    """The matches among the halves of which at least one ``is_new``."""
+    stays = halves.select(*_MEETING_POINT, "flight_id", "on_block", "until", "is_new")
+    sessions = halves.selectExpr(*_MEETING_POINT, *UNIT, *SESSION, "is_new AS is_new_session")
     return (
         stays.join(sessions, list(_MEETING_POINT))
-        .where("start >= on_block AND start < until")
+        .where("start >= on_block AND start < until AND (is_new OR is_new_session)")
         .select(
             *FLIGHT_IDS,
             *facts.as_timestamps("on_block"),

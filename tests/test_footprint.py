@@ -13,6 +13,7 @@ from apron.operators import analysis, cleaning, joins
 from apron.plans import bronze, daily, gold, silver
 from apron.scratch import materialize
 from apron.sources.extracts import combine_feeds
+from apron.streaming import matching
 from tests.comparison import assert_same_rows
 from tests.rows import delivery, flight, route, session, values
 
@@ -122,3 +123,20 @@ def test_the_manifest_describes_the_compressed_files(with_silver, tmp_path):
     packed = list(tmp_path.glob("export/*/part-*.csv.gz"))
     manifest = gold.record_manifest(with_silver, str(tmp_path / "export"))
     assert manifest.collect() == [(900, 23, len(packed), size_of(packed))]
+
+
+@pytest.mark.parametrize(("max_points", "kept"), [(0, [100, 100]), (5, [1, 100]), (99, [1, 50])])
+def test_a_late_row_does_not_bring_back_all_that_waits_on_its_day(spark, max_points, kept):
+    columns = ("'A' AS airline_id", "string(id % 100) AS gate_id", "id div 100 AS cell")
+    earlier = spark.range(1200).selectExpr(*columns)
+    arrived = spark.range(1200).where("id = 7 OR id >= 1150").selectExpr(*columns)
+    reached = matching.within_reach(earlier, arrived, max_points)
+    assert values(reached.groupBy("cell").count(), "count") == kept
+    assert arrived.subtract(reached).isEmpty()
+
+
+def test_likely_matches_include_null_keys_and_shuffle_no_row(spark, shuffles_of):
+    rows = spark.range(1000).selectExpr("nullif(id, 3) AS key", "id")
+    others = spark.createDataFrame([(None,), (7,), (7,), (5000,)], "key int")
+    with joins.likely_matches(rows, others, ["key"]) as found:
+        assert values(found, "id") == [3, 7] and not shuffles_of(found)
