@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -52,6 +53,12 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def file_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file that is named by an escaped URI, as ``DataFrame.inputFiles`` gives it."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
     system, location = _locate(spark, path)

@@ -14,6 +14,7 @@ from apron.operators.ranking import top_rows
 from apron.operators.sequences import collapse_runs, number_runs, running_aggregates
 from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
+from apron.sizing import in_small_tasks
 
 
 def abnormal_streaks(
@@ -71,6 +72,7 @@ def gate_history(equipment: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+@in_small_tasks
 def overlapping_sessions(equipment: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sessions that began while others of the same unit were still recorded as running.
 

@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from apron import catalog, sizing
 from apron.operators import analysis, cleaning, joins
 from apron.plans import bronze, daily, gold, silver
 from apron.scratch import materialize
 from apron.sources.extracts import combine_feeds
 from apron.streaming import matching
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.rows import delivery, flight, route, session, values
 
 RUN_DATE = date(2026, 6, 1)
@@ -140,3 +141,41 @@ def test_likely_matches_include_null_keys_and_shuffle_no_row(spark, shuffles_of)
     others = spark.createDataFrame([(None,), (7,), (7,), (5000,)], "key int")
     with joins.likely_matches(rows, others, ["key"]) as found:
         assert values(found, "id") == [3, 7] and not shuffles_of(found)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "device_overlapping_sessions",
+    ],
+)
+def test_a_large_input_is_cut_into_more_tasks_with_the_same_rows(
+    spark, awkward_dir, monkeypatch, shuffles_of, name
+):
+    tasks, shuffles, settings = spark.sparkContext.defaultParallelism + 1, [], spark.conf.getAll
+
+    def store(rows):
+        shuffles.extend(shuffles_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(sizing, "_input_bytes", lambda _: tasks * sizing.TASK_BYTES)
+    monkeypatch.setattr(sizing, "materialize", store)
+    rows = catalog.queries()[name](spark, awkward_dir)
+    assert shuffles and all(f", {4 * tasks})" in line for line in shuffles)
+    assert spark.conf.getAll == settings
+    assert_same_rows(rows, run_sql(catalog.sql_definitions()[name], awkward_dir))
+
+
+def test_the_size_of_the_input_files_decides_how_finely_a_job_is_cut(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "100% odd+name")
+    spark.range(100_000).select(F.xxhash64("id").alias("key")).write.parquet(folder)
+
+    @sizing.in_small_tasks
+    def job(rows):
+        return rows.distinct().groupBy(F.spark_partition_id().alias("task")).count()
+
+    assert max(values(job(spark.read.parquet(folder)), "count")) > 20_000
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 400_000 // cores)
+    sizes = values(job(spark.read.parquet(folder)), "count")
+    assert sum(sizes) == 100_000 and max(sizes) < 10_000
