@@ -48,12 +48,15 @@ def account(delivery: Delivery, month: str) -> DataFrame:
 
     def obstacle(rows: DataFrame, keys: Sequence[str], is_other_month: Column) -> DataFrame:
         flown = delivery.flights.select(*keys, F.lit(True).alias("_flown")).distinct()
-        reason = (
-            F.when(is_other_month, "other_month")
-            .when(F.isnull(keys[0]) | F.isnull(keys[1]), "null_key")
-            .when(F.isnull("_flown"), "no_flight")
+        lacks_key = F.isnull(keys[0]) | F.isnull(keys[1])
+        reason = F.when(is_other_month, "other_month").when(lacks_key, "null_key")
+        settled = rows.withColumn("_obstacle", reason).where(F.isnotnull("_obstacle"))
+        return (
+            lookup_join(rows.where(reason.isNull()), flown, keys)
+            .withColumn("_obstacle", F.when(F.isnull("_flown"), "no_flight"))
+            .drop("_flown")
+            .unionByName(settled)
         )
-        return lookup_join(rows, flown, keys).withColumn("_obstacle", reason).drop("_flown")
 
     untimed = F.lit(None).cast("long")
     flights = delivery.flights.withColumn("_obstacle", F.lit(None).cast("string"))
@@ -85,21 +88,34 @@ def differences(outcomes: DataFrame, gold: DataFrame) -> DataFrame:
     return stack(sides).groupBy(*group).agg(*sums).where("expected != found")
 
 
+def _groups(rows: DataFrame, seconds: Column) -> DataFrame:
+    """The ``_copies`` of each distinct row, or of all rows of an airline with one ``_obstacle``.
+
+    The latter need not be told apart, so they are summed, as ``_lost_seconds``, before the shuffle.
+    """
+    labels, is_clear = ("airline_id", "_obstacle"), F.isnull("_obstacle")
+    details = rows.drop(*_ENVELOPE, *labels).columns
+    content = (F.when(is_clear, F.col(quoted(name))).alias(name) for name in details)
+    return rows.groupBy(*labels, *content).agg(
+        F.count("*").alias("_copies"), F.sum(F.when(~is_clear, seconds)).alias("_lost_seconds")
+    )
+
+
 def _totals(rows: DataFrame, seconds: Column) -> DataFrame:
     """Count the first of equal rows and the further ones, each under its outcome."""
-    content = rows.drop(*_ENVELOPE)
-    shares = (
-        F.struct(F.coalesce("_obstacle", F.lit(outcome)).alias("outcome"), count.alias("_rows"))
-        for outcome, count in ((IN_GOLD, F.lit(1)), ("repeat", F.col("_copies") - 1))
-    )
+
+    def share(outcome: Column, count: Column, total: Column) -> Column:
+        return F.struct(outcome.alias("outcome"), count.alias("_rows"), total.alias("_seconds"))
+
+    repeats = F.col("_copies") - 1
+    first = share(F.lit(IN_GOLD), F.lit(1), seconds)
+    further = share(F.lit("repeat"), repeats, repeats * seconds)
+    lost = share(F.col("_obstacle"), F.col("_copies"), F.col("_lost_seconds"))
+    shares = F.when(F.isnull("_obstacle"), F.array(first, further)).otherwise(F.array(lost))
     return (
-        content.groupBy(*map(quoted, content.columns))
-        .agg(F.count("*").alias("_copies"))
-        .select("airline_id", seconds.alias("_seconds"), F.inline(F.array(*shares)))
+        _groups(rows, seconds)
+        .select("airline_id", F.inline(shares))
         .where("_rows > 0")
         .groupBy("airline_id", "outcome")
-        .agg(
-            F.sum("_rows").alias("row_count"),
-            in_minutes(F.expr("sum(_rows * _seconds)")).alias("usage_mins"),
-        )
+        .agg(F.sum("_rows").alias("row_count"), in_minutes(F.sum("_seconds")).alias("usage_mins"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from apron import catalog, sizing
 from apron.operators import analysis, cleaning, joins
 from apron.plans import bronze, daily, gold, silver
+from apron.quality import reconciliation
 from apron.scratch import materialize
 from apron.sources.extracts import combine_feeds
 from apron.streaming import matching
@@ -179,3 +180,10 @@ def test_the_size_of_the_input_files_decides_how_finely_a_job_is_cut(spark, tmp_
     monkeypatch.setattr(sizing, "TASK_BYTES", 400_000 // cores)
     sizes = values(job(spark.read.parquet(folder)), "count")
     assert sum(sizes) == 100_000 and max(sizes) < 10_000
+
+
+def test_rows_that_miss_gold_are_totalled_without_being_told_apart(spark):
+    columns = ("'A' AS airline_id", "id", "if(id < 3, NULL, 'no_flight') AS _obstacle")
+    groups = reconciliation._groups(spark.range(1000).selectExpr(*columns), F.col("id"))
+    expected = [(1, None)] * 3 + [(997, sum(range(3, 1000)))]
+    assert values(groups, "_copies", "_lost_seconds") == expected
