@@ -17,6 +17,7 @@ from apron.operators.intervals import with_longest_overlap
 from apron.operators.joins import lookup_join
 from apron.operators.ranking import percentiles
 from apron.settings import DEFAULT_RULES, Rules
+from apron.sizing import in_small_tasks
 
 
 def performance(flights: DataFrame, routes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -72,6 +73,7 @@ def taxi_times(flights: DataFrame, routes: DataFrame, rules: Rules = DEFAULT_RUL
     )
 
 
+@in_small_tasks
 def equipment_usage(
     flights: DataFrame, equipment: DataFrame, routes: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -148,6 +148,7 @@ def test_likely_matches_include_null_keys_and_shuffle_no_row(spark, shuffles_of)
     "name",
     [
         "device_overlapping_sessions",
+        "route_equipment_usage",
     ],
 )
 def test_a_large_input_is_cut_into_more_tasks_with_the_same_rows(
