@@ -24,6 +24,7 @@ from apron.operators.intervals import (
 from apron.operators.ranking import percentiles
 from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
+from apron.sizing import in_small_tasks
 
 
 def delivery_lag(equipment: DataFrame, late_after_seconds: int = DAY) -> DataFrame:
@@ -150,6 +151,7 @@ def orphan_sessions(
     )
 
 
+@in_small_tasks
 def recover_airlines(
     equipment: DataFrame, flights: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

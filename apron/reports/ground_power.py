@@ -21,8 +21,10 @@ from apron.operators.ranking import percentiles
 from apron.operators.sequences import collapse_runs, number_runs
 from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
+from apron.sizing import in_small_tasks
 
 
+@in_small_tasks
 def stay_coverage(
     flights: DataFrame, equipment: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

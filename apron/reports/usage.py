@@ -10,6 +10,7 @@ from apron.operators import facts
 from apron.operators.facts import SESSION
 from apron.operators.intervals import endpoints, merge_intervals, split_by_period
 from apron.settings import DEFAULT_RULES, Limits, Rules
+from apron.sizing import in_small_tasks
 from apron.sources.table import Table, WriteReport
 from apron.sources.warehouse import Layer, Warehouse
 
@@ -98,6 +99,7 @@ def peak_concurrency(equipment: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
+@in_small_tasks
 def stitch_sessions(
     equipment: DataFrame, max_gap_seconds: int = 120, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -149,6 +149,9 @@ def test_likely_matches_include_null_keys_and_shuffle_no_row(spark, shuffles_of)
     [
         "device_overlapping_sessions",
         "route_equipment_usage",
+        "discarded_session_recovery",
+        "flight_equipment_coverage",
+        "stitched_sessions",
     ],
 )
 def test_a_large_input_is_cut_into_more_tasks_with_the_same_rows(
