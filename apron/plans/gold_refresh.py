@@ -11,7 +11,7 @@ from apron.concurrency import run_together
 from apron.functions.periods import load_month
 from apron.operators.analysis import comprehensive_analysis, gold_sessions
 from apron.operators.cleaning import equipment_usage
-from apron.operators.joins import lookup_join
+from apron.operators.joins import likely_matches, lookup_join
 from apron.plans import session_ledger
 from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
@@ -49,18 +49,16 @@ def add_sessions(warehouse: Warehouse, equipment: DataFrame) -> DataFrame:
     full rebuild.
     """
     gold, sessions = warehouse.gold_analysis, materialize(gold_sessions(equipment))
-    known = lookup_join(session_ledger.read(warehouse), sessions, sessions.columns, "semi")
-    unseen = materialize(sessions.subtract(known))
-    waiting, stands = gold.read(WITHOUT_EQUIPMENT), _stands(sessions)
-    searches = [
-        partial(_gold_rows_of, warehouse, unseen),
-        partial(materialize, lookup_join(waiting, stands, EQUIPMENT_KEY, "semi")),
-    ]
+    with likely_matches(session_ledger.read(warehouse), sessions, sessions.columns) as known:
+        unseen = materialize(sessions.subtract(known))
+    waiting = gold.read(WITHOUT_EQUIPMENT)
+    searches = [partial(_gold_rows_of, warehouse, unseen), partial(_served, waiting, sessions)]
     inserts, deletes = run_together(warehouse.spark, searches)
 
     gold.append(inserts, WITH_EQUIPMENT)
     session_ledger.extend(warehouse, unseen)
     if not deletes.isEmpty():
+        stands = materialize(_stands(deletes))
         gold.overwrite(lookup_join(waiting, stands, EQUIPMENT_KEY, "anti"), WITHOUT_EQUIPMENT)
 
     return deletes.select(F.lit("delete").alias("change"), "*").unionByName(
@@ -69,9 +67,15 @@ def add_sessions(warehouse: Warehouse, equipment: DataFrame) -> DataFrame:
 
 
 def _gold_rows_of(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
-    flights = lookup_join(warehouse.silver_flights.read(), _stands(sessions), EQUIPMENT_KEY, "semi")
+    flights = _served(warehouse.silver_flights.read(), sessions)
     return materialize(comprehensive_analysis(flights, sessions, warehouse.silver_routes.read()))
 
 
+def _served(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The rows with the airline and gate of one of the sessions."""
+    with likely_matches(rows, sessions, EQUIPMENT_KEY) as likely:
+        return materialize(lookup_join(likely, _stands(sessions), EQUIPMENT_KEY, "semi"))
+
+
 def _stands(sessions: DataFrame) -> DataFrame:
     return sessions.select(*EQUIPMENT_KEY).distinct()

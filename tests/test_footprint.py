@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from apron import catalog, sizing
 from apron.operators import analysis, cleaning, joins
-from apron.plans import bronze, daily, gold, silver
+from apron.plans import bronze, daily, gold, gold_refresh, silver
 from apron.quality import reconciliation
 from apron.scratch import materialize
 from apron.sources.extracts import combine_feeds
@@ -191,3 +191,18 @@ def test_rows_that_miss_gold_are_totalled_without_being_told_apart(spark):
     groups = reconciliation._groups(spark.range(1000).selectExpr(*columns), F.col("id"))
     expected = [(1, None)] * 3 + [(997, sum(range(3, 1000)))]
     assert values(groups, "_copies", "_lost_seconds") == expected
+
+
+def test_a_refresh_compares_only_the_flights_at_the_gates_it_serves(with_silver, monkeypatch):
+    flights, compared = with_silver.silver_flights, []
+    flights.append(flights.read().where("flight_id = 0").withColumn("gate_id", F.lit("G2")))
+    gold.build_analysis(with_silver)
+
+    def lookup_join(rows, *arguments):
+        compared.append(rows.count())
+        return joins.lookup_join(rows, *arguments)
+
+    monkeypatch.setattr(gold_refresh, "lookup_join", lookup_join)
+    moved = with_silver.silver_equipment.read().limit(1).withColumn("gate_id", F.lit("G2"))
+    assert values(gold_refresh.add_sessions(with_silver, moved), "change") == ["delete", "insert"]
+    assert max(compared) == 1
