@@ -127,6 +127,8 @@ def number_runs(
     breaks = F.count_if(previous.isNotNull() & starts_run(previous, current))
     local = (
         rows.withColumn("_slice", F.coalesce(slice_number, F.lit(_BEFORE_ALL_SLICES)))
+        # Shuffled before the windows copy the state, the rows serve the slices and their borders.
+        .repartition(*keys, "_slice")
         .withColumns(
             {
                 "previous": F.lag(current).over(in_slice),

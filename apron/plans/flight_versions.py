@@ -91,9 +91,13 @@ def extend_history(warehouse: Warehouse, delivery: DataFrame) -> WriteReport:
     """
     observations = observation_table(warehouse)
     delivered = _with_received_at(delivery).dropna(subset=_KEY)
+    is_first = not observations.exists()
     observations.append_partitions(delivered.select(*FLIGHT_COLUMNS, "received_at"))
-    flights = delivered.select(*_KEY).distinct()
-    observed = lookup_join(observations.read_partitions_of(flights), flights, _KEY, "semi")
+    if is_first:
+        observed = observations.read()
+    else:
+        flights = delivered.select(*_KEY).distinct()
+        observed = lookup_join(observations.read_partitions_of(flights), flights, _KEY, "semi")
     return history_table(warehouse).merge(versions(observed), _KEY)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from apron import catalog, sizing
 from apron.operators import analysis, cleaning, joins
-from apron.plans import bronze, daily, gold, gold_refresh, silver
+from apron.plans import bronze, daily, flight_versions, gold, gold_refresh, silver
 from apron.quality import reconciliation
 from apron.scratch import materialize
 from apron.sources.extracts import combine_feeds
@@ -206,3 +206,10 @@ def test_a_refresh_compares_only_the_flights_at_the_gates_it_serves(with_silver,
     moved = with_silver.silver_equipment.read().limit(1).withColumn("gate_id", F.lit("G2"))
     assert values(gold_refresh.add_sessions(with_silver, moved), "change") == ["delete", "insert"]
     assert max(compared) == 1
+
+
+def test_versions_shuffle_their_rows_into_slices_once(busy_gate, shuffles_of):
+    flights = materialize(busy_gate.flights.withColumn("received_at", F.col("take_off_time")))
+    versions = flight_versions.versions(flights)
+    assert len(versions.collect()) == 30
+    assert len([line for line in shuffles_of(versions) if "_slice" in line]) == 1
