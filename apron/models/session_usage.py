@@ -20,6 +20,7 @@ from apron.operators.ranking import percentiles
 from apron.operators.sequences import aggregate_as_of
 from apron.scratch import materialize
 from apron.settings import DEFAULT_RULES, Rules
+from apron.sizing import in_small_tasks
 
 # A unit can be switched on a little before on-block is recorded.
 _EARLY_START = 10 * MINUTE
@@ -27,6 +28,7 @@ _EARLY_START = 10 * MINUTE
 _SEGMENT = ["type_of_event", "band"]
 
 
+@in_small_tasks
 def with_time_left(sessions: DataFrame, flights: DataFrame, rules: Rules) -> DataFrame:
     """Add ``time_left``: seconds until the airline's latest aircraft to park at the gate left it.
 

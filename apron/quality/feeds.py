@@ -126,6 +126,7 @@ def join_fanout(flights: DataFrame, equipment: DataFrame) -> DataFrame:
     )
 
 
+@in_small_tasks
 def orphan_sessions(
     equipment: DataFrame, flights: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -49,6 +49,7 @@ def stay_coverage(
     )
 
 
+@in_small_tasks
 def hookup_lag(flights: DataFrame, gpu: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per airline, how many stays were connected to ground power and how soon after parking."""
     stays = facts.stays(flights, rules, *FLIGHT_IDS).dropna(subset=list(EQUIPMENT_KEY))
@@ -66,6 +67,7 @@ def hookup_lag(flights: DataFrame, gpu: DataFrame, rules: Rules = DEFAULT_RULES)
     )
 
 
+@in_small_tasks
 def outages(
     flights: DataFrame, gpu: DataFrame, min_stays: int = 3, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

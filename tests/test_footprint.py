@@ -152,6 +152,9 @@ def test_likely_matches_include_null_keys_and_shuffle_no_row(spark, shuffles_of)
         "discarded_session_recovery",
         "flight_equipment_coverage",
         "stitched_sessions",
+        "orphan_sessions",
+        "ground_power_hookup_lag",
+        "gate_ground_power_outages",
     ],
 )
 def test_a_large_input_is_cut_into_more_tasks_with_the_same_rows(
