@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from apron import catalog, sizing
@@ -105,6 +106,53 @@ def test_a_join_that_fans_out_gets_tasks_for_the_size_of_its_result(spark):
     assert sum(sizes) == 8_000_000 and max(sizes) < 1_200_000
 
 
+def test_routes_are_shuffled_for_their_join_only(busy_gate, shuffles_of):
+    routed = analysis.attach_routes(busy_gate.flights, busy_gate.routes.union(busy_gate.routes))
+    assert not [line for line in shuffles_of(routed) if "destination" in line]
+    assert values(routed, "flight_id") == list(range(30))
+
+
+def test_a_flood_of_equal_partners_is_thinned_out_before_their_join(spark, shuffles_of):
+    right = spark.range(600_000).selectExpr("id div 599999 AS key", "id % 2 AS flooded")
+    joined = joins.left_join_distinct(spark.range(3).toDF("key"), right, ["key"])
+    assert any("flooded" in line for line in shuffles_of(joined))
+    assert values(joined, "key", "flooded") == [(0, 0), (0, 1), (1, 1), (2, None)]
+
+
+def test_only_keys_that_may_outgrow_a_tile_are_sketched(spark):
+    small = spark.range(1000).selectExpr("id % 100 AS key", "id")
+    load = Observation()
+    assert joins.plan_stripes(small, small, ["key"], load=load).isEmpty()
+    assert load.get == {"stripe_rows": 0, "joined_rows": 10_000}
+    large = small.union(spark.range(5000).selectExpr("7 AS key", "id"))
+    assert values(joins.plan_stripes(small, large, ["key"]), "key") == [7]
+
+
+def test_a_table_of_one_partition_is_written_without_a_sort(spark, warehouse, monkeypatch, capsys):
+    rows = spark.range(10)
+    writer = type(rows).write.fget
+    monkeypatch.setattr(type(rows), "write", property(lambda each: each.explain() or writer(each)))
+    assert warehouse.silver_routes.overwrite(rows).rows == 10
+    plan = capsys.readouterr().out
+    assert "all AS table_part" in plan.split("CollectMetrics")[0]
+
+
+def test_gold_of_large_silver_tables_is_joined_in_more_tasks(with_silver, monkeypatch, shuffles_of):
+    spark, shuffles = with_silver.spark, []
+    tasks, settings = spark.sparkContext.defaultParallelism + 1, spark.conf.getAll
+
+    def join(*inputs):
+        rows = analysis.comprehensive_analysis(*inputs)
+        shuffles.extend(line for line in shuffles_of(rows) if "take_off_time" in line)
+        return rows
+
+    monkeypatch.setattr(sizing, "_input_bytes", lambda _: tasks * sizing.TASK_BYTES)
+    monkeypatch.setattr(gold, "comprehensive_analysis", join)
+    assert gold.build_analysis(with_silver).rows == 900
+    assert shuffles and all(f", {4 * tasks})" in line for line in shuffles)
+    assert spark.conf.getAll == settings
+
+
 def test_a_rebuild_replaces_a_plain_export_with_a_compressed_one(with_silver, tmp_path):
     export = tmp_path / "export"
     gold.run_gold(with_silver, str(export), compress=False)
